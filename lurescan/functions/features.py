@@ -67,25 +67,28 @@ class WordLists:
 STANDARD_WORDS = WordLists()
 
 
-def _count_in_class(text: Column, members: str) -> Column:
-    return F.length(F.regexp_replace(text, f"[^{members}]+", ""))
+def _count_except(text: Column, character_class: str) -> Column:
+    return F.length(F.regexp_replace(text, f"{character_class}+", ""))
 
 
-def _unicode_digits() -> str:
-    """Members of a regex class for decimal digits and for the superscript, circled and similar ones."""
+def _non_digits() -> str:
+    """A regex class of all but the decimal digits of any script and the superscript, circled and similar ones."""
     digits = filter(str.isdigit, map(chr, range(sys.maxunicode + 1)))
-    return r"\p{Nd}" + "".join(digit for digit in digits if not digit.isdecimal())
+    return r"[^\p{Nd}" + "".join(digit for digit in digits if not digit.isdecimal()) + "]"
 
 
 @cache
 def character_features() -> dict[str, Column]:
-    """Counts of characters and character runs in ``url``."""
+    """Counts of characters and character runs in ``url``.
+
+    The named ASCII classes of Java's regexes match several times faster than the same classes written as ranges.
+    """
     url = F.col("url")
     length = F.length(url)
-    ascii_digits = _count_in_class(url, "0-9")
-    digits = F.when(F.octet_length(url) == length, ascii_digits).otherwise(_count_in_class(url, _unicode_digits()))
-    special = F.length(F.regexp_replace(url, r"[\p{L}\p{N}]+", ""))
-    runs = longest_run(url, "[a-zA-Z]") + longest_run(url, "[0-9]") + longest_run(url, "[^a-zA-Z0-9]")
+    ascii_digits = _count_except(url, r"\D")
+    digits = F.when(F.octet_length(url) == length, ascii_digits).otherwise(_count_except(url, _non_digits()))
+    special = _count_except(url, r"[\p{L}\p{N}]")
+    runs = longest_run(url, r"\p{Alpha}", 6) + longest_run(url, r"\d") + longest_run(url, r"\P{Alnum}", 3)
     divisor = F.greatest(length, F.lit(1))
     return {
         "url_length": length,

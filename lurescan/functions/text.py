@@ -1,8 +1,8 @@
 """Expressions on free text."""
 
 import re
-from collections.abc import Collection, Iterable
-from functools import reduce
+from collections.abc import Iterable
+from functools import lru_cache, reduce
 from operator import or_
 
 from pyspark.sql import Column
@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
+def quoted(name: str) -> str:
+    """A name as Spark must be given it to find that column, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def strip(text: Column | str) -> Column:
     """Remove outer Unicode white space, of which ``trim`` knows only the plain space."""
     return F.btrim(text, F.lit(WHITE_SPACE))
@@ -29,7 +34,8 @@ def before(text: Column | str, delimiter: str) -> Column:
 
 def after(text: Column | str, delimiter: str) -> Column:
     """The text after the first delimiter, or '' if there is none."""
-    return F.substr(text, F.length(before(text, delimiter)) + (len(delimiter) + 1))
+    rest = F.substr(text, F.instr(text, delimiter) + len(delimiter))
+    return F.when(F.contains(text, F.lit(delimiter)), rest).otherwise("")
 
 
 def occurrences(text: Column | str, needle: str) -> Column:
@@ -45,16 +51,24 @@ def contains_any(text: Column, needles: Iterable[str]) -> Column:
     return reduce(or_, (text.contains(needle) for needle in needles), F.lit(False))
 
 
-def longest_run(text: Column | str, character_class: str) -> Column:
-    """The length of the longest run of characters of a regex class, 0 without any."""
-    runs = F.regexp_extract_all(text, F.lit(f"{character_class}+"), 0)
-    return F.coalesce(F.array_max(F.transform(runs, F.length)), F.lit(0))
+def longest_run(text: Column | str, character_class: str, usually_at_least: int = 1) -> Column:
+    """The length of the longest run of characters of a regex class, 0 without any.
+
+    Runs shorter than ``usually_at_least`` are extracted only from texts that have no longer one.
+    """
+
+    def longest(at_least: int) -> Column:
+        runs = F.regexp_extract_all(text, F.lit(f"{character_class}{{{at_least},}}"), 0)
+        return F.array_max(F.transform(runs, F.length))
+
+    return F.coalesce(*map(longest, dict.fromkeys([usually_at_least, 1])), F.lit(0))
 
 
-def is_among(column_name: str, values: Collection[str]) -> Column:
+@lru_cache(maxsize=64)
+def is_among(column_name: str, values: frozenset[str]) -> Column:
     """``Column.isin`` for thousands of values: they cross into the JVM in one call rather than one each."""
     if not values:
         return F.lit(False)
     escaped = (re.sub(r"['\\$]", lambda found: f"\\u{ord(found[0]):04x}", value) for value in sorted(values))
     literals = ", ".join(f"'{value}'" for value in escaped)
-    return F.expr(f"`{column_name}` IN ({literals})")
+    return F.expr(f"{quoted(column_name)} IN ({literals})")

@@ -1,13 +1,13 @@
 """Lenient URL expressions.
 
 Phishing URLs are often exactly those that a strict parser rejects, so nothing here uses ``parse_url`` and no input
-makes an expression fail.
+makes an expression fail. Cheap comparisons keep ordinary URLs away from the regular expressions.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lurescan.functions.text import before, strip
+from lurescan.functions.text import before, contains_any, strip
 
 # Schemes whose last path segment may end in ';parameters'.
 SCHEMES_WITH_PARAMETERS = (
@@ -15,9 +15,8 @@ SCHEMES_WITH_PARAMETERS = (
     "rtsp", "rtsps", "rtspu", "sftp", "shttp", "sip", "sips", "tel",
 )
 
-_CONTROLS_AND_SPACE = "".join(map(chr, range(0x21)))
-_SCHEME_AND_NETLOC = r"^(?:([A-Za-z][A-Za-z0-9+.-]*+):)?(?://([^/]*))?"
-_HOST = r"^(?:(?:[A-Za-z0-9+.-]++:)?//)?(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^:/?#]*)"
+_SCHEME = "^([A-Za-z][A-Za-z0-9+.-]*+):"
+_BEFORE_AUTHORITY = "^(?:[A-Za-z0-9+.-]++:)?//"
 
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _IPV4 = rf"(?:{_OCTET}\.){{3}}{_OCTET}"
@@ -48,25 +47,30 @@ def percent_decode(url: Column) -> Column:
 
 def without_ignored_characters(url: Column) -> Column:
     """Drop what browsers ignore: leading controls and spaces, and tabs and line breaks anywhere."""
-    url = F.ltrim(url, F.lit(_CONTROLS_AND_SPACE))
-    for character in "\t\r\n":
-        url = F.replace(url, F.lit(character))
-    return url
+    has_any = (url < "!") | contains_any(url, "\t\r\n")
+    return F.when(has_any, F.regexp_replace(url, r"^[\x00-\x20]+|[\t\r\n]", "")).otherwise(url)
 
 
-def scheme(address: Column) -> Column:
-    """The lower-cased scheme of an address, which is a URL less its query and fragment."""
-    return F.lower(F.regexp_extract(address, _SCHEME_AND_NETLOC, 1))
+def scheme(url: Column) -> Column:
+    """The lower-cased scheme, or '' if there is none."""
+    return web_scheme(url, otherwise=F.lower(F.regexp_extract(url, _SCHEME, 1)))
 
 
-def netloc(address: Column) -> Column:
-    """The network location of an address, with user info and port; '' unless '//' introduces it."""
-    return F.regexp_extract(address, _SCHEME_AND_NETLOC, 2)
+def hierarchy(url: Column, url_scheme: Column) -> Column:
+    """What lies between the scheme and the query or fragment: the network location and the path."""
+    start = F.when(url_scheme == "", 1).otherwise(F.length(url_scheme) + 2)
+    return F.substr(before(before(url, "#"), "?"), start)
 
 
-def full_path(address: Column) -> Column:
-    """What follows the scheme and network location of an address."""
-    return F.substr(address, F.length(F.regexp_extract(address, _SCHEME_AND_NETLOC, 0)) + 1)
+def netloc(url_hierarchy: Column) -> Column:
+    """The network location, with user info and port; '' unless '//' introduces it."""
+    return F.when(url_hierarchy.startswith("//"), before(F.substr(url_hierarchy, F.lit(3)), "/")).otherwise("")
+
+
+def full_path(url_hierarchy: Column, url_netloc: Column) -> Column:
+    """What follows the network location."""
+    after_netloc = F.substr(url_hierarchy, F.length(url_netloc) + 3)
+    return F.when(url_hierarchy.startswith("//"), after_netloc).otherwise(url_hierarchy)
 
 
 def without_parameters(path: Column, url_scheme: Column) -> Column:
@@ -76,9 +80,21 @@ def without_parameters(path: Column, url_scheme: Column) -> Column:
     return F.when(path.contains(";") & url_scheme.isin(*SCHEMES_WITH_PARAMETERS), F.left(path, kept)).otherwise(path)
 
 
-def host(url: Column) -> Column:
-    """The host without user info, port or trailing dots. Unlike ``netloc`` it needs no '//'."""
-    return F.rtrim(strip(F.regexp_extract(url, _HOST, 1)), F.lit("."))
+def host_and_port(url: Column) -> Column:
+    """What follows the scheme and user info, up to the path. Unlike ``netloc`` it needs no '//'."""
+    from_authority = (
+        F.when(url.startswith("https://"), F.substr(url, F.lit(9)))
+        .when(url.startswith("http://"), F.substr(url, F.lit(8)))
+        .otherwise(F.regexp_replace(url, _BEFORE_AUTHORITY, ""))
+    )
+    return F.substring_index(before(before(before(from_authority, "/"), "?"), "#"), "@", -1)
+
+
+def host(url_host_and_port: Column) -> Column:
+    """A leading bracketed address, or else the name before the port without padding and trailing dots."""
+    is_bracketed = url_host_and_port.startswith("[") & url_host_and_port.contains("]")
+    name = F.rtrim(strip(before(url_host_and_port, ":")), F.lit("."))
+    return F.when(is_bracketed, F.concat(before(url_host_and_port, "]"), F.lit("]"))).otherwise(name)
 
 
 def origin(url: Column | str) -> Column:
@@ -86,14 +102,14 @@ def origin(url: Column | str) -> Column:
     return F.regexp_substr(url, F.lit(r"^(?s:.*?)://[^/?#]*"))
 
 
-def web_scheme(url: Column) -> Column:
-    """'http' or 'https' by exact prefix, else 'other'."""
-    return F.when(url.startswith("https://"), "https").when(url.startswith("http://"), "http").otherwise("other")
+def web_scheme(url: Column, otherwise: Column | str = "other") -> Column:
+    """'http' or 'https' for a URL that starts with exactly that and '://'."""
+    return F.when(url.startswith("https://"), "https").when(url.startswith("http://"), "http").otherwise(otherwise)
 
 
 def is_ipv4(text: Column) -> Column:
     """Whether the whole text is four numbers from 0 to 255 without leading zeros."""
-    return text.rlike(rf"^{_IPV4}\z")
+    return (text < "a") & text.rlike(rf"^{_IPV4}\z")
 
 
 def is_ipv6(text: Column) -> Column:

@@ -61,7 +61,7 @@ class Classifier(ABC):
 
     @classmethod
     def held_out_f1(cls, rows: DataFrame, trials: Sequence[Trial], positive: int) -> list[float]:
-        """Fit each trial without its ``fold`` and give its F1 there. Families whose trials can share work override this."""
+        """Fit each trial without its ``fold`` and give its F1 there. Families override this to share work."""
 
         def run(trial: Trial) -> float:
             is_held_out = F.col("fold") == trial.held_out
@@ -78,7 +78,7 @@ class Classifier(ABC):
         """Write all that scoring needs to a folder, from which ``families.load_classifier`` reads it."""
 
         def write(draft: str) -> None:
-            description = {"family": self.family, "setting": self.setting, "state": self._store(draft)}
+            description = {"family": self.family, "setting": self.setting, "state": self._store(spark, draft)}
             (Location(spark, draft) / MODEL_FILE).write_text(json.dumps(description))
 
         publishing.replace(spark, path, write)
@@ -98,7 +98,7 @@ class Classifier(ABC):
         """Add ``score``."""
 
     @abstractmethod
-    def _store(self, folder: str) -> dict:
+    def _store(self, spark: SparkSession, folder: str) -> dict:
         """Write the large parts of the model below a folder and return the small ones as JSON values."""
 
 

@@ -13,9 +13,10 @@ _DECIMAL_NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 def parse_label(label: Column) -> Column:
     """The integer 0 or 1 for any decimal spelling of it, such as '1.0' or '+1'; null for everything else."""
-    text = strip(label.cast("string"))
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_NUMBER) & number.isin(*LABELS), number.cast("int"))
+    text = label.cast("string")
+    number = strip(text).try_cast("double")
+    is_valid = strip(text).rlike(_DECIMAL_NUMBER) & number.isin(*LABELS)
+    return F.when(text == "0", 0).when(text == "1", 1).when(is_valid, number.cast("int"))
 
 
 def clean_urls(rows: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ SHORTENERS = RuleGroup("shortener", 0)
 class HostRules:
     """The names in each group of rules: a set, or a table with the column ``name`` if there are too many."""
 
-    groups: Mapping[RuleGroup, Collection[str] | DataFrame]
+    groups: Mapping[RuleGroup, frozenset[str] | DataFrame]
 
     @classmethod
     def from_table(cls, table: DataFrame, most_inline: int = MOST_INLINE_RULES) -> "HostRules":
@@ -49,11 +49,11 @@ class HostRules:
         names = defaultdict(set)
         for kind, labels, name in listed:
             names[RuleGroup(kind, labels)].add(name)
-        return cls(dict(names))
+        return cls({group: frozenset(of_group) for group, of_group in names.items()})
 
     def with_shorteners(self, hosts: Collection[str]) -> "HostRules":
         """The same suffix rules with another list of link shorteners."""
-        return HostRules({**self.groups, SHORTENERS: set(hosts)})
+        return HostRules({**self.groups, SHORTENERS: frozenset(hosts)})
 
     def suffix_groups(self) -> list[RuleGroup]:
         """The groups of suffix rules, longest names first."""
@@ -61,7 +61,7 @@ class HostRules:
 
     def match(self, rows: DataFrame, column: str, group: RuleGroup) -> tuple[DataFrame, Column]:
         """A test of whether a column holds a name of the group, and the rows on which to evaluate it."""
-        names = self.groups.get(group, ())
+        names = self.groups.get(group, frozenset())
         if not isinstance(names, DataFrame):
             return rows, is_among(column, names)
         found = f"_is_{group.kind}_{group.labels}"

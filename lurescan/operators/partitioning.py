@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lurescan.functions.text import quoted
+
 # Spark gives a scan task at least this much of a file, however costly each row is.
 _SCAN_TASK_BYTES = 4 << 20
 _SPREAD_TASK_BYTES = 64 << 10
@@ -41,6 +43,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(pieces) if pieces > 1 and size < slots * _SCAN_TASK_BYTES else rows
 
 
+def sort_hash(keys: Sequence[str]) -> Column:
+    """A hash to put before keys that are sorted only to bring equal ones together.
+
+    Spark sorts by the first eight bytes of the first key and compares whole rows on ties. Nearly all URLs tie on
+    these bytes, and hardly any hashes do.
+    """
+    return F.xxhash64(*map(quoted, keys))
+
+
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, any share of which may have the same key, to a table of any size with one row per key.
 
@@ -48,8 +59,8 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     A sample finds the hot keys; it decides where rows are joined, never whether. ``how`` is an inner, left, semi
     or anti join.
     """
-    key_hash = F.xxhash64(*keys)
-    hot = _hot_hashes(rows.select(key_hash.alias("hash"))) if estimated_bytes(rows) >= SKEW_MATTERS_FROM_BYTES else []
+    key_hash = sort_hash(keys)
+    hot = _hot_hashes(rows.select(key_hash)) if estimated_bytes(rows) >= SKEW_MATTERS_FROM_BYTES else []
     if not hot:
         return rows.join(table, list(keys), how)
     lanes = F.when(key_hash.isin(hot), shuffle_width(rows.sparkSession)).otherwise(1)
@@ -59,6 +70,6 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
 
 def _hot_hashes(hashes: DataFrame) -> list[int]:
-    counts = hashes.sample(_HOT_KEY_SAMPLE, seed=0).groupBy("hash").count()
+    counts = hashes.toDF("hash").sample(_HOT_KEY_SAMPLE, seed=0).groupBy("hash").count()
     hot = counts.where(F.col("count") >= _HOT_KEY_ROWS * _HOT_KEY_SAMPLE).orderBy(F.desc("count"))
     return [row.hash for row in hot.take(_MOST_HOT_KEYS)]

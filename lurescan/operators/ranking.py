@@ -97,7 +97,7 @@ def _range_count(rows: DataFrame) -> int:
     return min(_MOST_RANGES, _RANGES_PER_TASK * shuffle_width(rows.sparkSession))
 
 
-def first_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+def first_rows(rows: DataFrame, groups: Sequence[Column | str], order: Sequence[Column | str], count: int) -> DataFrame:
     """Keep the first few rows of each group and add their ``place``, from 1.
 
     Every input partition is cut to ``count`` rows per group before the shuffle, so a huge group does no harm. Spark
@@ -109,8 +109,3 @@ def first_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[Column |
         rows = rows.where(F.col("place") <= count).drop("_partition")
     place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
-
-
-def first_row(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Keep the first row of each group."""
-    return first_rows(rows, groups, order, 1).drop("place")

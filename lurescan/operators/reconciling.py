@@ -9,9 +9,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lurescan.functions.text import quoted
 from lurescan.labels import LABELS, LEGITIMATE, PHISHING
 from lurescan.operators.cleaning import clean_urls, decode_urls
-from lurescan.operators.ranking import first_row
+from lurescan.operators.partitioning import sort_hash
+from lurescan.operators.ranking import first_rows
 
 
 def stack(tables: Mapping[str, DataFrame], name: str = "dataset") -> DataFrame:
@@ -29,12 +31,13 @@ def reconcile(truth: DataFrame, verdicts: DataFrame, decode_verdicts: bool = Fal
 
     def first_per_url(table: DataFrame, side: str) -> DataFrame:
         order = F.col("row_id") if "row_id" in table.columns else F.monotonically_increasing_id()
-        first = first_row(clean_urls(table).withColumn("_order", order), ["url"], ["_order"])
-        return first.drop("_order").select("url", F.struct("*").alias(side))
+        keyed = clean_urls(table).withColumns({"_hash": sort_hash(["url"]), "_order": order})
+        first = first_rows(keyed, ["_hash", "url"], ["_order"], 1)
+        return first.select("_hash", "url", F.struct(*map(quoted, table.columns)).alias(side))
 
     if decode_verdicts:
         verdicts = decode_urls(clean_urls(verdicts))
-    return first_per_url(truth, "truth").join(first_per_url(verdicts, "verdict"), "url")
+    return first_per_url(truth, "truth").join(first_per_url(verdicts, "verdict"), ["_hash", "url"]).drop("_hash")
 
 
 def reconciled_labels(reconciled: DataFrame) -> DataFrame:
@@ -73,7 +76,8 @@ def label_conflicts(datasets: DataFrame) -> DataFrame:
 def coverage(truth: DataFrame, verdict_sets: Mapping[str, DataFrame]) -> DataFrame:
     """How far the URLs of each set of verdicts overlap with those of the truth, all from one shuffle."""
     sides = {name: side.select("url") for name, side in {"_truth": truth, **verdict_sets}.items()}
-    per_url = stack(sides, "side").groupBy("url").agg(*(F.count_if(F.col("side") == name).alias(name) for name in sides))
+    counts = (F.count_if(F.col("side") == name).alias(name) for name in sides)
+    per_url = stack(sides, "side").groupBy("url").agg(*counts)
 
     def line(name: str) -> Column:
         truth_rows, verdict_rows = F.col("_truth"), F.col(name)

@@ -4,6 +4,9 @@ The work is staged in a few projections so that each intermediate text is comput
 that a query doesn't use.
 """
 
+from collections.abc import Sequence
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,26 +21,13 @@ DOMAIN_PARTS = ("host", "subdomain", "domain", "suffix")
 
 def with_components(rows: DataFrame) -> DataFrame:
     """Add ``scheme``, ``netloc``, ``path``, ``query`` and ``fragment``; absent ones are ''."""
-    address = F.col("_address")
-    return (
-        rows.withColumn("_text", urls.without_ignored_characters(F.col("url")))
-        .withColumn("_address", before(before("_text", "#"), "?"))
-        .withColumns({"scheme": urls.scheme(address), "netloc": urls.netloc(address), "path": urls.full_path(address)})
-        .withColumns(
-            {
-                "path": urls.without_parameters(F.col("path"), F.col("scheme")),
-                "query": after(before("_text", "#"), "?"),
-                "fragment": after("_text", "#"),
-            }
-        )
-        .drop("_text", "_address")
-    )
+    return _in_stages(rows, _component_stages()).select(*rows.columns, *COMPONENTS)
 
 
 def with_shortener_flag(components: DataFrame, rules: HostRules) -> DataFrame:
     """Add ``is_shortener``: whether ``netloc`` is exactly a listed link shortener."""
     matched, is_listed = rules.match(components, "netloc", SHORTENERS)
-    return _add(matched, components, {"is_shortener": is_listed})
+    return matched.select(*components.columns, is_listed.alias("is_shortener"))
 
 
 def with_domain_parts(rows: DataFrame, rules: HostRules) -> DataFrame:
@@ -45,28 +35,42 @@ def with_domain_parts(rows: DataFrame, rules: HostRules) -> DataFrame:
 
     A host under no known suffix has its last label as the domain, and an IP address is all domain.
     """
+    matched = _with_suffix_labels(_in_stages(rows, _host_stages()), rules)
+    return matched.withColumns(_parts_of_host()).select(*rows.columns, *DOMAIN_PARTS)
+
+
+def _in_stages(rows: DataFrame, stages: Sequence[dict[str, Column]]) -> DataFrame:
+    for columns in stages:
+        rows = rows.withColumns(columns)
+    return rows
+
+
+@cache
+def _component_stages() -> list[dict[str, Column]]:
+    text, hierarchy, scheme = F.col("_text"), F.col("_hierarchy"), F.col("scheme")
+    return [
+        {"_text": urls.without_ignored_characters(F.col("url"))},
+        {"scheme": urls.scheme(text), "query": after(before(text, "#"), "?"), "fragment": after(text, "#")},
+        {"_hierarchy": urls.hierarchy(text, scheme)},
+        {"netloc": urls.netloc(hierarchy)},
+        {"path": urls.full_path(hierarchy, F.col("netloc"))},
+        {"path": urls.without_parameters(F.col("path"), scheme)},
+    ]
+
+
+@cache
+def _host_stages() -> list[dict[str, Column]]:
     host = F.col("host")
     is_address = (host.startswith("[") & host.endswith("]")) | urls.is_ipv4(host)
-    hosts = rows.withColumn("host", urls.host(F.col("url")))
-    matched, suffix_labels = _match_suffixes(
-        hosts.withColumns({"_lower": F.lower(host), "_labels": occurrences(host, ".") + 1, "_is_address": is_address}),
-        rules,
-    )
-    suffix_length = F.col("_suffix_labels")
-    domain_place = F.col("_labels") - suffix_length
-    return _add(
-        matched.withColumn("_suffix_labels", suffix_labels),
-        hosts,
-        {
-            "subdomain": _for_names(_labels_of(host, F.greatest(domain_place - 1, F.lit(0)))),
-            "domain": _for_names(F.substring_index(_labels_of(host, domain_place), ".", -1), for_addresses=host),
-            "suffix": _for_names(_labels_of(host, -suffix_length)),
-        },
-    )
+    return [
+        {"host": urls.host_and_port(F.col("url"))},
+        {"host": urls.host(host)},
+        {"_lower": F.lower(host), "_labels": occurrences(host, ".") + 1, "_is_address": is_address},
+    ]
 
 
-def _match_suffixes(hosts: DataFrame, rules: HostRules) -> tuple[DataFrame, Column]:
-    """The number of labels in each host's suffix: an exception wins, otherwise the longest match."""
+def _with_suffix_labels(hosts: DataFrame, rules: HostRules) -> DataFrame:
+    """Add the number of labels in each host's suffix: an exception wins, otherwise the longest match."""
     groups = rules.suffix_groups()
     hosts = hosts.withColumns({f"_last_{n}": F.substring_index("_lower", ".", -n) for _, n in groups})
     exceptions, matches = [], []
@@ -79,21 +83,24 @@ def _match_suffixes(hosts: DataFrame, rules: HostRules) -> tuple[DataFrame, Colu
         else:
             matches.append((group.labels, is_listed))
     in_precedence = exceptions + sorted(matches, key=lambda match: -match[0])
-    return hosts, F.coalesce(*(F.when(applies, labels) for labels, applies in in_precedence), F.lit(0))
-
-
-def _labels_of(host: Column, count: Column) -> Column:
-    """The first ``count`` labels of a host, or the last ones if it is negative."""
-    return F.call_function("substring_index", host, F.lit("."), count)
+    labels = F.coalesce(*(F.when(applies, labels) for labels, applies in in_precedence), F.lit(0))
+    return hosts.withColumn("_suffix_labels", labels)
 
 
-def _for_names(part: Column, for_addresses: Column | str = "") -> Column:
-    return F.when(F.col("_is_address"), for_addresses).otherwise(part)
+@cache
+def _parts_of_host() -> dict[str, Column]:
+    host, is_address = F.col("host"), F.col("_is_address")
+    domain_place = F.col("_labels") - F.col("_suffix_labels")
 
+    def labels(count: Column) -> Column:
+        """The first labels of the host, or the last ones if the count is negative."""
+        return F.call_function("substring_index", host, F.lit("."), count)
 
-def _add(staged: DataFrame, original: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Add columns and drop the helper columns that ``staged`` has beyond ``original``."""
-    return staged.withColumns(columns).drop(*(set(staged.columns) - set(original.columns)))
+    return {
+        "subdomain": F.when(is_address | (domain_place == 0), "").otherwise(labels(domain_place - 1)),
+        "domain": F.when(is_address, host).otherwise(F.substring_index(labels(domain_place), ".", -1)),
+        "suffix": F.when(is_address, "").otherwise(labels(-F.col("_suffix_labels"))),
+    }
 
 
 def summarize_registered_domains(parts: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lurescan.jobs import blacklist as jobs
 from lurescan.operators import blacklist, submissions, threat_service
+from lurescan.operators.partitioning import spread
 from lurescan.plans import inputs
 from lurescan.sources.csv_tables import read_typed_csv
 from lurescan.sources.keyed_table import KeyedTable
@@ -47,14 +48,24 @@ def lookup_batch_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_response_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per match in the threat service's replies, with the failed replies set aside."""
-    replies = read_table(spark, data_dir, "lookup_responses")
+    replies = spread(read_table(spark, data_dir, "lookup_responses"))
     return jobs.flatten_replies(replies, new_folder(spark, "failed-replies")).drop("received_at")
 
 
+def failed_lookup_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The threat service's replies that are errors or unreadable, whose URLs must be asked again."""
+    return threat_service.failed_replies(spread(read_table(spark, data_dir, "lookup_responses")))
+
+
+def unreadable_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The submissions that gave no verdicts because their body is no JSON array."""
+    return submissions.unreadable_posts(spread(read_table(spark, data_dir, "ingest_posts"))).dropDuplicates(["post_id"])
+
+
 def threat_list_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the blacklist and upsert the service's replies into it; returns what became of each URL."""
     table = new_folder(spark, "threats")
     jobs.seed_threat_table(read_table(spark, data_dir, "threat_entries"), table)
-    jobs.merge_replies(read_table(spark, data_dir, "lookup_responses"), table)
+    jobs.merge_replies(spread(read_table(spark, data_dir, "lookup_responses")), table)
     status = threat_service.threat_status().alias("status")
     return KeyedTable(spark, table).read().select("url", "threat_type", "response_id", status)

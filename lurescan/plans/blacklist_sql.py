@@ -21,7 +21,7 @@ def verdicts_on(requests: str, identity: str) -> str:
 
 ACCEPTED_REQUESTS = f"SELECT * REPLACE ({stripped('url')} AS url) FROM (FROM lookup_requests WHERE url <> '')"
 
-REQUEST_VERDICTS = verdicts_on(ACCEPTED_REQUESTS, "row_id")
+LIST_VERDICTS = verdicts_on(ACCEPTED_REQUESTS, "row_id")
 
 SUBMITTED_REQUESTS = f"""
 WITH posts AS (
@@ -59,6 +59,15 @@ FROM (SELECT response_id, unnest(found) AS one, unnest(range(len(found)))::INT A
 WHERE json_type(one) = 'OBJECT'
 """
 
+FAILED_LOOKUP_REPLIES = """
+FROM lookup_responses
+WHERE CASE WHEN json_valid(body) THEN json_type(body) <> 'OBJECT' OR json_exists(body, '$.error') ELSE true END
+"""
+
+UNREADABLE_POSTS = """
+SELECT DISTINCT * FROM ingest_posts WHERE CASE WHEN json_valid(body) THEN json_type(body) <> 'ARRAY' ELSE true END
+"""
+
 THREAT_LIST_MERGE = f"""
 WITH latest AS (
     SELECT url, threat_type, response_id FROM ({REPLY_MATCHES}) JOIN lookup_responses USING (response_id)

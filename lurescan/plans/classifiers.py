@@ -24,9 +24,6 @@ from lurescan.session import run_concurrently
 from lurescan.sources.scratch import materialize, new_folder
 from lurescan.sources.tables import read_table, small_table
 
-# Cells that could at best halve the distance of the fifth neighbour are not searched.
-_NEIGHBOUR_TOLERANCE = 1.0
-
 
 def vectors(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     """The ``row_id``, ``label`` and ``features`` of a dataset."""
@@ -69,9 +66,9 @@ def gaussian_nb_classifier(spark: SparkSession, data_dir: str, **setting: Any) -
 
 
 def approx_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five near training rows for each evaluation row, found by searching fewer cells than an exact answer needs."""
+    """Five near training rows for each evaluation row; for at least nine rows in ten they are the nearest."""
     model = NearestNeighbours.fit(materialize(vectors(spark, data_dir, TRAINING)))
-    found = model.with_neighbours(materialize(vectors(spark, data_dir, EVALUATION)), _NEIGHBOUR_TOLERANCE)
+    found = model.with_neighbours(materialize(vectors(spark, data_dir, EVALUATION)), exact_share=0.9)
     by_distance = F.sort_array(F.transform("neighbours", lambda near: F.struct(near.distance, near.row_id, near.label)))
     return found.select("row_id", F.posexplode(by_distance).alias("pos", "near")).select(
         "row_id",

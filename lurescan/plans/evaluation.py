@@ -13,7 +13,7 @@ from lurescan.plans.inputs import DATASET_TABLES, EVALUATION
 from lurescan.plans.model_outputs import predictions
 from lurescan.session import run_concurrently
 from lurescan.sources.csv_tables import read_text_csv, read_typed_csv
-from lurescan.sources.scratch import new_folder
+from lurescan.sources.scratch import materialize, new_folder
 from lurescan.sources.tables import read_table
 
 
@@ -39,11 +39,17 @@ def export_evaluation_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_text_csv(spark, path)
 
 
-def evaluate_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_blacklist(spark: SparkSession, data_dir: str, decode_verdicts: bool = False) -> DataFrame:
     """Write the full report on the blacklist over the reconciled evaluation set; returns its summary."""
-    shared = reconciling.reconcile(truth(spark, data_dir), request_verdicts(spark, data_dir))
-    report = jobs.evaluate_detector(shared.select("truth.*"), shared.select("verdict.*"), new_folder(spark, "report"))
-    return report.summary
+    shared = reconciling.reconcile(truth(spark, data_dir), request_verdicts(spark, data_dir), decode_verdicts)
+    labels = materialize(reconciling.reconciled_labels(shared))
+    sides = (labels.select("url", F.col(name).alias("label")) for name in ("true_label", "pred_label"))
+    return jobs.evaluate_detector(*sides, new_folder(spark, "report")).summary
+
+
+def evaluate_blacklist_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``evaluate_blacklist`` without losing the URLs that have percent escapes, by decoding the verdicts' URLs too."""
+    return evaluate_blacklist(spark, data_dir, decode_verdicts=True)
 
 
 def evaluate_external_detector(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """DuckDB SQL that restates the plans of ``evaluation``."""
 
-from lurescan.plans.blacklist_sql import REQUEST_VERDICTS
+from lurescan.plans.blacklist_sql import LIST_VERDICTS
 from lurescan.plans.inputs_sql import BOTH_DATASETS, EVALUATION_ROWS, decoded, stripped
 from lurescan.plans.model_outputs_sql import DECODE_MODEL_OUTPUTS, areas_of, report_on
 
@@ -14,16 +14,21 @@ def _summary_of(pairs: str) -> str:
     FROM ({report_on(f"SELECT *, '' AS model, '' AS split FROM ({pairs})")})"""
 
 
+def _reconciled_with(verdicts: str) -> str:
+    return f"""
+    FROM (
+        SELECT url, min(row_id) AS evaluation_row_id, arg_min(label, row_id) AS true_label
+        FROM ({_STRIPPED_TRUTH}) GROUP BY url)
+    JOIN (
+        SELECT url, min(row_id) AS verdict_row_id, arg_min(label, row_id) AS pred_label
+        FROM ({verdicts}) GROUP BY url) USING (url)"""
+
+
+_DECODED_VERDICTS = f"SELECT row_id, {stripped(decoded('url'))} AS url, label FROM ({LIST_VERDICTS})"
+
 EXPORT_EVALUATION_URLS = f"SELECT url FROM ({_STRIPPED_TRUTH})"
 
-RECONCILE_EVALUATION_SETS = f"""
-FROM (
-    SELECT url, min(row_id) AS evaluation_row_id, arg_min(label, row_id) AS true_label
-    FROM ({_STRIPPED_TRUTH}) GROUP BY url)
-JOIN (
-    SELECT url, min(row_id) AS verdict_row_id, arg_min(label, row_id) AS pred_label
-    FROM ({REQUEST_VERDICTS}) GROUP BY url) USING (url)
-"""
+RECONCILE_EVALUATION_SETS = _reconciled_with(LIST_VERDICTS)
 
 JOIN_PREDICTIONS = f"""
 SELECT url, truth.label AS true_label, verdict.label AS pred_label, count(*) AS pair_count
@@ -33,6 +38,8 @@ WHERE verdict.label IN (0, 1) GROUP BY ALL
 
 EVALUATE_BLACKLIST = _summary_of(f"SELECT *, 1 AS weight FROM ({RECONCILE_EVALUATION_SETS})")
 
+EVALUATE_BLACKLIST_DECODED = _summary_of(f"SELECT *, 1 AS weight FROM ({_reconciled_with(_DECODED_VERDICTS)})")
+
 EVALUATE_EXTERNAL_DETECTOR = _summary_of(f"SELECT *, pair_count AS weight FROM ({JOIN_PREDICTIONS})")
 
 LABEL_CONFLICTS = f"""

@@ -36,9 +36,14 @@ def features(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     return with_features(decoded(spark, data_dir, dataset), host_rules(spark, data_dir))
 
 
+def both_usable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable rows of both datasets, told apart by ``dataset``."""
+    return stack({dataset: usable(spark, data_dir, dataset) for dataset in DATASET_TABLES})
+
+
 def both_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decoded rows of both datasets, told apart by ``dataset``."""
-    return stack({dataset: decoded(spark, data_dir, dataset) for dataset in DATASET_TABLES})
+    return decode_urls(spread(both_usable(spark, data_dir)))
 
 
 def both_features(spark: SparkSession, data_dir: str) -> DataFrame:

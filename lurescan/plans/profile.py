@@ -9,7 +9,6 @@ from lurescan.operators import profiling, sketches, tokens
 from lurescan.operators.cleaning import clean_urls, decode_urls
 from lurescan.operators.features import with_features
 from lurescan.operators.partitioning import spread
-from lurescan.operators.reconciling import stack
 from lurescan.plans import inputs
 from lurescan.plans.inputs import DATASET_TABLES, EVALUATION, TRAINING
 from lurescan.sources.reports import write_report
@@ -19,14 +18,19 @@ from lurescan.sources.tables import read_table
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phishing and legitimate rows of both datasets."""
-    return profiling.class_balance(stack({name: inputs.usable(spark, data_dir, name) for name in DATASET_TABLES}))
+    return profiling.class_balance(inputs.both_usable(spark, data_dir))
+
+
+def preview_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five rows of each dataset's feature table; features are computed for these rows only."""
+    first = profiling.preview(inputs.both_usable(spark, data_dir))
+    return with_features(decode_urls(first), inputs.host_rules(spark, data_dir))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, filled cells and exact distinct values per column; a preview of each dataset is written alongside."""
-    decoded, rules = inputs.both_decoded(spark, data_dir), inputs.host_rules(spark, data_dir)
-    write_report(spark, {"preview": with_features(profiling.preview(decoded), rules)}, new_folder(spark, "profile"))
-    return profiling.column_profile(with_features(decoded, rules), list(DATASET_TABLES), ALL_COLUMNS)
+    write_report(spark, {"preview": preview_features(spark, data_dir)}, new_folder(spark, "profile"))
+    return profiling.column_profile(inputs.both_features(spark, data_dir), list(DATASET_TABLES), ALL_COLUMNS)
 
 
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:

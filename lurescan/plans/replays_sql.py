@@ -1,6 +1,6 @@
 """DuckDB SQL for the final results of the streams in ``replays``, less the columns that hold the time of the run."""
 
-from lurescan.plans.blacklist_sql import FIRST_THREAT_MATCH, REQUEST_VERDICTS, SUBMITTED_REQUESTS, verdicts_on
+from lurescan.plans.blacklist_sql import FIRST_THREAT_MATCH, LIST_VERDICTS, SUBMITTED_REQUESTS, verdicts_on
 from lurescan.plans.classifiers_sql import with_naive_bayes_score
 from lurescan.plans.evaluation_sql import JOIN_PREDICTIONS
 from lurescan.plans.feed_sql import FEED_LOOKUP_REQUESTS, NEW_ENTRIES
@@ -27,7 +27,7 @@ FROM ({verdicts_on(SUBMITTED_REQUESTS, "post_id, received_at")}) GROUP BY 1
 
 VERDICT_UPSERT_STREAM = f"""
 SELECT url, row_id AS first_row_id, discover_time, pulled_time, count(*) OVER (PARTITION BY url) AS request_count, label
-FROM ({REQUEST_VERDICTS}) WHERE url <> '' QUALIFY row_id = min(row_id) OVER (PARTITION BY url)
+FROM ({LIST_VERDICTS}) WHERE url <> '' QUALIFY row_id = min(row_id) OVER (PARTITION BY url)
 """
 
 DETECTOR_CONFUSION_STREAM = f"""

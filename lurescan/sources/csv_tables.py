@@ -11,10 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lurescan.functions.features import FEATURE_NAMES, FEATURE_TYPES
+from lurescan.functions.text import quoted
 from lurescan.sources import publishing
 from lurescan.sources.folders import Location
 
-READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
+READ_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    # Left unset, the parser takes NUL for this character and drops it from quoted cells.
+    "charToEscapeQuoteEscaping": '"',
+    "multiLine": True,
+    "enforceSchema": False,
+}
 WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # Other spellings of a header that are accepted on input.
@@ -31,11 +39,6 @@ COLUMN_TYPES = {
 }
 
 
-def quoted(header: str) -> str:
-    """A header as a column name, even if it holds dots or backticks."""
-    return "`" + header.replace("`", "``") + "`"
-
-
 def text_schema(headers: Sequence[str]) -> StructType:
     """A schema of text columns."""
     return StructType([StructField(header, StringType()) for header in headers])

@@ -1,5 +1,6 @@
 """Host rules from a copy of the Public Suffix List, for those who keep no rule table of their own."""
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +20,16 @@ def read_suffix_list(spark: SparkSession, path: str) -> DataFrame:
     """A ``host_rules`` table of the list's registry suffixes, in Unicode and 'xn--' form, and the known shorteners."""
     rules = F.regexp_extract_all(before("value", _PRIVATE_SECTION), F.lit(r"(?m)^(?!//)\S+"), 0)
     entries = spark.read.text(path, wholetext=True).select(F.explode(rules).alias("entry"))
-    encoded = entries.where(F.length("entry") < F.octet_length("entry")).select(F.udf(_ascii_form)("entry"))
+    international = entries.where(F.length("entry") < F.octet_length("entry"))
+    encoded = international.select(F.pandas_udf(_ascii_forms, "string")("entry"))
     shorteners = small_table(spark, ((host, "shortener") for host in SHORTENER_HOSTS), SCHEMAS["host_rules"])
     return entries.union(encoded).withColumn("list_name", F.lit("public")).unionByName(shorteners)
 
 
+def _ascii_forms(rules: pd.Series) -> pd.Series:
+    return rules.map(_ascii_form)
+
+
 def _ascii_form(rule: str) -> str:
     mark, name = ("!", rule[1:]) if rule.startswith("!") else ("", rule)
     labels = (label if label.isascii() else f"xn--{label.encode('punycode').decode()}" for label in name.split("."))

@@ -71,7 +71,8 @@ def score_feed(
 
     def judge(entries: DataFrame, token: str) -> None:
         judged = judge_urls(entries.select("snapshot_seq", "url"), model, rules)
-        scored = blacklist.with_blacklist_label(judged, read_blacklist(spark, blacklist_path), "blacklist_label").select(
+        listed = read_blacklist(spark, blacklist_path)
+        scored = blacklist.with_blacklist_label(judged, listed, "blacklist_label").select(
             "snapshot_seq", "url", "score", F.col("pred_label").alias("model_label"), "blacklist_label"
         )
         append_once(spark, scores_path, token, scored.write.parquet)
