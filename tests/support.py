@@ -1,8 +1,11 @@
 """Helpers shared by the tests."""
 
+import itertools
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -48,14 +51,30 @@ def assert_matches_sql(frame: DataFrame | pa.Table, connection: duckdb.DuckDBPyC
         assert _agree(found_row, expected_row), f"{found_row} instead of {expected_row}"
 
 
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
+def stop_at_call(owner: object, name: str, failing_call: int) -> AbstractContextManager:
+    """Within the block, let one call of a function or method raise ``Stopped`` instead of doing its work."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def unreliable(*arguments):
+        if next(calls) == failing_call:
+            raise Stopped
+        return original(*arguments)
+
+    return mock.patch.object(owner, name, unreliable)
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The text of the plan that Spark would run."""
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [(value is None, value) for value in row if not isinstance(value, float | list | None)]
-    return [(type(value).__name__, value) for _, value in exact], repr(row)
+    exact = [(type(value).__name__, value) for value in row if not isinstance(value, float | list | dict | None)]
+    return exact, repr(row)
 
 
 def _agree(found, expected) -> bool:
