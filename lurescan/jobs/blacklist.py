@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lurescan.jobs.url_lists import read_list
 from lurescan.operators import blacklist, threat_service
-from lurescan.operators.partitioning import shuffle_width
 from lurescan.sources.blacklists import read_blacklist
 from lurescan.sources.csv_tables import append_csv
 from lurescan.sources.keyed_table import KeyedTable
@@ -44,5 +43,4 @@ def merge_replies(replies: DataFrame, table_path: str) -> None:
 
 
 def _upsert_threats(rows: DataFrame, table_path: str) -> None:
-    spark = rows.sparkSession
-    KeyedTable(spark, table_path).upsert(rows, ["url"], threat_service.latest_threats, shuffle_width(spark))
+    KeyedTable(rows.sparkSession, table_path).upsert(rows, ["url"], threat_service.latest_threats)

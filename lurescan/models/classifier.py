@@ -4,7 +4,6 @@ They train on rows of ``row_id``, ``label`` and the array ``features``, and scor
 """
 
 import json
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -19,11 +18,11 @@ from lurescan.operators import metrics
 from lurescan.operators.cleaning import clean_urls, decode_urls
 from lurescan.operators.features import with_feature_vector, with_features
 from lurescan.operators.host_rules import HostRules
-from lurescan.operators.partitioning import task_slots
+from lurescan.operators.partitioning import partition_count, sort_hash
 from lurescan.session import run_concurrently
 from lurescan.sources import publishing
 from lurescan.sources.folders import Location
-from lurescan.sources.scratch import cached
+from lurescan.sources.scratch import cached, materialize
 
 MODEL_FILE = "model.json"
 
@@ -107,9 +106,24 @@ def label_of_score(threshold: float = 0.5) -> Column:
     return F.when(F.col("score") >= threshold, PHISHING).otherwise(LEGITIMATE)
 
 
+def count_equal_rows(rows: DataFrame) -> DataFrame:
+    """Checkpoint one row per ``features``, ``label`` and ``fold``, with its ``count``; without folds all are in one.
+
+    The features are small counts and flags, so a corpus has far fewer distinct rows than rows, and ever more so
+    as it grows. Models that weigh rows make all their passes over this table.
+    """
+    return materialize(rows.groupBy("features", "label", column_or(rows, "fold", 0)).count())
+
+
+def column_or(rows: DataFrame, name: str, default: int) -> Column:
+    """A column that rows may lack."""
+    return F.col(name) if name in rows.columns else F.lit(default).alias(name)
+
+
 def f1_by_trial(predictions: DataFrame, trials: int, positive: int) -> list[float]:
-    """The F1 of each ``trial`` number from ``label`` and ``pred_label``; 0 where it is undefined."""
-    tallies = metrics.tally(predictions.withColumnRenamed("label", "true_label"), ["trial"])
+    """The F1 of each ``trial`` number from ``label``, ``pred_label`` and any ``count``; 0 where it is undefined."""
+    weight = column_or(predictions, "count", 1)
+    tallies = metrics.tally(predictions.withColumnRenamed("label", "true_label"), ["trial"], weight)
     scores = dict(tallies.select("trial", metrics.class_measures(positive).f1).collect())
     return [scores.get(trial, 0.0) for trial in range(trials)]
 
@@ -130,7 +144,6 @@ def laid_out(rows: DataFrame, keys: Sequence[str], least_rows: int) -> Iterator[
     """
     if not (count := rows.count()):
         raise ValueError("there are no rows to train on")
-    to_fill_cores = min(task_slots(rows.sparkSession), math.ceil(count / least_rows))
-    partitions = max(2, to_fill_cores, math.ceil(count / _MOST_ROWS_PER_PARTITION))
-    with cached(rows.repartition(partitions, *keys).sortWithinPartitions(*keys)) as arranged:
+    partitions = partition_count(rows.sparkSession, count, least_rows, _MOST_ROWS_PER_PARTITION)
+    with cached(rows.repartition(partitions, *keys).sortWithinPartitions(sort_hash(keys), *keys)) as arranged:
         yield arranged, partitions

@@ -1,33 +1,37 @@
 """Keeping all cores busy: spreading small inputs and joining on keys that may be hot."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurescan.functions.text import quoted
+from lurescan.session import task_slots
 
 # Spark gives a scan task at least this much of a file, however costly each row is.
 _SCAN_TASK_BYTES = 4 << 20
 _SPREAD_TASK_BYTES = 64 << 10
 
-# Below this size even a single key cannot hold up a join.
-SKEW_MATTERS_FROM_BYTES = 64 << 20
+# Below this size even a single key cannot hold up a join. It is low because copies of a key compress very well.
+SKEW_MATTERS_FROM_BYTES = 8 << 20
 _HOT_KEY_SAMPLE = 0.01
 _HOT_KEY_ROWS = 10_000
 _MOST_HOT_KEYS = 500
 
 
-def task_slots(spark: SparkSession) -> int:
-    """How many tasks the cluster runs at once."""
-    return spark.sparkContext.defaultParallelism
-
-
 def shuffle_width(spark: SparkSession) -> int:
     """How many pieces a shuffle should offer so that neither cores nor shuffle partitions stay empty."""
     return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def partition_count(spark: SparkSession, rows: int, least_rows: int, most_rows: int) -> int:
+    """How many partitions rows should have for many passes: whole waves of tasks, or fewer for few rows."""
+    slots = task_slots(spark)
+    whole_waves = slots * math.ceil(rows / most_rows / slots)
+    return max(2, min(whole_waves, rows // least_rows))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate; it costs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

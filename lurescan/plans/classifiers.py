@@ -67,8 +67,8 @@ def gaussian_nb_classifier(spark: SparkSession, data_dir: str, **setting: Any) -
 
 def approx_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five near training rows for each evaluation row; for at least nine rows in ten they are the nearest."""
-    model = NearestNeighbours.fit(materialize(vectors(spark, data_dir, TRAINING)))
-    found = model.with_neighbours(materialize(vectors(spark, data_dir, EVALUATION)), exact_share=0.9)
+    model = NearestNeighbours.fit(vectors(spark, data_dir, TRAINING))
+    found = model.with_neighbours(vectors(spark, data_dir, EVALUATION), exact_share=0.9)
     by_distance = F.sort_array(F.transform("neighbours", lambda near: F.struct(near.distance, near.row_id, near.label)))
     return found.select("row_id", F.posexplode(by_distance).alias("pos", "near")).select(
         "row_id",
@@ -110,9 +110,7 @@ def saved_model_crawl_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_and_score(family: type[Classifier], spark: SparkSession, data_dir: str, setting: dict) -> DataFrame:
-    training, evaluation = run_concurrently(
-        spark, lambda dataset: materialize(vectors(spark, data_dir, dataset)), [TRAINING, EVALUATION]
-    )
-    model = family.fit(training, **setting)
+    model = family.fit(vectors(spark, data_dir, TRAINING), **setting)
     model.save(spark, new_folder(spark, "model"))
-    return model.predict(evaluation).select("row_id", F.col("label").alias("true_label"), "pred_label", "score")
+    scored = model.predict(vectors(spark, data_dir, EVALUATION))
+    return scored.select("row_id", F.col("label").alias("true_label"), "pred_label", "score")

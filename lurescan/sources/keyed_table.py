@@ -11,18 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lurescan.session import task_slots
 from lurescan.sources.folders import Location
 from lurescan.sources.publishing import publish_new
 from lurescan.sources.scratch import materialize
 
+Combine = Callable[[DataFrame], DataFrame]
+
 _MANIFEST = "_manifest.json"
 
 
 class KeyedTable:
-    """The table in one folder. It takes one writer at a time; readers see whole versions only."""
+    """The table in one folder. It takes one writer at a time; readers see whole versions only.
+
+    ``buckets`` counts only when the table is created, and is by default one per core of the cluster.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self._folder = Location(spark, path)
+        self._empty_manifest = {"token": None, "buckets": buckets or task_slots(spark), "folders": {}}
         self._own_versions: set[str] = set()
 
     def exists(self) -> bool:
@@ -35,21 +42,13 @@ class KeyedTable:
         manifest = self._manifest(self._versions()[-1])
         return self._read_folders(manifest["folders"].values(), StructType.fromJson(manifest["schema"]))
 
-    def upsert(
-        self,
-        updates: DataFrame,
-        keys: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
-        buckets: int,
-        token: str | None = None,
-    ) -> None:
+    def upsert(self, updates: DataFrame, keys: Sequence[str], combine: Combine, token: str | None = None) -> None:
         """Merge updates into the table; ``combine`` reduces stored rows and updates to one row per key.
 
-        ``buckets`` counts only when the table is created. Repeating the latest ``token`` changes nothing, which
-        makes a replayed micro-batch harmless.
+        Repeating the latest ``token`` changes nothing, which makes a replayed micro-batch harmless.
         """
         versions = self._versions()
-        current = self._manifest(versions[-1]) if versions else {"token": None, "buckets": buckets, "folders": {}}
+        current = self._manifest(versions[-1]) if versions else self._empty_manifest
         if token is not None and token == current["token"]:
             return
         version = f"version-{int(versions[-1].removeprefix('version-')) + 1 if versions else 0:010d}"

@@ -55,7 +55,7 @@ def track_hourly_verdicts(
     pace: Pace = ON_ARRIVAL,
 ) -> StreamingQuery:
     """Keep a ``KeyedTable`` of posts, verdicts and blacklist hits per UTC hour; late posts correct their hour."""
-    hours = KeyedTable(spark, table_path)
+    hours = KeyedTable(spark, table_path, buckets=1)
 
     def count(posts: DataFrame, token: str) -> None:
         per_post = (
@@ -64,7 +64,7 @@ def track_hourly_verdicts(
             .agg(F.count("*").alias("verdict_count"), F.count_if(F.col("label") == PHISHING).alias("hits"))
             .withColumn("post_count", F.lit(1))
         )
-        hours.upsert(_add_up_hours(per_post), ["hour_start"], _add_up_hours, buckets=1, token=token)
+        hours.upsert(_add_up_hours(per_post), ["hour_start"], _add_up_hours, token)
 
     return batches.start(_distinct_posts(spark, landing_path, pace), count, checkpoint, pace)
 

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from lurescan.operators import metrics
 from lurescan.operators.blacklist import with_blacklist_label
 from lurescan.operators.cleaning import clean_urls
-from lurescan.operators.partitioning import shuffle_width
 from lurescan.operators.reconciling import label_counts, pair_counts
 from lurescan.sources.blacklists import read_blacklist
 from lurescan.sources.keyed_table import KeyedTable
@@ -39,7 +38,7 @@ def upsert_verdicts(
         single = clean_urls(requests).withColumnRenamed("row_id", "first_row_id").fillna("")
         counted = _one_row_per_url(single.withColumn("request_count", F.lit(1)))
         labelled = with_blacklist_label(counted, read_blacklist(spark, blacklist_path)).drop("match_json")
-        table.upsert(labelled, ["url"], _one_row_per_url, shuffle_width(spark), token)
+        table.upsert(labelled, ["url"], _one_row_per_url, token)
 
     requests = stream_as(spark, landing_path, "lookup_requests", pace.files_per_batch)
     return batches.start(requests, merge, checkpoint, pace)
@@ -56,12 +55,12 @@ def track_confusion(
     spark: SparkSession, landing_path: str, truth: DataFrame, table_path: str, checkpoint: str, pace: Pace = ON_ARRIVAL
 ) -> StreamingQuery:
     """Keep a ``KeyedTable`` of the four confusion counts of arriving ``url, label`` verdicts against the truth."""
-    table = KeyedTable(spark, table_path)
+    table = KeyedTable(spark, table_path, buckets=1)
     truth_counts = materialize(label_counts(truth))
 
     def add(verdicts: DataFrame, token: str) -> None:
         cells = _four_cells(pair_counts(truth_counts, label_counts(verdicts)))
-        table.upsert(cells, ["true_label", "pred_label"], _four_cells, buckets=1, token=token)
+        table.upsert(cells, ["true_label", "pred_label"], _four_cells, token)
 
     verdicts = stream_as(spark, landing_path, "external_predictions", pace.files_per_batch)
     return batches.start(verdicts, add, checkpoint, pace)

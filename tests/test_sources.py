@@ -82,11 +82,11 @@ def add_up(table, rows, token=None):
     def combine(counts):
         return counts.groupBy("id").agg(F.sum("count").alias("count"))
 
-    table.upsert(rows.withColumn("count", F.lit(1).cast("bigint")), ["id"], combine, buckets=4, token=token)
+    table.upsert(rows.withColumn("count", F.lit(1).cast("bigint")), ["id"], combine, token)
 
 
 def test_an_upsert_rewrites_only_its_buckets_and_ignores_a_replay(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path))
+    table = KeyedTable(spark, str(tmp_path), buckets=4)
     add_up(table, spark.range(0), "empty")
     assert table.read().count() == 0
     add_up(table, spark.range(50), "all")
