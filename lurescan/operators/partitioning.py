@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurescan.functions.text import quoted
-from lurescan.session import task_slots
+from lurescan.session import estimated_bytes, shuffle_width, task_slots
 
 # Spark gives a scan task at least this much of a file, however costly each row is.
 _SCAN_TASK_BYTES = 4 << 20
@@ -20,11 +20,6 @@ _HOT_KEY_ROWS = 10_000
 _MOST_HOT_KEYS = 500
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """How many pieces a shuffle should offer so that neither cores nor shuffle partitions stay empty."""
-    return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def partition_count(spark: SparkSession, rows: int, least_rows: int, most_rows: int) -> int:
     """How many partitions rows should have for many passes: whole waves of tasks, or fewer for few rows."""
     slots = task_slots(spark)
@@ -32,11 +27,6 @@ def partition_count(spark: SparkSession, rows: int, least_rows: int, most_rows:
     return max(2, min(whole_waves, rows // least_rows))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate; it costs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Deal an input too small to be split by its scan over the cores, ahead of costly work per row.
 

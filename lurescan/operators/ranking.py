@@ -11,7 +11,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lurescan.operators.partitioning import shuffle_width
+from lurescan.session import shuffle_width
 from lurescan.sources.scratch import materialize
 
 _RANGE = "_range"

@@ -1,9 +1,10 @@
 """Headed UTF-8 CSV, the form in which URL lists, feature tables and logs are exchanged.
 
 A written table is a folder of part files that each carry the header. Any text survives the round trip, line
-breaks included. Such files cannot be split, so a large input should come as many files.
+breaks included.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,10 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lurescan.functions.features import FEATURE_NAMES, FEATURE_TYPES
-from lurescan.functions.text import quoted
+from lurescan.functions.text import occurrences, quoted
+from lurescan.session import estimated_bytes
 from lurescan.sources import publishing
 from lurescan.sources.folders import Location
 
+log = logging.getLogger(__name__)
+
+LARGEST_UNSPLIT_BYTES = 256 << 20
+
 READ_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -58,7 +64,7 @@ def read_typed_csv(
     spark: SparkSession, path: str, required: Sequence[str] = (), types: Mapping[str, str] = COLUMN_TYPES
 ) -> DataFrame:
     """Read a table with the columns in ``types`` as numbers and all others as text, '' where empty."""
-    table = spark.read.options(**READ_OPTIONS).csv(path)
+    table = _scan(spark, path)
     if missing := [name for name in required if name not in table.columns]:
         raise ValueError(f"{path} lacks the columns {missing}")
 
@@ -69,6 +75,18 @@ def read_typed_csv(
     return table.selectExpr(*map(typed, table.columns))
 
 
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    """Read each file in one task, as line breaks in cells demand, unless the files are large and have none."""
+    table = spark.read.options(**READ_OPTIONS).csv(path)
+    size = estimated_bytes(table)
+    if size <= LARGEST_UNSPLIT_BYTES or size <= LARGEST_UNSPLIT_BYTES * table.rdd.getNumPartitions():
+        return table
+    if spark.read.text(path).where(occurrences("value", '"') % 2 == 1).isEmpty():
+        return spark.read.options(**READ_OPTIONS).csv(path, table.schema, multiLine=False)
+    log.warning("%s has line breaks in cells, so its files cannot be split; deliver it as smaller files", path)
+    return table
+
+
 def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a table of ``url``, ``label`` and the 27 features with its types."""
     return read_typed_csv(spark, path, required=("url", "label", *FEATURE_NAMES))

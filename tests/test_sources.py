@@ -41,6 +41,17 @@ def test_missing_and_ambiguous_columns_fail(spark, headers):
         csv_tables.find_columns(small_table(spark, [], headers), ["url"])
 
 
+@pytest.mark.parametrize(("cell", "is_split"), [('a,"b"', True), ("a\nb", False)])
+def test_a_large_file_is_split_unless_cells_hold_line_breaks(spark, settings, monkeypatch, tmp_path, cell, is_split):
+    monkeypatch.setattr(csv_tables, "LARGEST_UNSPLIT_BYTES", 1_000)
+    settings("spark.sql.files.maxPartitionBytes", 1_000)
+    rows = spark.range(0, 500, numPartitions=1).select(F.col("id").alias("row_id"), F.lit(cell).alias("url"))
+    csv_tables.write_csv(rows, str(tmp_path / "table"))
+    table = csv_tables.read_typed_csv(spark, str(tmp_path / "table"))
+    assert rows_of(table) == rows_of(rows) and table.select("url").distinct().count() == 1
+    assert (table.rdd.getNumPartitions() > 1) == is_split
+
+
 def test_missing_file_fails(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         csv_tables.read_text_csv(spark, str(tmp_path / "nothing.csv"))
