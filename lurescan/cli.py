@@ -14,7 +14,7 @@ from lurescan.jobs import crawl as crawl_jobs
 from lurescan.jobs import evaluation as evaluation_jobs
 from lurescan.jobs import studies, url_lists
 from lurescan.jobs.profile import profile_feature_tables
-from lurescan.models.classifier import judge_urls
+from lurescan.models.classifier import classify_urls
 from lurescan.models.families import load_classifier
 from lurescan.models.search import SETTINGS_TRIED
 from lurescan.operators.host_rules import HostRules
@@ -239,7 +239,7 @@ def study_all_detectors(
 def score_urls(spark: SparkSession, *, urls: str, model: str, rules: str, output: str) -> None:
     """Judge a CSV list of URLs by a saved classifier."""
     rows = url_lists.read_list(spark, urls, ["url"])
-    csv_tables.replace_csv(judge_urls(rows, load_classifier(spark, model), _host_rules(spark, rules)), output)
+    csv_tables.replace_csv(classify_urls(rows, load_classifier(spark, model), _host_rules(spark, rules)), output)
 
 
 def _host_rules(spark: SparkSession, path: str) -> HostRules:

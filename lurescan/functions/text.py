@@ -18,8 +18,18 @@ def quoted(name: str) -> str:
 
 
 def strip(text: Column | str) -> Column:
-    """Remove outer Unicode white space, of which ``trim`` knows only the plain space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove outer Unicode white space, of which ``trim`` knows only the plain space.
+
+    ``btrim`` indexes every character of a text, so it is spared those that begin and end in visible ASCII.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    is_bare = text.between("!", "~") & F.substring(text.cast("binary"), -1, 1).between(b"!", b"~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+
+
+def is_filled(text: Column | str) -> Column:
+    """Whether a text holds anything but white space."""
+    return F.rlike(text, F.lit(f"[^{WHITE_SPACE}]"))
 
 
 def or_empty(text: Column | str) -> Column:

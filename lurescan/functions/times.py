@@ -5,20 +5,20 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lurescan.functions.text import strip
+from lurescan.functions.text import WHITE_SPACE
 
 # Logs give times as wall-clock text of this zone and form.
 LOG_ZONE = "Europe/Berlin"
 LOG_FORMAT = "dd/MM/yy HH:mm:ss"
 
-_FEED_TIME = r"^(\d\d?)-(\d\d?)-((?!0000)\d{4}) (\d\d?:\d\d?:[0-5]?\d)\z"
+_PADDING = f"[{WHITE_SPACE}]*+"
+_FEED_TIME = rf"^{_PADDING}(\d\d?)-(\d\d?)-((?!0000)\d{{4}}) (\d\d?:\d\d?:[0-5]?\d){_PADDING}(?:UTC)?{_PADDING}\z"
 
 
 def parse_feed_time(text: Column | str) -> Column:
     """The instant of a UTC time like '26-10-2025 00:30:00 UTC'; null for other forms and impossible dates."""
-    bare = strip(F.regexp_replace(strip(text), r"UTC\z", ""))
-    iso = F.regexp_replace(bare, _FEED_TIME, "$3-$2-$1T$4Z")
-    return F.when(bare.rlike(_FEED_TIME), iso.try_cast("timestamp_ltz"))
+    iso = F.regexp_replace(text, _FEED_TIME, "$3-$2-$1T$4Z")
+    return F.when(F.rlike(text, F.lit(_FEED_TIME)), iso.try_cast("timestamp_ltz"))
 
 
 def log_time(instant: Column, zone: str = LOG_ZONE) -> Column:

@@ -7,7 +7,7 @@ makes an expression fail. Cheap comparisons keep ordinary URLs away from the reg
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lurescan.functions.text import before, contains_any, strip
+from lurescan.functions.text import before, contains_any
 
 # Schemes whose last path segment may end in ';parameters'.
 SCHEMES_WITH_PARAMETERS = (
@@ -83,18 +83,23 @@ def without_parameters(path: Column, url_scheme: Column) -> Column:
 def host_and_port(url: Column) -> Column:
     """What follows the scheme and user info, up to the path. Unlike ``netloc`` it needs no '//'."""
     from_authority = (
-        F.when(url.startswith("https://"), F.substr(url, F.lit(9)))
-        .when(url.startswith("http://"), F.substr(url, F.lit(8)))
+        F.when(url.startswith("https://"), F.substr(url, F.lit(len("https://") + 1)))
+        .when(url.startswith("http://"), F.substr(url, F.lit(len("http://") + 1)))
         .otherwise(F.regexp_replace(url, _BEFORE_AUTHORITY, ""))
     )
     return F.substring_index(before(before(before(from_authority, "/"), "?"), "#"), "@", -1)
 
 
-def host(url_host_and_port: Column) -> Column:
-    """A leading bracketed address, or else the name before the port without padding and trailing dots."""
+def without_port(url_host_and_port: Column) -> Column:
+    """A leading bracketed address, or else the text before the first ':'."""
     is_bracketed = url_host_and_port.startswith("[") & url_host_and_port.contains("]")
-    name = F.rtrim(strip(before(url_host_and_port, ":")), F.lit("."))
-    return F.when(is_bracketed, F.concat(before(url_host_and_port, "]"), F.lit("]"))).otherwise(name)
+    bracketed = F.concat(before(url_host_and_port, "]"), F.lit("]"))
+    return F.when(is_bracketed, bracketed).otherwise(before(url_host_and_port, ":"))
+
+
+def without_trailing_dots(host: Column) -> Column:
+    """A host name less the dots that make it absolute."""
+    return F.when(host.endswith("."), F.rtrim(host, F.lit("."))).otherwise(host)
 
 
 def origin(url: Column | str) -> Column:

@@ -128,7 +128,7 @@ def f1_by_trial(predictions: DataFrame, trials: int, positive: int) -> list[floa
     return [scores.get(trial, 0.0) for trial in range(trials)]
 
 
-def judge_urls(rows: DataFrame, model: Classifier, rules: HostRules) -> DataFrame:
+def classify_urls(rows: DataFrame, model: Classifier, rules: HostRules) -> DataFrame:
     """Add ``score`` and ``pred_label`` to rows with a raw ``url``, which stays as it is. Blank URLs drop out."""
     decoded = decode_urls(clean_urls(rows.withColumn("_raw_url", F.col("url"))))
     judged = model.predict(with_feature_vector(with_features(decoded, rules)))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lurescan.functions.text import strip
+from lurescan.functions.text import is_filled, strip
 from lurescan.functions.urls import percent_decode
 from lurescan.labels import LABELS
 
@@ -21,7 +21,7 @@ def parse_label(label: Column) -> Column:
 
 def clean_urls(rows: DataFrame) -> DataFrame:
     """Strip ``url`` and drop the rows where nothing remains. Repeats stay."""
-    return rows.withColumn("url", strip("url")).where(F.col("url") != "")
+    return rows.where(is_filled("url")).withColumn("url", strip("url"))
 
 
 def usable_rows(rows: DataFrame) -> DataFrame:

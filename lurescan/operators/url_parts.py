@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurescan.functions import urls
-from lurescan.functions.text import after, before, occurrences
+from lurescan.functions.text import after, before, occurrences, strip
 from lurescan.labels import PHISHING
 from lurescan.operators.host_rules import SHORTENERS, HostRules
 
@@ -64,7 +64,9 @@ def _host_stages() -> list[dict[str, Column]]:
     is_address = (host.startswith("[") & host.endswith("]")) | urls.is_ipv4(host)
     return [
         {"host": urls.host_and_port(F.col("url"))},
-        {"host": urls.host(host)},
+        {"host": urls.without_port(host)},
+        {"host": strip(host)},
+        {"host": urls.without_trailing_dots(host)},
         {"_lower": F.lower(host), "_labels": occurrences(host, ".") + 1, "_is_address": is_address},
     ]
 

@@ -51,8 +51,10 @@ def text_schema(headers: Sequence[str]) -> StructType:
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The columns of a CSV table; none if nothing has been written there."""
-    return spark.read.options(**READ_OPTIONS).csv(path).columns if Location(spark, path).names() else []
+    """The columns of a CSV table, from just one of its files; none if nothing has been written there."""
+    table = Location(spark, path)
+    files = (f"{table.path}/{name}" if table.is_folder() else path for name in table.each_name())
+    return next(filter(None, (spark.read.options(**READ_OPTIONS).csv(file).columns for file in files)), [])
 
 
 def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -149,4 +151,7 @@ def replace_csv(rows: DataFrame, path: str) -> None:
 
 
 def _aligned_to(rows: DataFrame, path: str) -> DataFrame:
-    return align(rows, read_header(rows.sparkSession, path) or rows.columns)
+    headers = read_header(rows.sparkSession, path) or rows.columns
+    if left_out := [name for name in rows.columns if name not in headers]:
+        log.warning("%s has no columns %s, so these are not appended", path, left_out)
+    return align(rows, headers)

@@ -1,5 +1,7 @@
 """Folder bookkeeping on whatever file system a path names, through the session's Hadoop client."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -21,12 +23,18 @@ class Location:
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 
+    def each_name(self) -> Iterator[str]:
+        """The names in this folder, less those that Spark's readers skip; none if it doesn't exist."""
+        if self.exists():
+            listing = self._files.listStatusIterator(self._path)
+            while listing.hasNext():
+                name = listing.next().getPath().getName()
+                if not name.startswith(("_", ".")):
+                    yield name
+
     def names(self) -> list[str]:
-        """The sorted names in this folder, less those that Spark's readers skip; none if it doesn't exist."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        """All of ``each_name``, sorted."""
+        return sorted(self.each_name())
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)

@@ -33,9 +33,10 @@ class SnapshotLanding:
         return sorted(int(name.removeprefix(_PREFIX)) for name in self._folder.names() if name.startswith(_PREFIX))
 
     def read(self, numbers: Iterable[int]) -> DataFrame:
-        """The rows of some landed snapshots."""
+        """The rows of some snapshots; one without a folder has none."""
+        folders = [path for path in map(self._path_of, numbers) if Location(self._spark, path).exists()]
         reader = self._spark.read.schema(self._schema()).options(basePath=self._folder.path, **READ_OPTIONS)
-        return self._with_poll_time(reader.csv([self._path_of(number) for number in numbers]))
+        return self._with_poll_time(reader.csv(folders))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows of all snapshots, as they land."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lurescan.models.classifier import Classifier, judge_urls
+from lurescan.models.classifier import Classifier, classify_urls
 from lurescan.operators import blacklist, feed
 from lurescan.operators.host_rules import HostRules
 from lurescan.sources.blacklists import read_blacklist
@@ -70,7 +70,7 @@ def score_feed(
     """Append every new feed URL to a Parquet table, with the score and label of a model and the blacklist's label."""
 
     def judge(entries: DataFrame, token: str) -> None:
-        judged = judge_urls(entries.select("snapshot_seq", "url"), model, rules)
+        judged = classify_urls(entries.select("snapshot_seq", "url"), model, rules)
         listed = read_blacklist(spark, blacklist_path)
         scored = blacklist.with_blacklist_label(judged, listed, "blacklist_label").select(
             "snapshot_seq", "url", "score", F.col("pred_label").alias("model_label"), "blacklist_label"
@@ -86,8 +86,8 @@ def _follow_new_entries(
     baseline = _baseline(landing, Location(spark, checkpoint) / "baseline")
 
     def handle_new(rows: DataFrame, token: str) -> None:
-        arrived = {number for (number,) in rows.select("snapshot_seq").distinct().collect()}
-        predecessors = landing.read(number for number in landing.numbers() if number + 1 in arrived)
+        arrived = rows.select("snapshot_seq").distinct().collect()
+        predecessors = landing.read(number - 1 for (number,) in arrived)
         handle(feed.not_in_previous(rows.where(F.col("snapshot_seq") > baseline), predecessors), token)
 
     return batches.start(landing.stream(pace.files_per_batch), handle_new, checkpoint, pace)

@@ -3,8 +3,12 @@
 import pytest
 
 from lurescan import cli
+from lurescan.models.formula import GaussianNaiveBayes
+from lurescan.plans.classifiers import vectors
 from lurescan.sources.csv_tables import read_feature_table, read_text_csv, read_typed_csv
-from lurescan.sources.tables import table_path
+from lurescan.sources.keyed_table import KeyedTable
+from lurescan.sources.snapshots import land_history
+from lurescan.sources.tables import read_table, table_path
 from tests.support import rows_of, write_table
 
 
@@ -47,3 +51,36 @@ def test_from_plain_lists_to_a_report_on_the_blacklist(spark, small_dir, tmp_pat
 
     run("profile", training=features, evaluation=features, report=tmp_path / "profile")
     assert spark.read.parquet(str(tmp_path / "profile/correlations")).count() == 2 * 28 * 28
+
+
+def test_streams_against_a_maintained_blacklist_and_a_saved_model(spark, odd_dir, tmp_path):
+    def table(name):
+        return table_path(odd_dir, name)
+
+    def catch_up(command, **options):
+        run(command, checkpoint=tmp_path / f"{command}-state", interval=-1, **options)
+
+    listed, model, landing, rules = tmp_path / "listed", tmp_path / "model", tmp_path / "landing", table("host_rules")
+    GaussianNaiveBayes.fit(vectors(spark, odd_dir, "training")).save(spark, str(model))
+    land_history(read_table(spark, odd_dir, "feed_snapshots"), str(landing))
+    run("merge-replies", entries=table("threat_entries"), replies=table("lookup_responses"), table=listed)
+
+    catch_up("watch-feed", landing=landing, blacklist=listed, archive=tmp_path / "archive", log=tmp_path / "log")
+    catch_up("score-feed", landing=landing, model=model, rules=rules, blacklist=listed, output=tmp_path / "scores")
+    run("score-urls", urls=tmp_path / "archive", model=model, rules=rules, output=tmp_path / "rescored")
+    scores = spark.read.parquet(str(tmp_path / "scores"))
+    logged, rescored = (read_typed_csv(spark, str(tmp_path / name)) for name in ("log", "rescored"))
+    assert rows_of(logged.select("url", "label")) == rows_of(scores.select("url", "blacklist_label"))
+    assert rows_of(rescored.selectExpr("url", "double(score)")) == rows_of(scores.select("url", "score"))
+
+    catch_up("ingest-posts", landing=table("ingest_posts"), blacklist=listed, log=tmp_path / "post-log")
+    catch_up("track-hours", landing=table("ingest_posts"), blacklist=listed, table=tmp_path / "hours")
+    hours = KeyedTable(spark, str(tmp_path / "hours")).read().collect()
+    assert sum(hour.verdict_count for hour in hours) == read_text_csv(spark, str(tmp_path / "post-log")).count()
+
+    catch_up("upsert-verdicts", landing=table("lookup_requests"), blacklist=listed, table=tmp_path / "verdicts")
+    truth = tmp_path / "truth"
+    run("build-evaluation-set", feed=table("feed_snapshots"), crawl=table("crawl_pages"), rules=rules, features=truth)
+    catch_up("track-confusion", landing=table("external_predictions"), truth=truth, table=tmp_path / "cells")
+    assert KeyedTable(spark, str(tmp_path / "verdicts")).read().where("label = 0").count() > 0
+    assert KeyedTable(spark, str(tmp_path / "cells")).read().where("pair_count > 0").count() == 4

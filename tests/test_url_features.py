@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from lurescan.functions import urls
 from lurescan.functions.features import FEATURE_TYPES, WordLists
-from lurescan.operators.cleaning import decode_urls, usable_rows
+from lurescan.operators.cleaning import clean_urls, decode_urls, usable_rows
 from lurescan.operators.features import with_features
 from lurescan.operators.host_rules import HostRules
 from lurescan.operators.url_parts import COMPONENTS, with_components, with_domain_parts
+from lurescan.plans import inputs_sql, urls_sql
 from lurescan.sources.suffix_list import read_suffix_list
 from lurescan.sources.tables import SCHEMAS, read_table, small_table
 from tests.odd_tables import HOST_RULES, ODD_URLS
-from tests.support import physical_plan, rows_of
+from tests.support import assert_matches_sql, open_duckdb, physical_plan, rows_of
 
 WORKED_EXAMPLES = {
     "https://www.example.com/a/b?x=1&y=2#top": dict(
@@ -56,6 +57,8 @@ WORKED_EXAMPLES = {
     "http://www.ck/": {"number_of_subdomains": 0, "tld_length": 2},
 }
 
+URL_PIECES = [*"https:// HTTP:// // www co.uk ck bit.ly 1.2.3.4 key= login %0A %C3 %20".split(), *"/..:@?#&;[]-_ 1²é"]
+
 in_batches = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
 
@@ -116,6 +119,15 @@ def test_addresses_agree_with_the_standard_library(spark, texts):
     assert dict(found.collect()) == {text: is_address(text) for text in texts}
 
 
+@in_batches
+@given(texts_of(URL_PIECES, 9))
+def test_all_features_agree_with_sql(spark, odd_dir, rules, texts):
+    cleaned = clean_urls(url_table(spark, texts))
+    connection = open_duckdb(odd_dir).register("cleaned", cleaned.toArrow())
+    expected = urls_sql.features_of(f"SELECT given, {inputs_sql.decoded('url')} AS url FROM cleaned", "given, url")
+    assert_matches_sql(with_features(decode_urls(cleaned), rules), connection, expected)
+
+
 def test_labels_are_read_as_decimal_numbers(spark):
     labels = ["0", "1", "1.0", " +1 ", "01", "0e5", "2", "1d", "0x1", "١", "phishing", "", None]
     usable = usable_rows(small_table(spark, (("a", label) for label in labels), "url string, label string"))
