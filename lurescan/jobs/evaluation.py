@@ -65,21 +65,28 @@ def evaluate_detector(truth: DataFrame, verdicts: DataFrame, report_path: str) -
     audit = spark.createDataFrame(counted)
     log.info("inputs and matches: %s", counted.to_pylist()[0])
 
-    tally, rates = audit.select(*metrics.CELLS.values()), metrics.hard_label_rates()
-    overall = tally.withColumns({"accuracy": metrics.accuracy(), "auc": rates["auc"]})
-    lines = metrics.classification_report(overall)
-    corners = [(F.lit(0.0), F.lit(0.0)), (rates["fpr"], rates["tpr"]), (F.lit(1.0), F.lit(1.0))]
+    tally = audit.select(*metrics.CELLS.values())
     report = DetectorReport(
-        summary=lines.select(*lines.columns[2:], "accuracy", "auc"),
+        summary=_summary(tally),
         audit=audit,
         class_balance=audit.select(F.inline(F.array(*map(_class_share, LABELS)))),
         confusion_matrix=metrics.confusion_matrix(tally),
-        roc_points=tally.select(F.inline(F.array(*(F.struct(x.alias("fpr"), y.alias("tpr")) for x, y in corners)))),
+        roc_points=_roc_points(tally),
     )
     write_report(spark, report._asdict(), report_path)
     return report
 
 
+def _summary(tally: DataFrame) -> DataFrame:
+    overall = {"accuracy": metrics.accuracy(), "auc": metrics.hard_label_rates()["auc"]}
+    lines = metrics.classification_report(tally.withColumns(overall))
+    return lines.select("line", "support", "predicted_phishing", "precision", "recall", "f1", *overall)
+
+
+def _roc_points(tally: DataFrame) -> DataFrame:
+    return metrics.hard_label_roc(tally).selectExpr("stack(3, 0D, 0D, fpr, tpr, 1D, 1D) AS (fpr, tpr)")
+
+
 def _count_everything(truth: DataFrame, verdicts: DataFrame) -> DataFrame:
     rows = stack({side: table.select("url", "label") for side, table in zip(_SIDES, (truth, verdicts))}, "side")
     per_url, totals = [], {}

@@ -46,6 +46,12 @@ def sort_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*map(quoted, keys))
 
 
+def broadcast_if_few(rows: DataFrame, most_rows: int = 100_000) -> DataFrame:
+    """Narrow rows as a broadcast table once they have been seen to be few, and otherwise as they are."""
+    head = rows.limit(most_rows + 1).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema)) if len(head) <= most_rows else rows
+
+
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, any share of which may have the same key, to a table of any size with one row per key.
 

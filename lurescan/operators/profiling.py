@@ -9,9 +9,10 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lurescan.functions.text import quoted
 from lurescan.labels import CLASS_NAMES
 from lurescan.operators.arrays import as_matrix
 from lurescan.operators.ranking import RangedOrder, first_rows
@@ -36,6 +37,12 @@ def value_counts(rows: DataFrame, groups: Sequence[str], columns: Sequence[str])
     return cells.groupBy(*groups, "column_no", "value").agg(F.count("*").alias("rows"))
 
 
+def zero_counts(spark: SparkSession, names: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """A ``count`` of 0 per named ``dataset`` and ``column_no``, which keeps empty datasets in a profile."""
+    cells = ((name, number, 0) for name in names for number in range(len(columns)))
+    return small_table(spark, cells, "dataset string, column_no int, count bigint")
+
+
 def cumulative_counts(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Add the running totals that ``exact_quantile`` needs to counts of ``rows`` per ``value``."""
     return RangedOrder.by_value(counts, F.col("value")).running_totals(groups, ["rows"])
@@ -80,10 +87,10 @@ def column_profile(datasets: DataFrame, names: Sequence[str], columns: Sequence[
     """Type, filled cells and exact distinct values of each column, for each named dataset even if it is empty."""
     types = [dict(datasets.dtypes)[name] for name in columns]
     cells = ", ".join(
-        f"named_struct('number', double(`{name}`), 'text', string(NULL))"
+        f"named_struct('number', double({name}), 'text', string(NULL))"
         if data_type in ("int", "double")
-        else f"named_struct('number', double(NULL), 'text', string(`{name}`))"
-        for name, data_type in zip(columns, types)
+        else f"named_struct('number', double(NULL), 'text', string({name}))"
+        for name, data_type in zip(map(quoted, columns), types)
     )
     per_value = (
         datasets.selectExpr("dataset", f"posexplode(array({cells})) AS (column_no, cell)")
@@ -92,14 +99,9 @@ def column_profile(datasets: DataFrame, names: Sequence[str], columns: Sequence[
         .groupBy("dataset", "column_no", "number", "text")
         .count()
     )
-    nothing = small_table(
-        datasets.sparkSession,
-        ((name, number, 0) for name in names for number in range(len(columns))),
-        "dataset string, column_no int, count bigint",
-    )
     counts = (
-        per_value.select(*nothing.columns)
-        .union(nothing)
+        per_value.drop("number", "text")
+        .unionByName(zero_counts(datasets.sparkSession, names, columns))
         .groupBy("dataset", "column_no")
         .agg(F.sum("count").alias("non_null_count"), F.count_if(F.col("count") > 0).alias("distinct_count"))
     )

@@ -6,21 +6,25 @@ ranges. Each range is summed, the sums of earlier ranges give its offset, and wi
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lurescan.operators.partitioning import broadcast_if_few
 from lurescan.session import shuffle_width
 from lurescan.sources.scratch import materialize
 
 _RANGE = "_range"
+_NEXT_RANGE_START = "_next_range_start"
 _RANGES_PER_TASK = 4
 _MOST_RANGES = 20_000
 
 
 class RangedOrder:
-    """Rows in an order that has been cut into ranges of about equal size."""
+    """Rows in an order that has been cut into ranges of about equal size. Group columns must not be null."""
 
     def __init__(self, rows: DataFrame, order: Sequence[Column | str]):
         self._rows = rows
@@ -42,57 +46,77 @@ class RangedOrder:
 
     @classmethod
     def shuffled(cls, rows: DataFrame, keys: Sequence[str], seed: int) -> "RangedOrder":
-        """Order pseudo-randomly by a hash of the keys, the same for any layout of the rows or size of the cluster."""
-        draw = F.xxhash64(F.lit(seed), *keys)
+        """Order by the ``random_draw`` of the keys, and then by the keys themselves."""
+        draw = random_draw(keys, seed)
         leading_bits = math.ceil(math.log2(_range_count(rows)))
         return cls(rows.withColumn(_RANGE, F.shiftright(draw, 64 - leading_bits)), [draw, *keys])
 
-    def running_totals(
-        self, groups: Sequence[str], weights: Sequence[str], *, up_to: Column | None = None, look_ahead: bool = False
-    ) -> DataFrame:
-        """Add ``<weight>_so_far``, which includes the row, and ``<weight>_total`` within each non-null group.
+    def running_totals(self, groups: Sequence[str], weights: Sequence[str]) -> DataFrame:
+        """Add ``<weight>_so_far``, which includes the row, and ``<weight>_total`` within each group.
 
-        With ``up_to``, an expression over the groups, only rows before which the first weight has not yet reached
-        that total are returned, and later ranges are not even sorted. ``look_ahead`` adds the weights of the
-        group's following row as the struct ``next``.
+        The struct ``next`` holds the weights of the group's following row; it costs nothing unless it is used.
         """
         in_range = Window.partitionBy(*groups, _RANGE).orderBy(*self._order)
-        so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        added = {f"{name}_so_far": F.col(f"_{name}_offset") + F.sum(name).over(so_far) for name in weights}
-        if look_ahead:
-            added["next"] = F.coalesce(F.lead(F.struct(*weights)).over(in_range), "_next_range_start")
-
-        offsets = self._offsets(groups, weights)
-        if up_to is not None:
-            offsets = offsets.where(F.col(f"_{weights[0]}_offset") < up_to)
-        totals = self._rows.join(offsets, [*groups, _RANGE]).withColumns(added)
-        if up_to is not None:
-            totals = totals.where(F.col(f"{weights[0]}_so_far") - F.col(weights[0]) < up_to)
-        return totals.drop(_RANGE, "_next_range_start", *(f"_{name}_offset" for name in weights))
-
-    def ranks(self, groups: Sequence[str] = ()) -> DataFrame:
-        """Add ``rank``, which counts the rows of each group from 1."""
-        counted = RangedOrder(self._rows.withColumn("_one", F.lit(1)), self._order).running_totals(groups, ["_one"])
-        return counted.withColumnRenamed("_one_so_far", "rank").drop("_one", "_one_total")
+        following = F.coalesce(F.lead(F.struct(*weights)).over(in_range), _NEXT_RANGE_START)
+        return self._totals_in(self._offsets(groups, weights), groups, weights, following.alias("next"))
+
+    def up_to(self, groups: Sequence[str], weight: str, limit: Column) -> DataFrame:
+        """The ``running_totals`` of each group until its weight reaches ``limit``. Later ranges are not shuffled."""
+        early = _only_ranges(self._offsets(groups, [weight]), F.col(f"_{weight}_before") < limit)
+        totals = self._totals_in(early, groups, [weight])
+        return totals.where(F.col(f"{weight}_so_far") - F.col(weight) < limit)
+
+    def ranks(self, groups: Sequence[str] = (), only: Sequence[int] | None = None) -> DataFrame:
+        """Add ``rank``, which counts the rows of each group from 1.
+
+        If ``only`` some ranks are wanted, just the ranges that hold them are shuffled.
+        """
+        counted = RangedOrder(self._rows.withColumn("one", F.lit(1)), self._order)
+        offsets = counted._offsets(groups, ["one"])
+        if only is not None:
+            holds = (F.lit(rank).between(F.col("_one_before") + 1, F.col("_one_after")) for rank in only)
+            offsets = _only_ranges(offsets, reduce(or_, holds, F.lit(False)))
+        totals = counted._totals_in(offsets, groups, ["one"])
+        ranked = totals.withColumnRenamed("one_so_far", "rank").drop("one", "one_total")
+        return ranked if only is None else ranked.where(F.col("rank").isin(list(only)))
 
     def _offsets(self, groups: Sequence[str], weights: Sequence[str]) -> DataFrame:
-        """One row per group and range; its windows hold at most one row per range."""
+        """One row per group and range, with the totals before and after it. Its windows hold a row per range."""
         sums = self._rows.groupBy(*groups, _RANGE).agg(
             *(F.sum(name).alias(name) for name in weights),
             F.min_by(F.struct(*weights), F.struct(*self._order)).alias("_start"),
         )
         ranges = Window.partitionBy(*groups).orderBy(_RANGE)
-        earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
-        whole = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return sums.select(
-            *groups,
-            _RANGE,
-            *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_{name}_offset") for name in weights),
-            *(F.sum(name).over(whole).alias(f"{name}_total") for name in weights),
-            F.lead("_start").over(ranges).alias("_next_range_start"),
+        all_ranges = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        columns = [F.lead("_start").over(ranges).alias(_NEXT_RANGE_START)]
+        for name in weights:
+            after = F.sum(name).over(ranges)
+            columns += [(after - F.col(name)).alias(f"_{name}_before"), after.alias(f"_{name}_after")]
+            columns.append(F.sum(name).over(all_ranges).alias(f"{name}_total"))
+        return sums.select(*groups, _RANGE, *columns)
+
+    def _totals_in(self, offsets: DataFrame, groups: Sequence[str], weights: Sequence[str], *more: Column) -> DataFrame:
+        """The running totals of the rows in the ranges that ``offsets`` lists."""
+        in_range = Window.partitionBy(*groups, _RANGE).orderBy(*self._order)
+        so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return self._rows.join(offsets, [*groups, _RANGE]).select(
+            *(name for name in self._rows.columns if name != _RANGE),
+            *((F.col(f"_{name}_before") + F.sum(name).over(so_far)).alias(f"{name}_so_far") for name in weights),
+            *(f"{name}_total" for name in weights),
+            *more,
         )
 
 
+def random_draw(keys: Sequence[Column | str], seed: int) -> Column:
+    """A pseudo-random number that depends on the keys and the seed alone, not on the layout of the rows."""
+    return F.xxhash64(F.lit(seed), *keys)
+
+
+def _only_ranges(offsets: DataFrame, is_wanted: Column) -> DataFrame:
+    """Offsets that, when joined, filter out the rows of all other ranges before any shuffle."""
+    return broadcast_if_few(offsets.where(is_wanted).drop(_NEXT_RANGE_START))
+
+
 def _range_count(rows: DataFrame) -> int:
     return min(_MOST_RANGES, _RANGES_PER_TASK * shuffle_width(rows.sparkSession))
 

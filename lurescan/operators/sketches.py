@@ -5,23 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lurescan.operators.profiling import column_name, long_values
+from lurescan.functions.text import quoted
+from lurescan.operators.profiling import column_name, long_values, zero_counts
 
 # 2^14 retained hashes give a standard error of 0.8%, and an exact count below that many values.
 _LOG_SKETCH_SIZE = 14
 _QUANTILE_ACCURACY = 10_000
 
 
-def approximate_distinct_counts(datasets: DataFrame, columns: Sequence[str], union_name: str = "both") -> DataFrame:
-    """Estimate the distinct values of each column per dataset and, by merging their sketches, over all datasets.
+def approximate_distinct_counts(
+    datasets: DataFrame, names: Sequence[str], columns: Sequence[str], union_name: str = "both"
+) -> DataFrame:
+    """Estimate the distinct values of each column per named dataset and, by merging their sketches, over all.
 
     A theta sketch keeps the smallest hashes it has seen, so neither repeats nor order change an estimate.
     """
-    hashes = F.array(*(F.expr(f"if(`{name}` IS NULL, NULL, xxhash64(`{name}`))") for name in columns))
+    hashes = F.array(*(F.expr(f"if({name} IS NULL, NULL, xxhash64({name}))") for name in map(quoted, columns)))
     sketches = (
-        datasets.select("dataset", F.posexplode(hashes).alias("column_no", "hash"))
+        datasets.select("dataset", F.posexplode(hashes).alias("column_no", "hash"), F.lit(1).alias("count"))
+        .unionByName(zero_counts(datasets.sparkSession, names, columns), allowMissingColumns=True)
         .groupBy("dataset", "column_no")
-        .agg(F.count("*").alias("rows"), F.theta_sketch_agg("hash", _LOG_SKETCH_SIZE).alias("sketch"))
+        .agg(F.sum("count").alias("rows"), F.theta_sketch_agg("hash", _LOG_SKETCH_SIZE).alias("sketch"))
     )
     return (
         sketches.withColumn("dataset", F.explode(F.array("dataset", F.lit(union_name))))

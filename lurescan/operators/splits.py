@@ -1,18 +1,20 @@
 """Splits and folds with exact sizes that keep the class shares.
 
-Rows are ranked within their class by a hash of ``row_id``, so membership depends on the seed alone and not on the
-order or partitioning of the input. ``randomSplit`` and ``sampleBy`` promise neither that nor exact sizes.
+Each class is ordered by a hash of the unique ``row_id``, so membership depends on the seed alone and not on the order
+or partitioning of the input; ``randomSplit`` and ``sampleBy`` promise neither that nor exact sizes. Only the rows
+at which one part ends are looked up. Every other row is placed by comparison with these, without being shuffled.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurescan.labels import LABELS, LEGITIMATE, PHISHING
-from lurescan.operators.ranking import RangedOrder
+from lurescan.operators.ranking import RangedOrder, random_draw
 
 SEED = 42
 FOLDS = 3
@@ -45,19 +47,37 @@ def with_split(
     rows: DataFrame, held_out: Sequence[str] = ("test",), share: Fraction = HELD_OUT_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Add ``split``. Each name in ``held_out`` in turn takes a share of the rows still left; the rest is 'train'."""
-    sizes = class_sizes(rows)
-    taken = dict.fromkeys(LABELS, 0)
-    choices = []
+    left, parts = class_sizes(rows), {}
     for name in held_out:
-        more = held_out_sizes({label: sizes[label] - taken[label] for label in LABELS}, share)
-        taken = {label: taken[label] + more[label] for label in LABELS}
-        choices.append(F.when(F.col("rank") <= by_label(taken), name))
-    return _ranked(rows, seed).select(*rows.columns, F.coalesce(*choices, F.lit("train")).alias("split"))
+        parts[name] = held_out_sizes(left, share)
+        left = {label: left[label] - parts[name][label] for label in LABELS}
+    return rows.withColumn("split", _deal(rows, parts, "train", seed))
 
 
 def with_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Add ``fold``, from 0; within a class the folds' sizes differ by at most one."""
-    return _ranked(rows, seed).select(*rows.columns, ((F.col("rank") - 1) % folds).cast("int").alias("fold"))
+    sizes = class_sizes(rows)
+    parts = {fold: {label: len(range(fold, sizes[label], folds)) for label in LABELS} for fold in range(folds - 1)}
+    return rows.withColumn("fold", _deal(rows, parts, folds - 1, seed))
+
+
+def _deal(rows: DataFrame, parts: Mapping[str | int, Mapping[int, int]], rest: str | int, seed: int) -> Column:
+    """The part that each row falls in when every class's shuffled order is cut into pieces of the given sizes."""
+    ends = {label: list(accumulate(sizes[label] for sizes in parts.values())) for label in LABELS}
+    order = RangedOrder.shuffled(rows.select("row_id", "label"), ["row_id"], seed)
+    last_rows = order.ranks(["label"], only=[end for label in LABELS for end in ends[label]]).collect()
+    last_id = {(row.label, row.rank): F.lit(row.row_id).cast(rows.schema["row_id"].dataType) for row in last_rows}
+
+    def position(row_id: Column) -> Column:
+        return F.struct(random_draw([row_id], seed).alias("draw"), row_id.alias("row_id"))
+
+    choices = (
+        F.when((F.col("label") == label) & (position(F.col("row_id")) <= position(last_id[label, end])), part)
+        for label in LABELS
+        for part, end in zip(parts, ends[label])
+        if end
+    )
+    return F.coalesce(*choices, F.lit(rest))
 
 
 def balanced_weights(sizes: Mapping[int, int]) -> dict[int, float]:
@@ -69,7 +89,3 @@ def balanced_weights(sizes: Mapping[int, int]) -> dict[int, float]:
 def with_balanced_weights(rows: DataFrame) -> DataFrame:
     """Add the ``weight`` that makes both classes count equally."""
     return rows.withColumn("weight", by_label(balanced_weights(class_sizes(rows))))
-
-
-def _ranked(rows: DataFrame, seed: int) -> DataFrame:
-    return RangedOrder.shuffled(rows, ["row_id"], seed).ranks(["label"])

@@ -8,10 +8,11 @@ _STRIPPED_TRUTH = f"FROM (SELECT row_id, {stripped('url')} AS url, label FROM ({
 
 
 def _summary_of(pairs: str) -> str:
+    never_empty = f"SELECT true_label, pred_label, weight FROM ({pairs}) UNION ALL VALUES (NULL, NULL, NULL)"
     return f"""
     SELECT * EXCLUDE (model, split), max(recall) FILTER (line = 'weighted') OVER () AS accuracy,
         CASE WHEN min(support) OVER () > 0 THEN max(recall) FILTER (line = 'macro') OVER () END AS auc
-    FROM ({report_on(f"SELECT *, '' AS model, '' AS split FROM ({pairs})")})"""
+    FROM ({report_on(f"SELECT *, '' AS model, '' AS split FROM ({never_empty})")})"""
 
 
 def _reconciled_with(verdicts: str) -> str:

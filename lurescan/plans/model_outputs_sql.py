@@ -33,8 +33,8 @@ def report_on(pairs: str) -> str:
     FROM classes GROUP BY model, split
     UNION ALL
     SELECT model, split, 'weighted', sum(support)::BIGINT, sum(predicted_phishing)::BIGINT,
-        sum("precision" * support) / sum(support), sum(recall * support) / sum(support),
-        sum(f1 * support) / sum(support)
+        sum("precision" * support) / greatest(1, sum(support)), sum(recall * support) / greatest(1, sum(support)),
+        sum(f1 * support) / greatest(1, sum(support))
     FROM classes GROUP BY model, split"""
 
 

@@ -60,7 +60,8 @@ def url_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values of every column, per dataset and over both."""
-    return sketches.approximate_distinct_counts(inputs.both_features(spark, data_dir), ALL_COLUMNS)
+    datasets = inputs.both_features(spark, data_dir)
+    return sketches.approximate_distinct_counts(datasets, list(DATASET_TABLES), ALL_COLUMNS)
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

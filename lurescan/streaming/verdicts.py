@@ -4,7 +4,9 @@ Each micro-batch is aggregated by URL before it meets a static table, so a hot U
 The stored table itself is the state: merging partial aggregates into it is associative and commutative.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,19 +38,22 @@ def upsert_verdicts(
 
     def merge(requests: DataFrame, token: str) -> None:
         single = clean_urls(requests).withColumnRenamed("row_id", "first_row_id").fillna("")
-        counted = _one_row_per_url(single.withColumn("request_count", F.lit(1)))
+        counted = _per_url(single.withColumn("request_count", F.lit(1)))
         labelled = with_blacklist_label(counted, read_blacklist(spark, blacklist_path)).drop("match_json")
-        table.upsert(labelled, ["url"], _one_row_per_url, token)
+        table.upsert(labelled, ["url"], partial(_per_url, label=F.min("label")), token)
 
     requests = stream_as(spark, landing_path, "lookup_requests", pace.files_per_batch)
     return batches.start(requests, merge, checkpoint, pace)
 
 
-def _one_row_per_url(rows: DataFrame) -> DataFrame:
-    labels = [F.min("label").alias("label")] if "label" in rows.columns else []
-    first = F.min(F.struct("first_row_id", "discover_time", "pulled_time")).alias("first")
-    merged = rows.groupBy("url").agg(first, F.sum("request_count").alias("request_count"), *labels)
-    return merged.select("url", "first.*", *merged.columns[2:])
+def _per_url(rows: DataFrame, **aggregates: Column) -> DataFrame:
+    """Each URL's first request and request count, followed by any further aggregates."""
+    merged = rows.groupBy("url").agg(
+        F.min(F.struct("first_row_id", "discover_time", "pulled_time")).alias("first"),
+        F.sum("request_count").alias("request_count"),
+        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
+    )
+    return merged.select("url", "first.*", "request_count", *aggregates)
 
 
 def track_confusion(

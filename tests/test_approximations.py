@@ -18,9 +18,12 @@ def test_distinct_counts_of_the_feature_tables(spark, data_dir, duck):
 
 def test_many_distinct_values_are_estimated_alike_with_and_without_repeats(spark):
     rows = spark.range(300_000).selectExpr("string(id < 150000) AS dataset", "id % 200000 AS x")
-    once = rows_of(approximate_distinct_counts(rows, ["x"]).drop("row_count"))
-    np.testing.assert_allclose([row[2] for row in once], [200_000, 150_000, 150_000], rtol=0.05)
-    assert rows_of(approximate_distinct_counts(rows.union(rows).repartition(3), ["x"]).drop("row_count")) == once
+    once, twice = (
+        rows_of(approximate_distinct_counts(table, ["false", "true", "void"], ["x"]).drop("row_count"))
+        for table in (rows, rows.union(rows).repartition(3))
+    )
+    np.testing.assert_allclose([row[2] for row in once], [200_000, 150_000, 150_000, 0], rtol=0.05)
+    assert twice == once
 
 
 def test_quantiles_have_a_bounded_rank_error(spark, data_dir, duck):

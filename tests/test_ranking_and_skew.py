@@ -29,7 +29,7 @@ def test_running_totals_equal_those_of_a_plain_window(rows):
         F.sum("weight").over(whole),
         F.lead("weight").over(whole.orderBy("value")),
     )
-    found = RangedOrder.by_value(rows, F.col("value")).running_totals(["part"], ["weight"], look_ahead=True)
+    found = RangedOrder.by_value(rows, F.col("value")).running_totals(["part"], ["weight"])
     assert rows_of(found.select("id", "weight_so_far", "weight_total", "next.weight")) == rows_of(expected)
 
 
@@ -37,7 +37,7 @@ def test_running_totals_can_stop_at_a_limit_per_group(rows):
     limit = F.col("part") * 100
     before = F.sum("weight").over(Window.partitionBy("part").orderBy("value")) - F.col("weight")
     expected = rows.withColumn("before", before).where(F.col("before") < limit)
-    found = RangedOrder.by_value(rows, F.col("value")).running_totals(["part"], ["weight"], up_to=limit)
+    found = RangedOrder.by_value(rows, F.col("value")).up_to(["part"], "weight", limit)
     assert rows_of(found.select("id")) == rows_of(expected.select("id"))
 
 
@@ -53,6 +53,18 @@ def test_shuffled_ranks_depend_on_neither_layout_nor_cluster(rows, settings):
     assert abs(np.corrcoef(np.transpose(ranks))[0, 1]) < 0.1
 
 
+def test_single_ranks_are_those_of_the_whole_order(rows):
+    order, wanted = RangedOrder.shuffled(rows, ["id"], seed=1), [0, 1, 286, 287, 1_428]
+    assert rows_of(order.ranks(["part"], wanted)) == rows_of(order.ranks(["part"]).where(F.col("rank").isin(wanted)))
+
+
+@pytest.mark.parametrize(("most_rows", "is_broadcast"), [(2_000, True), (1_999, False)])
+def test_only_rows_known_to_be_few_are_broadcast(spark, rows, settings, most_rows, is_broadcast):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    joined = spark.range(5_000).join(partitioning.broadcast_if_few(rows, most_rows), "id")
+    assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast and joined.count() == 2_000
+
+
 def test_first_rows_are_cut_before_the_shuffle(rows):
     assert "row_number(), 5, Partial" in physical_plan(first_rows(rows, ["part"], ["value"], 5))
 

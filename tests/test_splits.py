@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lurescan.operators.splits import held_out_sizes, with_balanced_weights, with_folds, with_split
 from lurescan.plans import preparation
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +37,10 @@ def test_splits_have_exact_sizes_in_any_layout(rows):
     assert rows_of(with_split(rows, ["test", "validation"], seed=1)) != split
 
 
+def test_splitting_shuffles_no_rows(rows):
+    assert "Exchange" not in physical_plan(with_folds(with_split(rows)))
+
+
 def test_folds_differ_by_at_most_one_row_per_class(rows):
     sizes = Counter(row[1:] for row in rows_of(with_folds(rows)))
     assert [sizes[label, fold] for label in (0, 1) for fold in range(3)] == [134, 134, 133, 201, 201, 200]
