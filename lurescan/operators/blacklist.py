@@ -15,7 +15,7 @@ from lurescan.functions.text import or_empty, strip
 from lurescan.functions.times import log_time_now, parse_feed_time
 from lurescan.labels import LEGITIMATE, PHISHING
 from lurescan.operators.cleaning import clean_urls
-from lurescan.operators.partitioning import lookup_join
+from lurescan.operators.partitioning import lookup_join, narrowed_to
 
 REQUEST_COLUMNS = ("url", "discover_time", "pulled_time")
 
@@ -40,7 +40,7 @@ def first_matches(blacklist: DataFrame) -> DataFrame:
 
 def with_blacklist_label(rows: DataFrame, blacklist: DataFrame, name: str = "label") -> DataFrame:
     """Add a label, phishing if ``url`` is listed, and the ``match_json`` of its first entry, else null."""
-    listed = first_matches(blacklist).select("url", "match_json", F.lit(PHISHING).alias(name))
+    listed = first_matches(narrowed_to(rows, blacklist, "url")).select("url", "match_json", F.lit(PHISHING).alias(name))
     return lookup_join(rows, listed, ["url"]).fillna(LEGITIMATE, [name])
 
 

@@ -19,6 +19,9 @@ _HOT_KEY_SAMPLE = 0.01
 _HOT_KEY_ROWS = 10_000
 _MOST_HOT_KEYS = 500
 
+LARGE_TABLE_BYTES = 64 << 20
+_FEW_KEYS_BYTES = 2 << 20
+
 
 def partition_count(spark: SparkSession, rows: int, least_rows: int, most_rows: int) -> int:
     """How many partitions rows should have for many passes: whole waves of tasks, or fewer for few rows."""
@@ -52,6 +55,16 @@ def broadcast_if_few(rows: DataFrame, most_rows: int = 100_000) -> DataFrame:
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema)) if len(head) <= most_rows else rows
 
 
+def narrowed_to(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A large table less the keys that a few rows don't ask for, so that a micro-batch need not shuffle all of it.
+
+    Few means well below the size at which Spark broadcasts the keys by itself.
+    """
+    if estimated_bytes(table) < LARGE_TABLE_BYTES or estimated_bytes(rows.select(key)) > _FEW_KEYS_BYTES:
+        return table
+    return table.join(rows.select(key).distinct(), key, "left_semi")
+
+
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, any share of which may have the same key, to a table of any size with one row per key.
 

@@ -36,6 +36,10 @@ class Location:
         """All of ``each_name``, sorted."""
         return sorted(self.each_name())
 
+    def names_starting_with(self, prefix: str) -> list[str]:
+        """The sorted names with a prefix, picked out by the file system so that other files cost nothing here."""
+        return sorted(status.getPath().getName() for status in self._files.globStatus((self / f"{prefix}*")._path))
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 

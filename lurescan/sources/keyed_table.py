@@ -5,7 +5,8 @@ manifest that names the current folder of every bucket, and publishes that versi
 """
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,25 @@ from lurescan.sources.scratch import materialize
 
 Combine = Callable[[DataFrame], DataFrame]
 
-_MANIFEST = "_manifest.json"
+_VERSION_PREFIX = "version-"
+_MANIFEST_FILE = "_manifest.json"
+
+
+class _Manifest(NamedTuple):
+    """One version: the upsert that made it, and for each bucket folder the version that last wrote it."""
+
+    number: int
+    token: str | None
+    buckets: int
+    schema: dict | None
+    version_of_bucket: dict[str, str]
+
+    @property
+    def version(self) -> str:
+        return f"{_VERSION_PREFIX}{self.number:010d}"
+
+    def versions_in_use(self) -> set[str]:
+        return {self.version, *self.version_of_bucket.values()}
 
 
 class KeyedTable:
@@ -28,61 +47,60 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+        self._spark = spark
         self._folder = Location(spark, path)
-        self._empty_manifest = {"token": None, "buckets": buckets or task_slots(spark), "folders": {}}
+        self._empty = _Manifest(0, None, buckets or task_slots(spark), None, {})
         self._own_versions: set[str] = set()
 
     def exists(self) -> bool:
-        return bool(self._versions())
+        return self._latest() != self._empty
 
     def read(self) -> DataFrame:
         """The rows of the latest version."""
-        if not self.exists():
+        if (latest := self._latest()) == self._empty:
             raise FileNotFoundError(f"no table has been written at {self._folder.path}")
-        manifest = self._manifest(self._versions()[-1])
-        return self._read_folders(manifest["folders"].values(), StructType.fromJson(manifest["schema"]))
+        return self._read_buckets(latest.version_of_bucket, StructType.fromJson(latest.schema))
 
     def upsert(self, updates: DataFrame, keys: Sequence[str], combine: Combine, token: str | None = None) -> None:
         """Merge updates into the table; ``combine`` reduces stored rows and updates to one row per key.
 
         Repeating the latest ``token`` changes nothing, which makes a replayed micro-batch harmless.
         """
-        versions = self._versions()
-        current = self._manifest(versions[-1]) if versions else self._empty_manifest
-        if token is not None and token == current["token"]:
+        current = self._latest()
+        if token is not None and token == current.token:
             return
-        version = f"version-{int(versions[-1].removeprefix('version-')) + 1 if versions else 0:010d}"
-        bucket = F.pmod(F.xxhash64(*keys), F.lit(current["buckets"]))
-        touched = current["folders"]
+        bucket, touched = F.pmod(F.xxhash64(*keys), F.lit(current.buckets)), current.version_of_bucket
         if len(touched) > 1:
             updates = materialize(updates)
             names = {f"bucket={number}" for (number,) in updates.select(bucket).distinct().collect()}
-            touched = {name: folder for name, folder in touched.items() if name in names}
-        merged = combine(self._read_folders(touched.values(), updates.schema).unionByName(updates))
-        folders = dict(current["folders"])
-
+            touched = {name: version for name, version in touched.items() if name in names}
+        merged = combine(self._read_buckets(touched, updates.schema).unionByName(updates))
+        following = current._replace(number=current.number + 1, token=token, schema=merged.schema.jsonValue())
+        self._publish(merged.withColumn("bucket", bucket), following)
+        # The version before stays, since a reader may have just opened it.
+        self._remove_own_versions(but=current.versions_in_use() | {following.version})
+
+    def _publish(self, bucketed: DataFrame, manifest: _Manifest) -> None:
         def write(path: str) -> None:
-            merged.withColumn("bucket", bucket).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
-            draft = Location(self._folder.spark, path)
-            folders.update({name: f"{version}/{name}" for name in draft.names()})
-            manifest = {**current, "token": token, "schema": merged.schema.jsonValue(), "folders": folders}
-            (draft / _MANIFEST).write_text(json.dumps(manifest))
+            bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+            draft = Location(self._spark, path)
+            homes = manifest.version_of_bucket | dict.fromkeys(draft.names(), manifest.version)
+            (draft / _MANIFEST_FILE).write_text(json.dumps(manifest._replace(version_of_bucket=homes)._asdict()))
 
-        publish_new(self._folder / version, write)
-        self._remove_own_versions(still_read=[*folders.values(), *current["folders"].values(), *versions[-1:]])
-        self._own_versions.add(version)
+        publish_new(self._folder / manifest.version, write)
+        self._own_versions.add(manifest.version)
 
-    def _remove_own_versions(self, still_read: Iterable[str]) -> None:
+    def _remove_own_versions(self, but: set[str]) -> None:
         """Remove the superseded versions that this very object wrote; those of earlier runs are left alone."""
-        for version in self._own_versions - {folder.partition("/")[0] for folder in still_read}:
+        for version in self._own_versions - but:
             (self._folder / version).remove()
-            self._own_versions.remove(version)
-
-    def _versions(self) -> list[str]:
-        return [name for name in self._folder.names() if name.startswith("version-")]
+        self._own_versions &= but
 
-    def _manifest(self, version: str) -> dict:
-        return json.loads((self._folder / f"{version}/{_MANIFEST}").read_text())
+    def _latest(self) -> _Manifest:
+        if not (versions := self._folder.names_starting_with(_VERSION_PREFIX)):
+            return self._empty
+        return _Manifest(**json.loads((self._folder / f"{versions[-1]}/{_MANIFEST_FILE}").read_text()))
 
-    def _read_folders(self, folders: Iterable[str], schema: StructType) -> DataFrame:
-        return self._folder.spark.read.schema(schema).parquet(*(f"{self._folder.path}/{folder}" for folder in folders))
+    def _read_buckets(self, version_of_bucket: dict[str, str], schema: StructType) -> DataFrame:
+        folders = (f"{self._folder.path}/{version}/{bucket}" for bucket, version in version_of_bucket.items())
+        return self._spark.read.schema(schema).parquet(*folders)

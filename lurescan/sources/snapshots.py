@@ -30,7 +30,7 @@ class SnapshotLanding:
 
     def numbers(self) -> list[int]:
         """The snapshots that have landed, in order."""
-        return sorted(int(name.removeprefix(_PREFIX)) for name in self._folder.names() if name.startswith(_PREFIX))
+        return sorted(int(name.removeprefix(_PREFIX)) for name in self._folder.names_starting_with(_PREFIX))
 
     def read(self, numbers: Iterable[int]) -> DataFrame:
         """The rows of some snapshots; one without a folder has none."""

@@ -59,10 +59,10 @@ def stop_at_call(owner: object, name: str, failing_call: int) -> AbstractContext
     """Within the block, let one call of a function or method raise ``Stopped`` instead of doing its work."""
     original, calls = getattr(owner, name), itertools.count(1)
 
-    def unreliable(*arguments):
+    def unreliable(*arguments, **keywords):
         if next(calls) == failing_call:
             raise Stopped
-        return original(*arguments)
+        return original(*arguments, **keywords)
 
     return mock.patch.object(owner, name, unreliable)
 

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from lurescan.functions.times import log_time, parse_feed_time
 from lurescan.jobs.blacklist import check_urls, merge_replies, seed_threat_table
+from lurescan.operators import partitioning
 from lurescan.operators.threat_service import LookupFailed, look_up
+from lurescan.plans.blacklist import request_verdicts
 from lurescan.sources.blacklists import read_blacklist
 from lurescan.sources.keyed_table import KeyedTable
 from lurescan.sources.tables import read_table, small_table, table_path
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 FEED_TIMES = {
     "01-07-2025 12:00:00 UTC": "01/07/25 14:00:00",
@@ -79,6 +81,16 @@ def test_replies_can_be_merged_in_any_order_and_again(spark, odd_dir, tmp_path):
     assert rows_of(read_blacklist(spark, at_once).drop("entry_id")) == [row[:2] for row in merged]
 
 
+def test_few_requests_are_answered_from_their_part_of_a_large_blacklist(spark, odd_dir, monkeypatch):
+    def check():
+        return request_verdicts(spark, odd_dir).drop("request_time")
+
+    expected = rows_of(check())
+    monkeypatch.setattr(partitioning, "LARGE_TABLE_BYTES", 0)
+    assert "LeftSemi, BuildRight" in physical_plan(check())
+    assert rows_of(check()) == expected
+
+
 def test_a_list_without_times_is_refused(spark, odd_dir, tmp_path):
     (tmp_path / "list.csv").write_text("url,pulled_time\na,b\n")
     with pytest.raises(ValueError, match="discover_time"):

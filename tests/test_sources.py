@@ -112,7 +112,7 @@ def test_a_keyed_table_removes_only_versions_of_its_own_run(spark, tmp_path):
     later_run = KeyedTable(spark, str(tmp_path))
     for _ in range(4):
         add_up(later_run, spark.range(1))
-    assert sorted(int(path.name[-2:]) for path in tmp_path.glob("version-*")) == [0, 3, 4]
+    assert sorted(int(path.name[-2:]) for path in tmp_path.glob("version-*")) == [1, 4, 5]
     assert rows_of(later_run.read()) == [(0, 5)]
 
 

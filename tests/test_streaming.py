@@ -25,7 +25,8 @@ FILE_BY_FILE = Pace(None, files_per_batch=1)
 
 @pytest.fixture(scope="module")
 def duck(odd_dir):
-    return open_duckdb(odd_dir)
+    with open_duckdb(odd_dir) as connection:
+        yield connection
 
 
 @pytest.fixture
@@ -50,7 +51,7 @@ def run_roughly(odd_dir, tmp_path):
         start().awaitTermination()
         for number in (1, 2):
             pq.write_table(rows.slice(number * third, third), tmp_path / f"landing/{number}.parquet")
-        with crash, pytest.raises(StreamingQueryException):
+        with crash, pytest.raises(StreamingQueryException, match="Stopped"):
             start().awaitTermination()
         start().awaitTermination()
 
@@ -108,7 +109,7 @@ def test_the_watcher_survives_a_crash_between_archive_and_log(spark, odd_dir, du
         return feed.watch_feed(spark, at("landing"), blacklist, at("archive"), at("log"), at("state"), Pace(None, 3))
 
     land_history(read_table(spark, odd_dir, "feed_snapshots"), at("landing"))
-    with stop_at_call(feed, "append_csv_once", 4), pytest.raises(StreamingQueryException):
+    with stop_at_call(feed, "append_csv_once", 4), pytest.raises(StreamingQueryException, match="Stopped"):
         watch().awaitTermination()
     watch().awaitTermination()
     assert_matches_sql(read_typed_csv(spark, at("log")).drop("request_time"), duck, replays_sql.FEED_VERDICTS)
@@ -123,7 +124,7 @@ def test_feed_scoring_survives_a_crash_while_publishing(spark, odd_dir, duck, at
         return feed.score_feed(spark, at("landing"), *judges, at("scores"), at("state"), Pace(None, 5))
 
     land_history(read_table(spark, odd_dir, "feed_snapshots"), at("landing"))
-    with stop_at_call(Location, "move_to", 2), pytest.raises(StreamingQueryException):
+    with stop_at_call(Location, "move_to", 2), pytest.raises(StreamingQueryException, match="Stopped"):
         score().awaitTermination()
     score().awaitTermination()
     assert_matches_sql(spark.read.parquet(at("scores")), duck, replays_sql.FEED_SCORING_STREAM)

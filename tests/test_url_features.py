@@ -123,9 +123,9 @@ def test_addresses_agree_with_the_standard_library(spark, texts):
 @given(texts_of(URL_PIECES, 9))
 def test_all_features_agree_with_sql(spark, odd_dir, rules, texts):
     cleaned = clean_urls(url_table(spark, texts))
-    connection = open_duckdb(odd_dir).register("cleaned", cleaned.toArrow())
     expected = urls_sql.features_of(f"SELECT given, {inputs_sql.decoded('url')} AS url FROM cleaned", "given, url")
-    assert_matches_sql(with_features(decode_urls(cleaned), rules), connection, expected)
+    with open_duckdb(odd_dir).register("cleaned", cleaned.toArrow()) as connection:
+        assert_matches_sql(with_features(decode_urls(cleaned), rules), connection, expected)
 
 
 def test_labels_are_read_as_decimal_numbers(spark):
