@@ -16,7 +16,9 @@ from lurescan.jobs import studies, url_lists
 from lurescan.jobs.profile import profile_feature_tables
 from lurescan.models.classifier import classify_urls
 from lurescan.models.families import load_classifier
+from lurescan.models.network import CharacterNetwork
 from lurescan.models.search import SETTINGS_TRIED
+from lurescan.operators.cleaning import clean_urls, decode_urls
 from lurescan.operators.host_rules import HostRules
 from lurescan.operators.sampling import STANDARD_DESIGN, SampleDesign
 from lurescan.session import start_session
@@ -242,6 +244,13 @@ def score_urls(spark: SparkSession, *, urls: str, model: str, rules: str, output
     csv_tables.replace_csv(classify_urls(rows, load_classifier(spark, model), _host_rules(spark, rules)), output)
 
 
+@command
+def score_by_network(spark: SparkSession, *, urls: str, network: str, output: str) -> None:
+    """Judge a CSV list of URLs by a saved character network; the output has them decoded."""
+    decoded = decode_urls(clean_urls(url_lists.read_list(spark, urls, ["url"])))
+    csv_tables.replace_csv(CharacterNetwork.load(spark, network).predict(decoded), output)
+
+
 def _host_rules(spark: SparkSession, path: str) -> HostRules:
     table = read_suffix_list(spark, path) if path.endswith(".dat") else read_as(spark, path, "host_rules")
     return HostRules.from_table(table)

@@ -11,7 +11,7 @@ from lurescan.session import estimated_bytes, shuffle_width, task_slots
 
 # Spark gives a scan task at least this much of a file, however costly each row is.
 _SCAN_TASK_BYTES = 4 << 20
-_SPREAD_TASK_BYTES = 64 << 10
+_SPREAD_TASK_BYTES = 32 << 10
 
 # Below this size even a single key cannot hold up a join. It is low because copies of a key compress very well.
 SKEW_MATTERS_FROM_BYTES = 8 << 20

@@ -27,8 +27,8 @@ def feed_watch_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each new feed entry by a naive Bayes model and by the blacklist; returns the scored entries."""
     scores, checkpoint = new_folder(spark, "scores"), new_folder(spark, "stream")
-    model, rules = GaussianNaiveBayes.fit(vectors(spark, data_dir, TRAINING)), inputs.host_rules(spark, data_dir)
-    landing = _landed_feed(spark, data_dir)
+    model = GaussianNaiveBayes.fit(vectors(spark, data_dir, TRAINING))
+    landing, rules = _landed_feed(spark, data_dir), inputs.host_rules(spark, data_dir)
     feed.score_feed(spark, landing, model, rules, _blacklist(data_dir), scores, checkpoint, CATCH_UP).awaitTermination()
     return spark.read.parquet(scores)
 

@@ -4,6 +4,7 @@ import pytest
 
 from lurescan import cli
 from lurescan.models.formula import GaussianNaiveBayes
+from lurescan.models.network import CharacterNetwork
 from lurescan.plans.classifiers import vectors
 from lurescan.sources.csv_tables import read_feature_table, read_text_csv, read_typed_csv
 from lurescan.sources.keyed_table import KeyedTable
@@ -53,6 +54,15 @@ def test_from_plain_lists_to_a_report_on_the_blacklist(spark, small_dir, tmp_pat
     assert spark.read.parquet(str(tmp_path / "profile/correlations")).count() == 2 * 28 * 28
 
 
+def test_a_saved_network_scores_a_list(spark, small_dir, tmp_path):
+    network = CharacterNetwork.from_table(read_table(spark, small_dir, "net_weights"), "cnn", 98)
+    network.save(spark, str(tmp_path / "network"))
+    (tmp_path / "list.csv").write_text("url\nhttp://a.test/%41\n http://a.test/A\n")
+    run("score-by-network", urls=tmp_path / "list.csv", network=tmp_path / "network", output=tmp_path / "scores")
+    first, second = rows_of(read_typed_csv(spark, str(tmp_path / "scores")).select("url", "score"))
+    assert first == second
+
+
 def test_streams_against_a_maintained_blacklist_and_a_saved_model(spark, odd_dir, tmp_path):
     def table(name):
         return table_path(odd_dir, name)
