@@ -43,6 +43,7 @@ class Classifier(ABC):
     defaults: ClassVar[Setting]
     space: ClassVar[SearchSpace]
     threshold: ClassVar[float] = 0.5
+    trials_at_once: ClassVar[int] = 8
 
     setting: Setting
 
@@ -67,7 +68,7 @@ class Classifier(ABC):
             predictions = cls.fit(rows.where(~is_held_out), **trial.setting).predict(rows.where(is_held_out))
             return f1_by_trial(predictions.withColumn("trial", F.lit(0)), 1, positive)[0]
 
-        return run_concurrently(rows.sparkSession, run, trials)
+        return run_concurrently(rows.sparkSession, run, trials, cls.trials_at_once)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the phishing ``score`` and the ``pred_label`` that follows from it."""
