@@ -16,16 +16,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lurescan.llm.corpus import ordered_texts
+from lurescan.llm.corpus import KEY, keyed_texts
 from lurescan.llm.kernels import bounds_of, owners_of, ranges
 from lurescan.llm.tokenizing import BatchEncoder
 from lurescan.llm.words import cut_at, text_batches
+from lurescan.session import estimated_bytes
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 _ID_TYPE = np.dtype("<u4")
 _BATCH_BYTES = 2 << 20
 _GROUP_DOCUMENTS = 16_384
 _GROUP_TOKENS = 4 << 20
+# Each partition may end in a sequence that is nearly empty, so very small partitions are joined.
+_LEAST_PARTITION_BYTES = 1 << 20
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 2048) -> DataFrame:
@@ -52,7 +55,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
             columns = [doc_ids.take(owner), starts, lengths, pieces, doc_tokens[owner], sequence, offset]
             yield pa.record_batch(columns, [field.split()[0] for field in PIECES.split(", ")])
 
-    return ordered_texts(docs).mapInArrow(pack_partition, PIECES)
+    most_partitions = min(max(estimated_bytes(docs) // _LEAST_PARTITION_BYTES, 1), 2**31 - 1)
+    return keyed_texts(docs).coalesce(most_partitions).sortWithinPartitions(*KEY).mapInArrow(pack_partition, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
