@@ -70,6 +70,21 @@ def unpack(payload: bytes, decompressor: zstandard.ZstdDecompressor | None = Non
     return columns
 
 
+def parcel(shard: int, columns: Columns, kind: int = 0) -> pa.RecordBatch:
+    """One row of ``PACKETS`` with all that a shard has of a kind, to be stored and later sent straight to it."""
+    return _packet_rows([shard], kind, [pack([np.zeros(len(columns[0]), np.int64), *columns])])
+
+
+def open_parcel(payload: bytes) -> list[np.ndarray]:
+    """The columns of a ``parcel``."""
+    return unpack(payload)[1:]
+
+
+def _packet_rows(routes: list[int], kind: int, payloads: list[bytes]) -> pa.RecordBatch:
+    columns = [pa.array(routes, pa.int64()), pa.array([kind] * len(routes), pa.int32()), pa.array(payloads, pa.binary())]
+    return pa.record_batch(columns, ["route", "kind", "payload"])
+
+
 @dataclass(frozen=True)
 class Exchange:
     """A shuffle of records to ``shards`` numbered shards, each small enough for one task to hold.
@@ -88,11 +103,11 @@ class Exchange:
         """``PACKETS`` that take each record to its shard. ``kind`` tells records with different columns apart."""
         return self._split(self._strides()[0], kind, [shard, *columns])
 
-    def deliver(self, packets: DataFrame, work: ShardWork, schema: str) -> DataFrame:
-        """The batches of ``work(shard, {kind: columns})``, for every shard that has records."""
+    def deliver(self, packets: DataFrame, work: ShardWork, schema: str, parcels: DataFrame | None = None) -> DataFrame:
+        """The batches of ``work(shard, {kind: columns})``, for every shard that has packets or a ``parcel``."""
         for stride in self._strides()[1:]:
             packets = self._by_route(packets, self._relay(stride), PACKETS, first_column=0)
-        return self._by_route(packets, work, schema, first_column=1)
+        return self._by_route(packets if parcels is None else packets.union(parcels), work, schema, first_column=1)
 
     def _strides(self) -> list[int]:
         strides = [1]
@@ -111,13 +126,7 @@ class Exchange:
             # Any shard of a span can pass the span's records on, so all of them share that work.
             first = int(span[start]) * stride
             routes.append(first + zlib.crc32(payloads[-1]) % min(stride, self.shards - first))
-        return pa.record_batch(
-            {
-                "route": pa.array(routes, pa.int64()),
-                "kind": pa.array([kind] * len(routes), pa.int32()),
-                "payload": pa.array(payloads, pa.binary()),
-            }
-        )
+        return _packet_rows(routes, kind, payloads)
 
     def _relay(self, stride: int) -> ShardWork:
         return lambda _, inbox: (self._split(stride, kind, columns) for kind, columns in inbox.items())

@@ -1,22 +1,34 @@
 """The corpus operators applied to the tables of a data folder, with digests in place of bulky texts and ids."""
 
+import hashlib
 import os
+from collections.abc import Iterable, Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from lurescan.functions.text import or_empty
+from lurescan.llm.chat_layouts import canonical_turns
+from lurescan.llm.chat_template import ChatTemplate, format_conversations
 from lurescan.llm.corpus import KEY
 from lurescan.llm.decontamination import find_contamination
+from lurescan.llm.katz import train_and_score
 from lurescan.llm.packing import pack_documents
+from lurescan.llm.quality_classifier import QualityClassifier
 from lurescan.llm.quality_rules import judge_documents
 from lurescan.llm.simhash import near_duplicate_groups
 from lurescan.llm.substring_dedup import find_repeated_windows
+from lurescan.llm.suffix_dedup import find_repeated_bytes
 from lurescan.llm.words import words_of
 from lurescan.sources.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
+GOOD_FROM_SCORE = 0.3
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -35,6 +47,56 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_file: str | N
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, by a classifier that never saw the labels of a held-out fifth."""
+    docs, held_out = read_corpus_table(spark, data_dir), _fold(5) == 0
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    classifier = QualityClassifier.train(docs, labels.select("doc_id", F.col("quality").alias("label")))
+    predicted = (F.col("score") >= GOOD_FROM_SCORE).cast("int")
+    return classifier.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def chat_digests(records: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Format conversations, read them back, and digest each one's turns and the text under its loss mask."""
+    fields = dict.fromkeys(["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
+    fields = pa.schema({name: pa.string() if name.endswith("sha256") else pa.int64() for name in fields})
+
+    def digest(parts: Iterable[dict]) -> tuple[int, str, int, str, int]:
+        turns, loss, n_turns, loss_chars, formatted_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
+        for part in parts:
+            formatted_chars += len(part["text"])
+            for role, text in template.parse(part["text"]):
+                turns.update(f"{role}\n{text}\n".encode())
+                n_turns += 1
+            for span in part["loss_spans"]:
+                learned = template.unescape(part["text"][span["start"] : span["end"]])
+                loss.update(learned.encode())
+                loss_chars += len(learned)
+        return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+
+    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
+        digests = ((conv_id, *digest(parts)) for conv_id, parts in groupby(rows, itemgetter("conv_id")))
+        for some in batched(digests, 10_000):
+            yield pa.record_batch(list(map(list, zip(*some))), fields)
+
+    return format_conversations(canonical_turns(records), template).mapInArrow(read_back, from_arrow_schema(fields))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a Katz bigram model of all but a held-out seventh of the documents."""
+    model, scores = train_and_score(read_corpus_table(spark, data_dir), trains=_fold(7) != 2)
+    return scores.select(
+        "doc_id",
+        (~F.col("trained")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.statistics.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document and benchmark item such that the document has 80% or more of the item's 5-word shingles."""
     items = read_corpus_table(spark, data_dir, "benchmark")
@@ -75,5 +137,20 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes and runs each document loses to 200-byte strings that occur twice, and a digest of the rest."""
+    return find_repeated_bytes(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        _covered("spans").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
 def _covered(spans: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])

@@ -9,7 +9,7 @@ from lurescan.sources.folders import Location
 from lurescan.sources.scratch import new_folder
 
 # A scan decodes thousands of rows of a row group at once, so rows that hold megabytes need small row groups.
-_FOR_LARGE_CELLS = {
+LARGE_CELLS = {
     "compression": "none",
     "parquet.block.size": 4 << 20,
     "parquet.column.statistics.enabled": False,
@@ -35,7 +35,7 @@ def store(rows: DataFrame, purpose: str, *, packed: bool = False, partition_by:
     """Write rows to a new folder. ``packed`` rows hold large cells that are already compressed."""
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
-    rows.write.options(**(_FOR_LARGE_CELLS if packed else {})).partitionBy(*partition_by).parquet(folder)
+    rows.write.options(**(LARGE_CELLS if packed else {})).partitionBy(*partition_by).parquet(folder)
     return Stored(spark.read.schema(rows.schema).parquet(folder).select(rows.columns), folder)
 
 

@@ -87,14 +87,14 @@ class Words:
         """A number for each word, which within this batch is the same just for equal words."""
         return self._encoded.indices.to_numpy()
 
-    def code_hashes(self) -> np.ndarray:
-        """For each code, a 64-bit hash of its word that is the same in every batch."""
-        distinct = self._encoded.dictionary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+    def vocabulary(self) -> np.ndarray:
+        """The bytes of the word of each code, each followed by a space."""
+        return bytes_of(self._encoded.dictionary)[0]
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        return self.code_hashes()[self.codes]
+        """A 64-bit hash of each word, which is the same in every batch."""
+        distinct = self._encoded.dictionary.to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[self.codes]
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The text and the first word of every run of ``width`` words within one text."""
