@@ -36,9 +36,12 @@ def ordered_texts(docs: DataFrame, *others: Column) -> DataFrame:
 
 
 def with_results(docs: DataFrame, results: DataFrame, how: str, also_on: Sequence[Column] = ()) -> DataFrame:
-    """Join documents to results with one row per ``KEY``. The documents' own columns are in the struct ``row``."""
+    """Join documents to results with one row per ``KEY``. The documents' own columns are in the struct ``row``.
+
+    Both sides grow with the corpus and the key has no hot values, so this is a sort-merge join at every size.
+    """
     rows = docs.select(F.struct("*").alias("row"), *key_columns(), *also_on)
-    return rows.join(results, rows.columns[1:], how)
+    return rows.join(results.hint("merge"), rows.columns[1:], how)
 
 
 def with_text(rows: DataFrame, text: Column) -> DataFrame:

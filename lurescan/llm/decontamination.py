@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurescan.functions.text import or_empty
-from lurescan.llm.corpus import KEY, keyed_texts, with_results
+from lurescan.llm.corpus import KEY, key_columns, keyed_texts
 from lurescan.llm.storing import broadcast_if_small, store
 from lurescan.llm.words import words_of
 from lurescan.operators.partitioning import lookup_join
@@ -70,7 +70,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, method: Containment =
 def drop_contaminated(docs: DataFrame, items: DataFrame, method: Containment = Containment()) -> DataFrame:
     """The rows in which ``find_contamination`` finds no item, with all their columns."""
     found = store(find_contamination(docs, items, method).select(*KEY).distinct(), "contaminated").rows
-    return with_results(docs, broadcast_if_small(found), "left_anti").select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), *key_columns())
+    return rows.join(broadcast_if_small(found), list(KEY), "left_anti").select("row.*")
 
 
 def _words(text: str) -> Column:

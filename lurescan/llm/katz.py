@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from lurescan.llm.corpus import keyed_texts
 from lurescan.llm.exchange import PACKETS, Columns, Exchange, Inbox, ShardWork, open_parcel, parcel
 from lurescan.llm.kernels import bounds_of, changes, dense_ranks, extend_hashes, hash_order
-from lurescan.llm.storing import LARGE_CELLS, release_shuffles, store
+from lurescan.llm.storing import LARGE_CELLS, store
 from lurescan.llm.words import Words, text_batches
 from lurescan.sources.folders import Location
 
@@ -196,7 +196,6 @@ class _Chunks:
 
         answered = exchange.deliver(self._for_each_chunk(pose, PACKETS), answer, PACKETS, table)
         written = store(answered, question.table, packed=True, partition_by=("kind",)).rows
-        release_shuffles(written.sparkSession)
         self._answers.append(written.where(F.col("kind") == question.answers))
         return written
 

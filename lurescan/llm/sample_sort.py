@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lurescan.llm.exchange import PACKETS, Columns, Exchange, Inbox, open_parcel, parcel
-from lurescan.llm.storing import Stored, release_shuffles, store
+from lurescan.llm.storing import Stored, store
 
 _SAMPLED_PER_SHARD = 64
 _MOST_SAMPLED = 1 << 22
@@ -92,10 +92,7 @@ def sample_sort(blocks: DataFrame, plan: SortPlan, candidates: int, shards: int,
         finished = exchange.deliver(blocks.mapInArrow(send, PACKETS), finish, PACKETS)
         return store(finished, "sorted-shards", packed=True, partition_by=("kind",))
 
-    tables = []
-    for first, end in pairwise(sorted({shards * number // waves for number in range(waves + 1)})):
-        tables.append(wave(first, end))
-        release_shuffles(spark)
+    tables = [wave(*span) for span in pairwise(sorted({shards * number // waves for number in range(waves + 1)}))]
     summaries = _union(tables).where(F.col("kind") == _SUMMARY).toArrow().sort_by("route")
     numbers = [columns[0] for _, columns in each_block(summaries.to_batches())]
     return Sorted(tables, summaries["route"].to_numpy(), np.array(numbers))

@@ -2,12 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lurescan.functions.text import quoted
 from lurescan.sources.folders import Location
 from lurescan.sources.scratch import new_folder
 
+_DELETE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # A scan decodes thousands of rows of a row group at once, so rows that hold megabytes need small row groups.
 LARGE_CELLS = {
     "compression": "none",
@@ -32,16 +35,18 @@ class Stored:
 
 
 def store(rows: DataFrame, purpose: str, *, packed: bool = False, partition_by: tuple[str, ...] = ()) -> Stored:
-    """Write rows to a new folder. ``packed`` rows hold large cells that are already compressed."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
-    rows.write.options(**(LARGE_CELLS if packed else {})).partitionBy(*partition_by).parquet(folder)
-    return Stored(spark.read.schema(rows.schema).parquet(folder).select(rows.columns), folder)
+    """Write rows to a new folder. ``packed`` rows hold large cells that are already compressed.
 
-
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished writes now; by itself it looks for them twice an hour."""
-    spark.sparkContext._jvm.System.gc()
+    The write's shuffle files go as soon as it ends; by default they would stay until the next garbage collection.
+    """
+    spark = rows.sparkSession
+    folder, earlier = new_folder(spark, purpose), spark.conf.get(_DELETE_SHUFFLES)
+    spark.conf.set(_DELETE_SHUFFLES, "true")
+    try:
+        rows.write.options(**(LARGE_CELLS if packed else {})).partitionBy(*partition_by).parquet(folder)
+    finally:
+        spark.conf.set(_DELETE_SHUFFLES, earlier)
+    return Stored(spark.read.schema(rows.schema).parquet(folder).select(*map(quoted, rows.columns)), folder)
 
 
 def broadcast_if_small(rows: DataFrame, most_rows: int = 500_000) -> DataFrame:

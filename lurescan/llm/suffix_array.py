@@ -19,7 +19,7 @@ from lurescan.llm.corpus import KEY
 from lurescan.llm.exchange import PACKETS, Columns, Exchange, Inbox, parcel
 from lurescan.llm.kernels import RollingHash, bounds_of, changes, dense_ranks, merge_intervals, ranges, stable_order
 from lurescan.llm.sample_sort import Records, Sorted, SortPlan, each_block, sample_sort
-from lurescan.llm.storing import Stored, release_shuffles, store
+from lurescan.llm.storing import Stored, store
 from lurescan.llm.words import bytes_of
 from lurescan.session import task_slots
 
@@ -109,7 +109,6 @@ def _lay_out(strings: DataFrame, depth: int, shard_size: int) -> tuple["_Sorter"
 
     numbered = strings.select(F.pmod(F.xxhash64(*KEY), F.lit(homes.shards)).alias("block"), *KEY, "data")
     blocks = store(numbered.groupBy("block").applyInArrow(fill, PACKETS), "blocks", packed=True, partition_by=("kind",))
-    release_shuffles(strings.sparkSession)
     return _Sorter(homes, size, depth, shard_size), blocks
 
 
@@ -232,7 +231,6 @@ class _Sorter:
     def _next_table(self, replies: Sorted, assemble: Callable, parcels: DataFrame | None) -> Stored:
         table = store(self.homes.deliver(replies.packets, assemble, PACKETS, parcels), "level", packed=True)
         replies.discard()
-        release_shuffles(table.rows.sparkSession)
         return table
 
     def _reply(self, shard: int, records: Columns, ranks: np.ndarray) -> pa.RecordBatch:

@@ -20,7 +20,7 @@ from lurescan.llm.corpus import KEY, keyed_texts, ordered_texts, shard_count, wi
 from lurescan.llm.exchange import PACKETS, Exchange, Inbox
 from lurescan.llm.kernels import RollingHash, changes, hash_order, merge_intervals, mix
 from lurescan.llm.spans import gaps, gather_spans, span_packets
-from lurescan.llm.storing import release_shuffles, store
+from lurescan.llm.storing import store
 from lurescan.llm.suffix_array import SHARD_SIZE, repeated_spans
 from lurescan.llm.words import bytes_of, text_batches
 from lurescan.operators.partitioning import lookup_join
@@ -65,8 +65,7 @@ def find_repeated_bytes(docs: DataFrame, length: int = REPEAT_BYTES, shard_size:
 def _removed_spans(docs: DataFrame, length: int, shard_size: int) -> DataFrame:
     exchange = Exchange(shard_count(docs, shard_size * (_anchor_choices(length) + 1) // 2))
     suspects = store(_suspect_starts(docs, length, exchange), "suspect-starts")
-    release_shuffles(docs.sparkSession)
-    pieces = store(_cut_pieces(keyed_texts(docs).join(suspects.rows, list(KEY)), length), "pieces")
+    pieces = store(_cut_pieces(keyed_texts(docs).join(suspects.rows.hint("merge"), list(KEY)), length), "pieces")
     places = store(pieces.rows.drop("data"), "piece-places").rows
     distinct = store(pieces.rows.groupBy(*_PIECE, "data").count().toDF(*KEY, "data", "copies"), "distinct-pieces")
     suspects.discard()
