@@ -59,6 +59,11 @@ class Layout:
 
 _SYSTEM = Turn(("system",), "system", optional=True)
 
+
+def _one_exchange(name: str, asked: tuple[str, ...], answer: str) -> Layout:
+    return Layout(name, (_SYSTEM, Turn(asked, "user"), Turn((answer,), "assistant")))
+
+
 # Layouts in which public chat and instruction data sets are commonly published.
 LAYOUTS = (
     Layout("turn_rows", (Turn(("text",), role_path="role"),), position="turn"),
@@ -68,21 +73,23 @@ LAYOUTS = (
         (_SYSTEM, Turn(("value",), role_path="from", each="conversations")),
         role_names={"human": "user", "gpt": "assistant"},
     ),
-    Layout("instruction_output", (_SYSTEM, Turn(("instruction", "input"), "user"), Turn(("output",), "assistant"))),
-    Layout("instruction_response", (_SYSTEM, Turn(("instruction", "context"), "user"), Turn(("response",), "assistant"))),
-    Layout("prompt_completion", (_SYSTEM, Turn(("prompt",), "user"), Turn(("completion",), "assistant"))),
-    Layout("prompt_response", (_SYSTEM, Turn(("prompt",), "user"), Turn(("response",), "assistant"))),
-    Layout("question_answer", (_SYSTEM, Turn(("question",), "user"), Turn(("answer",), "assistant"))),
+    _one_exchange("instruction_output", ("instruction", "input"), "output"),
+    _one_exchange("instruction_response", ("instruction", "context"), "response"),
+    _one_exchange("prompt_completion", ("prompt",), "completion"),
+    _one_exchange("prompt_response", ("prompt",), "response"),
+    _one_exchange("question_answer", ("question",), "answer"),
 )
 
 
-def canonical_turns(records: DataFrame, json_column: str | None = None, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+def canonical_turns(
+    records: DataFrame, json_column: str | None = None, layouts: Sequence[Layout] = LAYOUTS
+) -> DataFrame:
     """The ``TURNS`` of records with a ``conv_id``, which are the rows themselves or the JSON in one of their columns.
 
     Of the layouts whose needed paths a record has, it gets the one that reads most of its non-null paths, and the
-    earliest on a tie; further fields do no harm. Null roles and texts become empty, and a turn number that is no integer
-    becomes null. A record that gives no turn, be it unreadable, empty or of no known layout, gives one row with a null
-    ``role``, so that none is lost unseen. ``record`` keeps whole conversations apart that share a ``conv_id``.
+    earliest on a tie; further fields do no harm. Null roles and texts become empty, and a turn number that is no
+    integer becomes null. A record that gives no turn, be it unreadable, empty or of no known layout, gives one row with
+    a null ``role``, so that none is lost unseen. ``record`` keeps different conversations apart that share an id.
     """
     as_json = F.col(quoted(json_column)) if json_column else F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
 
@@ -97,8 +104,8 @@ def canonical_turns(records: DataFrame, json_column: str | None = None, layouts:
                     chosen[fingerprint] = choose_layout(paths, layouts)
                 layout = chosen[fingerprint]
                 origin = 0 if layout and layout.position else xxhash.xxh3_64_intdigest(text.encode()) >> 1
-                turns = list(_turns(record, layout)) if layout else []
-                rows += [(conv_id, fingerprint, layout and layout.name, origin, *turn) for turn in turns or [[None] * 3]]
+                turns = (list(_turns(record, layout)) if layout else []) or [(None, None, None)]
+                rows += [(conv_id, fingerprint, layout and layout.name, origin, *turn) for turn in turns]
             columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), _TURN_TYPES)]
             yield pa.record_batch(columns, [column.split()[0] for column in TURNS.split(", ")])
 
@@ -114,7 +121,8 @@ def field_paths(value: object, prefix: str = "") -> dict[str, bool]:
             found |= {path: inner is not None} | field_paths(inner, path)
     elif isinstance(value, list):
         for element in value:
-            found |= {path: filled or found.get(path, False) for path, filled in field_paths(element, f"{prefix}[]").items()}
+            for path, filled in field_paths(element, f"{prefix}[]").items():
+                found[path] = filled or found.get(path, False)
     return found
 
 

@@ -89,8 +89,8 @@ def format_conversations(
 
     ``loss_spans`` are the half-open ranges of code points that hold the learned role's escaped texts. Turns go by
     ``turn``, nulls last, then by role and text; repeated turns are all kept, and null ids form one conversation. Turns
-    stream through a task, and a conversation goes on in a new ``part`` after the turn that takes it past ``part_chars``,
-    so that none is ever held whole. The parts of a conversation follow each other in one partition.
+    stream through a task, and a conversation goes on in a new ``part`` after the turn that takes it past
+    ``part_chars``, so that none is ever held whole. The parts of a conversation follow each other in one partition.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

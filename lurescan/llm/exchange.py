@@ -81,8 +81,8 @@ def open_parcel(payload: bytes) -> list[np.ndarray]:
 
 
 def _packet_rows(routes: list[int], kind: int, payloads: list[bytes]) -> pa.RecordBatch:
-    columns = [pa.array(routes, pa.int64()), pa.array([kind] * len(routes), pa.int32()), pa.array(payloads, pa.binary())]
-    return pa.record_batch(columns, ["route", "kind", "payload"])
+    fields = pa.schema({"route": pa.int64(), "kind": pa.int32(), "payload": pa.binary()})
+    return pa.record_batch([routes, [kind] * len(routes), payloads], fields)
 
 
 @dataclass(frozen=True)

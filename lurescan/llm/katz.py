@@ -71,8 +71,8 @@ class KatzModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "KatzModel":
         statistics, shards = json.loads((Location(spark, path) / "model.json").read_text())
-        reader = spark.read.schema(PACKETS)
-        return cls(Statistics(**statistics), {name: (shards[name], reader.parquet(f"{path}/{name}")) for name in shards})
+        tables = {name: (count, spark.read.schema(PACKETS).parquet(f"{path}/{name}")) for name, count in shards.items()}
+        return cls(Statistics(**statistics), tables)
 
 
 def train_and_score(
@@ -137,7 +137,8 @@ class _Question:
 
 
 def _questions(order: int) -> list[_Question]:
-    return [_Question(1, False), *(_Question(n, of_contexts) for n in range(2, order + 1) for of_contexts in (False, True))]
+    """In the order in which they build on each other. The empty context of single words needs no table."""
+    return [_Question(n, contexts) for n in range(1, order + 1) for contexts in (False, True) if n > 1 or not contexts]
 
 
 class _Chunks:
@@ -249,12 +250,15 @@ class _Chunk:
     def keys(self, question: _Question) -> tuple[np.ndarray, np.ndarray]:
         """For each token the slot of its n-gram or context, and the hashes of the slots, which rise."""
         if question not in self._keys:
-            self._keys[question] = self._contexts(question.order) if question.of_contexts else self._grams(question.order)
+            self._keys[question] = (self._contexts if question.of_contexts else self._grams)(question.order)
         return self._keys[question]
 
     def evidence(self, question: _Question) -> Columns:
-        """Per slot its count in training; for contexts also the count that discounts free, and the lower order's
-        probability of the words seen after them, to which each of an n-gram's r occurrences adds one r-th."""
+        """Per slot its count in training, and for a context two more sums over the n-grams seen with it.
+
+        These are the count that discounting frees and the lower order's probability of their last words. Each of an
+        n-gram's r occurrences adds one r-th of both, so the sums over all chunks count it exactly once.
+        """
         (slots, keys), trained = self.keys(question), np.repeat(self._trained > 0, self._lengths)
         columns = [np.bincount(slots[trained], minlength=len(keys))]
         if question.of_contexts:
@@ -313,7 +317,8 @@ class _Chunk:
             words = [b"", *self._inbox.pop(_VOCABULARY)[0].astype(np.uint8).tobytes().split(b" ")[:-1]]
             codes, keys = self._inbox.pop(_TOKENS)[0], np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
         else:
-            (contexts, context_keys), (words, word_keys) = self.keys(_Question(order, True)), self.keys(_Question(1, False))
+            contexts, context_keys = self.keys(_Question(order, True))
+            words, word_keys = self.keys(_Question(1, False))
             codes, firsts = dense_ranks(contexts, words)
             keys = extend_hashes(context_keys[contexts[firsts]], word_keys[words[firsts]])
         by_hash = hash_order(keys)

@@ -25,7 +25,8 @@ _CITATIONS = ("Licensed under the {}.", "Released under the {}.", "This work is
 
 _GNU_NOTICE = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} License as "
-    "published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    "published by the Free Software Foundation, either version {} of the License, or (at your option) any later "
+    "version."
 )
 _BSD_CONDITIONS = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "

@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lurescan.functions.text import or_empty
 from lurescan.llm.corpus import KEY, keyed_texts
 from lurescan.llm.license_templates import RESERVED, TEMPLATES
 from lurescan.llm.storing import store
@@ -88,8 +87,8 @@ def _own_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], thresh
     cosine = F.round(F.sum(F.col("weight") * F.col("template_weight")), 9)
     cosines = products.groupBy("vector", "template").agg(cosine.alias("score")).where(F.col("score") >= threshold)
     best = cosines.withColumn("license", F.get(names, "template")).groupBy("vector").agg(_best().alias("best"))
-    per_text = lookup_join(passages.drop("text"), best, ["vector"], "inner").groupBy(*_TEXT).agg(F.min("best").alias("best"))
-    return per_text.select(*_TEXT, "best.license", "best.score")
+    matched = lookup_join(passages.drop("text"), best, ["vector"], "inner")
+    return matched.groupBy(*_TEXT).agg(F.min("best").alias("best")).select(*_TEXT, "best.license", "best.score")
 
 
 def _telling_terms(wanted: DataFrame, threshold: float) -> list[str]:
@@ -113,7 +112,8 @@ def _folder_licenses(files: DataFrame) -> DataFrame:
     """For each folder with files, what it has ``inherited`` from the nearest of itself and its ancestors."""
     declared = files.where("is_license_file").groupBy("folder").agg(_best("path")).toDF("ancestor", "inherited")
     steps = F.array_remove(F.split("folder", "/"), "")
-    ancestors = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda depth: F.array_join(F.slice(steps, 1, depth), "/"))
-    folders = files.select("folder").dropna().distinct().select("folder", F.posexplode(ancestors).alias("depth", "ancestor"))
-    licensed = lookup_join(folders, declared, ["ancestor"], "inner")
+    folders = files.select("folder").dropna().distinct()
+    depths = folders.withColumn("depth", F.explode(F.sequence(F.lit(0), F.size(steps))))
+    ancestors = depths.withColumn("ancestor", F.array_join(F.slice(steps, 1, F.col("depth")), "/"))
+    licensed = lookup_join(ancestors, declared, ["ancestor"], "inner")
     return licensed.groupBy("folder").agg(F.max_by("inherited", "depth").alias("inherited"))

@@ -86,7 +86,8 @@ def repeated_spans(strings: DataFrame, length: int, shard_size: int = SHARD_SIZE
     lasts, nexts = merged.summaries[:-1, 3:], merged.summaries[1:, :3]
     _, block, place = np.vstack([edge[lasts[:, 0] == nexts[:, 0]] for edge in (lasts, nexts)]).T
     across_shards = spark.createDataFrame(pa.table(homes.packets(block, [place], _REPLIES)), PACKETS)
-    found = store(homes.deliver(merged.packets.union(across_shards), cover, schema, _of_kind(blocks, _LAYOUT)), "repeats")
+    marks = merged.packets.union(across_shards)
+    found = store(homes.deliver(marks, cover, schema, _of_kind(blocks, _LAYOUT)), "repeats")
     merged.discard()
     blocks.discard()
     return found.rows
@@ -134,7 +135,8 @@ class _Sorter:
             symbols, counts, ranks = columns
             prefixes = RollingHash()(symbols.view(np.uint64), self.depth)
             for residue in range(3):
-                yield _suffixes(block, symbols, ranks, residue, residue + 3 * np.flatnonzero(counts[residue::3]), prefixes)
+                places = residue + 3 * np.flatnonzero(counts[residue::3])
+                yield _suffixes(block, symbols, ranks, residue, places, prefixes)
 
         symbols = _of_kind(blocks, _SYMBOLS)
         names = store(symbols.mapInArrow(name_by_value, PACKETS), "names", packed=True)

@@ -22,7 +22,7 @@ PAIR = [("user", "Q"), ("assistant", "A")]
 def digests(conv_id, turns):
     learned = "".join(text for role, text in turns if role == "assistant")
     whole = "".join(f"{role}\n{text}\n" for role, text in turns)
-    return conv_id, len(turns), *(sha256(whole), len(learned), sha256(learned))
+    return conv_id, len(turns), sha256(whole), len(learned), sha256(learned)
 
 
 def sha256(text):
@@ -40,11 +40,12 @@ def test_fingerprints_follow_nested_paths_but_not_values_order_or_list_length():
 
 def test_records_of_mixed_layouts_become_canonical_turns(spark):
     parts = [{"type": "text", "text": "A"}]
+    with_context, with_system = [("user", "Q\n\nC"), ("assistant", "")], [("system", "S"), PAIR[0], ("assistant", "4")]
     cases = [
         ({"prompt": "Q", "completion": "A", "text": "ignored"}, "prompt_completion", PAIR),
         ({"instruction": "Q", "input": "", "output": "A", "system": None}, "instruction_output", PAIR),
-        ({"instruction": "Q", "context": "C", "response": None}, "instruction_response", [("user", "Q\n\nC"), ("assistant", "")]),
-        ({"question": "Q", "answer": 4, "system": "S"}, "question_answer", [("system", "S"), PAIR[0], ("assistant", "4")]),
+        ({"instruction": "Q", "context": "C", "response": None}, "instruction_response", with_context),
+        ({"question": "Q", "answer": 4, "system": "S"}, "question_answer", with_system),
         ({"messages": [{"role": "user", "content": "Q"}, {"role": "assistant", "content": parts}]}, "messages", PAIR),
         ({"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]}, "speaker_list", PAIR),
         ({"prompt": None, "completion": None, "question": "Q", "answer": "A"}, "question_answer", PAIR),
@@ -53,20 +54,24 @@ def test_records_of_mixed_layouts_become_canonical_turns(spark):
     rows = [(n, json.dumps(record)) for n, (record, _, _) in enumerate(cases)] + [(90, "{cut"), (91, None)]
     found = canonical_turns(small_table(spark, rows, "conv_id long, record string"), "record")
     expected = [
-        (n, layout, layout and number, *turn) for n, (_, layout, turns) in enumerate(cases) for number, turn in enumerate(turns)
+        (n, layout, layout and number, *turn)
+        for n, (_, layout, turns) in enumerate(cases)
+        for number, turn in enumerate(turns)
     ]
     unreadable = [(n, None, None, None, None) for n in (90, 91)]
     assert bag(found.select("conv_id", "layout", "turn", "role", "text").collect()) == bag(expected + unreadable)
 
 
 def test_a_declared_layout_on_nested_columns(spark):
-    records = spark.sql("SELECT 1 AS conv_id, named_struct('log', array(named_struct('who', 'bot', 'said', 'A'))) AS chat")
+    schema = "conv_id long, chat struct<log: array<struct<who: string, said: string>>>"
+    records = small_table(spark, [(1, {"log": [{"who": "bot", "said": "A"}]})], schema)
     layout = Layout("own", (Turn(("said",), role_path="who", each="chat.log"),), {"bot": "assistant"})
     formatted = format_conversations(canonical_turns(records, layouts=[layout])).first()
     assert (formatted.text, list(map(tuple, formatted.loss_spans))) == ("<s>[ANSWER]A</s>", [(11, 12)])
 
 
-hostile = st.lists(st.sampled_from([*TEMPLATE.controls, "\\", "[", "<", "/s>", "INST]", "\n", "é", "user"])).map("".join)
+fragments = st.sampled_from([*TEMPLATE.controls, "\\", "[", "<", "/s>", "INST]", "\n", "é", "user"])
+hostile = st.lists(fragments).map("".join)
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
@@ -83,16 +88,16 @@ def test_a_template_whose_markers_overlap_is_refused():
 
 
 def test_the_conversations_table(spark, medium_dir, corpus_duck):
-    expected = corpus_duck.sql("SELECT conv_id, list((role, text) ORDER BY turn) FROM conversations GROUP BY 1").fetchall()
+    expected = corpus_duck.sql("SELECT conv_id, list((role, text) ORDER BY turn) FROM conversations GROUP BY 1")
     found = chat_digests(spark.read.parquet(f"{medium_dir}/conversations.parquet")).collect()
-    assert bag(row[:5] for row in found) == bag(digests(*row) for row in expected)
+    assert bag(row[:5] for row in found) == bag(digests(*row) for row in expected.fetchall())
 
 
 def test_nulls_ties_repeats_clashing_columns_and_a_conversation_in_several_parts(spark):
     long_turns = [(2, turn, "assistant", "😀</s>\\" * 100_000) for turn in range(4)]
     rows = [(1, None, "user", "last"), (1, 5, "user", "b"), (1, 5, "user", "a"), (1, 5, "user", "a"), (1, 2, None, "x")]
     rows += [(1, 3, "assistant", None), (None, 0, "tool", ""), *long_turns]
-    records = small_table(spark, rows, ROWS).withColumns({"record": F.lit("r"), "layout": F.lit(1), "prompt": F.lit("p")})
+    records = small_table(spark, rows, ROWS).withColumns(dict.fromkeys(["record", "layout", "prompt"], F.lit("x")))
     first = [("", "x"), ("assistant", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")]
     expected = [digests(1, first), digests(None, [("tool", "")]), digests(2, [row[2:] for row in long_turns])]
     assert bag(row[:5] for row in chat_digests(records).collect()) == bag(expected)

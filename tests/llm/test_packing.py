@@ -87,7 +87,8 @@ def test_awkward_rows_in_several_groups_and_padded_sequences(spark, ids_of, monk
     monkeypatch.setattr(packing, "_GROUP_DOCUMENTS", 3)
     pieces = pack_documents(documents(spark, awkward_rows()), default_tokenizer(), end_id=1, capacity=100)
     found = pieces.collect()
-    assert bag((*row[:3], bytes(row.ids), row.doc_tokens) for row in found) == bag(pieces_of(awkward_rows(), ids_of, 100))
+    expected = pieces_of(awkward_rows(), ids_of, 100)
+    assert bag((*row[:3], bytes(row.ids), row.doc_tokens) for row in found) == bag(expected)
     assert max(sequence_lengths(found)) <= 100
     sequences = {row.sequence_id: row for row in assemble_sequences(pieces, pad_id=7, capacity=100).collect()}
     assert all(sequences[row.sequence_id].ids[4 * row.offset :].startswith(row.ids) for row in found)

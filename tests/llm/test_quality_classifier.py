@@ -38,8 +38,8 @@ def test_held_out_accuracy_beats_the_majority_class(spark, medium_dir, corpus_du
     corpus_duck.register("scores", quality_scores(spark, medium_dir).toArrow())
     consistent = "SELECT count(*) FROM scores WHERE score BETWEEN 0 AND 1 AND predicted = (score >= 0.3)::INT"
     assert corpus_duck.sql(consistent).fetchall()[0] == corpus_duck.sql("SELECT count(*) FROM documents").fetchall()[0]
-    held_out = "SELECT avg((predicted = quality)::INT), avg(quality) FROM scores JOIN labels USING (doc_id) WHERE held_out"
-    accuracy, majority = corpus_duck.sql(held_out).fetchall()[0]
+    held_out = corpus_duck.sql("FROM scores JOIN labels USING (doc_id) WHERE held_out")
+    ((accuracy, majority),) = held_out.aggregate("avg((predicted = quality)::INT), avg(quality)").fetchall()
     assert accuracy >= 0.9 and accuracy > majority
 
 

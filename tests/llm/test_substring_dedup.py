@@ -27,7 +27,8 @@ def removed_and_kept(rows, width):
 def assert_as_brute_force(spark, rows, width, shard_bytes):
     found = find_repeated_windows(documents(spark, rows), width, shard_bytes).collect()
     assert all(left.end < right.start for row in found for left, right in zip(row.spans, row.spans[1:]))
-    outcome = [(row.doc_id, [n for span in row.spans for n in range(*span)], split_words(row.kept_text)) for row in found]
+    removed = ([place for span in row.spans for place in range(*span)] for row in found)
+    outcome = [(row.doc_id, places, split_words(row.kept_text)) for row, places in zip(found, removed)]
     assert bag(outcome) == bag(removed_and_kept(rows, width))
 
 

@@ -40,13 +40,15 @@ def repetitive_texts():
 
 
 def strings(spark, texts):
-    return small_table(spark, [(n, 0, text.encode()) for n, text in enumerate(texts)], "id long, digest long, data binary")
+    rows = [(number, 0, text.encode()) for number, text in enumerate(texts)]
+    return small_table(spark, rows, "id long, digest long, data binary")
 
 
 def test_ranks_order_all_suffixes_over_many_blocks_shards_and_waves(spark):
     texts = repetitive_texts()
     ranked = suffix_ranks(strings(spark, texts), depth=28, shard_size=150).collect()
-    assert bag(row[:3] for row in ranked) == bag((n, 0, at) for n, text in enumerate(texts) for at in range(len(text) - 27))
+    long_enough = [(number, 0, start) for number, text in enumerate(texts) for start in range(len(text) - 27)]
+    assert bag(row[:3] for row in ranked) == bag(long_enough)
     in_order = sorted((texts[row.id][row.start : row.start + 28], row.rank) for row in ranked)
     assert all(one[0] == other[0] or one[1] < other[1] for one, other in pairwise(in_order))
 
