@@ -6,7 +6,8 @@ empty, and a null id as larger than every other.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,12 +37,14 @@ def ordered_texts(docs: DataFrame, *others: Column) -> DataFrame:
 
 
 def with_results(docs: DataFrame, results: DataFrame, how: str, also_on: Sequence[Column] = ()) -> DataFrame:
-    """Join documents to results with one row per ``KEY``. The documents' own columns are in the struct ``row``.
-
-    Both sides grow with the corpus and the key has no hot values, so this is a sort-merge join at every size.
-    """
+    """Join documents to results with one row per ``KEY``. The documents' own columns are in the struct ``row``."""
     rows = docs.select(F.struct("*").alias("row"), *key_columns(), *also_on)
-    return rows.join(results.hint("merge"), rows.columns[1:], how)
+    return join_results(rows, results, how)
+
+
+def join_results(rows: DataFrame, results: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on the shared columns. Both sides grow with the corpus and no key is hot, so it is always a merge join."""
+    return rows.join(results.hint("merge"), [name for name in rows.columns if name in results.columns], how)
 
 
 def with_text(rows: DataFrame, text: Column) -> DataFrame:
@@ -58,3 +61,27 @@ def shard_count(docs: DataFrame, bytes_per_shard: int) -> int:
     """Into how many shards work on the texts must be cut for each to stem from about so many bytes."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0]
     return max(1, math.ceil((total or 0) / bytes_per_shard))
+
+
+@dataclass(frozen=True)
+class Census:
+    """What an operator must know of a corpus before it shuffles a record for every word or so."""
+
+    text_bytes: int
+    ids_are_distinct: bool
+
+    @classmethod
+    def of(cls, docs: DataFrame) -> "Census":
+        per_id = docs.groupBy(key_columns()[0]).agg(F.sum(F.octet_length("text")), F.count("*")).toDF("id", "size", "n")
+        size, most_rows = per_id.agg(F.sum("size"), F.max("n")).first()
+        return cls(size or 0, most_rows == 1)
+
+    def shards(self, bytes_per_shard: int) -> int:
+        """Into how many shards work on the texts must be cut for each to stem from about so many bytes."""
+        return max(1, math.ceil(self.text_bytes / bytes_per_shard))
+
+    def with_short_key(self, texts: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Do work on keyed texts. Where the id alone tells rows apart, it carries no digests, nor does its result."""
+        if not self.ids_are_distinct:
+            return work(texts)
+        return work(texts.withColumn("digest", F.lit(0).cast("long"))).drop("digest")

@@ -7,6 +7,7 @@ decides, and equal pieces are sorted once, with their count. The suffix array of
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lurescan.functions.text import or_empty
-from lurescan.llm.corpus import KEY, keyed_texts, ordered_texts, shard_count, with_results
+from lurescan.llm.corpus import KEY, Census, join_results, keyed_texts, ordered_texts, with_results
 from lurescan.llm.exchange import PACKETS, Exchange, Inbox
 from lurescan.llm.kernels import RollingHash, changes, hash_order, merge_intervals, mix
 from lurescan.llm.spans import gaps, gather_spans, span_packets
@@ -63,9 +64,10 @@ def find_repeated_bytes(docs: DataFrame, length: int = REPEAT_BYTES, shard_size:
 
 
 def _removed_spans(docs: DataFrame, length: int, shard_size: int) -> DataFrame:
-    exchange = Exchange(shard_count(docs, shard_size * (_anchor_choices(length) + 1) // 2))
-    suspects = store(_suspect_starts(docs, length, exchange), "suspect-starts")
-    pieces = store(_cut_pieces(keyed_texts(docs).join(suspects.rows.hint("merge"), list(KEY)), length), "pieces")
+    census = Census.of(docs)
+    exchange = Exchange(census.shards(shard_size * (_anchor_choices(length) + 1) // 2))
+    suspects = store(census.with_short_key(ordered_texts(docs), partial(_suspect_starts, length, exchange)), "suspects")
+    pieces = store(_cut_pieces(join_results(keyed_texts(docs), suspects.rows), length), "pieces")
     places = store(pieces.rows.drop("data"), "piece-places").rows
     distinct = store(pieces.rows.groupBy(*_PIECE, "data").count().toDF(*KEY, "data", "copies"), "distinct-pieces")
     suspects.discard()
@@ -92,7 +94,7 @@ def _anchor_choices(length: int) -> int:
     return max(length // 3, 1)
 
 
-def _suspect_starts(docs: DataFrame, length: int, exchange: Exchange) -> DataFrame:
+def _suspect_starts(length: int, exchange: Exchange, texts: DataFrame) -> DataFrame:
     """Per document, spans of the places where a string starts whose anchor occurs twice.
 
     A batch settles the anchors that it holds twice by itself and sends each only once, so that none can be hot.
@@ -115,8 +117,7 @@ def _suspect_starts(docs: DataFrame, length: int, exchange: Exchange) -> DataFra
             twice = _occurrences(*hashes)[1] if kind == _ANCHORS else slice(None)
             yield span_packets(exchange, ids[twice], digests[twice], starts[twice], (starts + counts)[twice])
 
-    anchors = ordered_texts(docs).mapInArrow(send, PACKETS)
-    return gather_spans(exchange, exchange.deliver(anchors, count, PACKETS))
+    return gather_spans(exchange, exchange.deliver(texts.mapInArrow(send, PACKETS), count, PACKETS))
 
 
 def _anchors(batch: pa.RecordBatch, length: int, hash_windows: RollingHash) -> list[np.ndarray]:
