@@ -57,12 +57,6 @@ def with_text(rows: DataFrame, text: Column) -> DataFrame:
     return rows.select(F.when(text.isNull(), row).otherwise(edited).alias("row")).select("row.*")
 
 
-def shard_count(docs: DataFrame, bytes_per_shard: int) -> int:
-    """Into how many shards work on the texts must be cut for each to stem from about so many bytes."""
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0]
-    return max(1, math.ceil((total or 0) / bytes_per_shard))
-
-
 @dataclass(frozen=True)
 class Census:
     """What an operator must know of a corpus before it shuffles a record for every word or so."""

@@ -5,13 +5,14 @@ other is compared there, so the chance of a false match, about 1e-13 per window,
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lurescan.llm.corpus import ordered_texts, shard_count, with_results, with_text
+from lurescan.llm.corpus import Census, ordered_texts, with_results, with_text
 from lurescan.llm.exchange import PACKETS, Exchange, Inbox
 from lurescan.llm.kernels import SECOND_BASE, RollingHash, changes, hash_order, merge_intervals, ranges
 from lurescan.llm.spans import SPAN_LIST, gaps, gather_spans, span_packets
@@ -64,20 +65,21 @@ def _with_removals(docs: DataFrame, window: int, shard_bytes: int) -> DataFrame:
         span = pa.struct({"start": pa.int64(), "end": pa.int64()})
         return pa.array(found, pa.struct({"spans": pa.list_(span), "text": pa.string()}))
 
-    repeats = store(_repeated_starts(docs, window, shard_bytes), "repeated-windows").rows
+    census = Census.of(docs)
+    find_starts = partial(_repeated_starts, window, Exchange(census.shards(shard_bytes)))
+    repeats = store(census.with_short_key(ordered_texts(docs), find_starts), "repeated-windows").rows
     affected_text = F.when(F.col("spans").isNotNull(), F.col("row.text"))
     # Spark would otherwise run the function a second time for a filter on its result.
     once = removal.asNondeterministic()
     return with_results(docs, repeats, "left").select("row", once(affected_text, "spans").alias("removal"))
 
 
-def _repeated_starts(docs: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+def _repeated_starts(window: int, exchange: Exchange, texts: DataFrame) -> DataFrame:
     """Per document, spans of the places where a repeated window starts, at least one for each such word sequence.
 
     A batch sends each of its distinct windows once and settles the later copies by itself, so a passage in a third of
     all documents reaches its shard only once per batch.
     """
-    exchange = Exchange(shard_count(docs, shard_bytes))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compared, routing = RollingHash(), RollingHash(SECOND_BASE)
@@ -105,8 +107,7 @@ def _repeated_starts(docs: DataFrame, window: int, shard_bytes: int) -> DataFram
             later = np.flatnonzero(ids > least_id[group])
             yield span_packets(exchange, ids[later], digests[later], starts[later], starts[later] + 1)
 
-    windows = ordered_texts(docs).mapInArrow(send, PACKETS)
-    return gather_spans(exchange, exchange.deliver(windows, count, PACKETS))
+    return gather_spans(exchange, exchange.deliver(texts.mapInArrow(send, PACKETS), count, PACKETS))
 
 
 def _earliest_equal(hashes: np.ndarray) -> np.ndarray:
