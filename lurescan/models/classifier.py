@@ -43,7 +43,6 @@ class Classifier(ABC):
     defaults: ClassVar[Setting]
     space: ClassVar[SearchSpace]
     threshold: ClassVar[float] = 0.5
-    trials_at_once: ClassVar[int] = 8
 
     setting: Setting
 
@@ -68,7 +67,7 @@ class Classifier(ABC):
             predictions = cls.fit(rows.where(~is_held_out), **trial.setting).predict(rows.where(is_held_out))
             return f1_by_trial(predictions.withColumn("trial", F.lit(0)), 1, positive)[0]
 
-        return run_concurrently(rows.sparkSession, run, trials, cls.trials_at_once)
+        return run_concurrently(rows.sparkSession, run, trials)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the phishing ``score`` and the ``pred_label`` that follows from it."""
@@ -145,6 +144,6 @@ def laid_out(rows: DataFrame, keys: Sequence[str], least_rows: int) -> Iterator[
     """
     if not (count := rows.count()):
         raise ValueError("there are no rows to train on")
-    partitions = partition_count(rows.sparkSession, count, least_rows, _MOST_ROWS_PER_PARTITION)
+    partitions = partition_count(count, least_rows, _MOST_ROWS_PER_PARTITION)
     with cached(rows.repartition(partitions, *keys).sortWithinPartitions(sort_hash(keys), *keys)) as arranged:
         yield arranged, partitions

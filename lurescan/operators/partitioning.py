@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurescan.functions.text import quoted
@@ -12,6 +12,7 @@ from lurescan.session import estimated_bytes, shuffle_width, task_slots
 # Spark gives a scan task at least this much of a file, however costly each row is.
 _SCAN_TASK_BYTES = 4 << 20
 _SPREAD_TASK_BYTES = 32 << 10
+_PARTITIONS_OF_SMALL_TABLES = 8
 
 # Below this size even a single key cannot hold up a join. It is low because copies of a key compress very well.
 SKEW_MATTERS_FROM_BYTES = 8 << 20
@@ -23,11 +24,9 @@ LARGE_TABLE_BYTES = 64 << 20
 _FEW_KEYS_BYTES = 2 << 20
 
 
-def partition_count(spark: SparkSession, rows: int, least_rows: int, most_rows: int) -> int:
-    """How many partitions rows should have for many passes: whole waves of tasks, or fewer for few rows."""
-    slots = task_slots(spark)
-    whole_waves = slots * math.ceil(rows / most_rows / slots)
-    return max(2, min(whole_waves, rows // least_rows))
+def partition_count(rows: int, least_rows: int, most_rows: int) -> int:
+    """How many partitions rows should have for many passes. It never depends on the cluster, and so no model does."""
+    return max(2, min(rows // least_rows, _PARTITIONS_OF_SMALL_TABLES), math.ceil(rows / most_rows))
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -67,6 +68,11 @@ def stop_at_call(owner: object, name: str, failing_call: int) -> AbstractContext
     return mock.patch.object(owner, name, unreliable)
 
 
+def with_task_slots(slots: int) -> AbstractContextManager:
+    """Within the block, let the session claim to run so many tasks at once."""
+    return mock.patch.object(SparkContext, "defaultParallelism", slots)
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The text of the plan that Spark would run."""
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -1,12 +1,16 @@
 """Fitting, tuning, saving and loading the classifiers."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from lurescan.models import newton
 from lurescan.models.classifier import Classifier, Trial
 from lurescan.models.families import FAMILIES, load_classifier
 from lurescan.models.formula import GaussianNaiveBayes, Logistic
@@ -14,13 +18,13 @@ from lurescan.models.knn import NearestNeighbours
 from lurescan.models.moments import Scaler
 from lurescan.models.ranges import LogUniform, draw_settings
 from lurescan.models.svm import RbfSvm
-from lurescan.models.trees import DecisionTree
+from lurescan.models.trees import DecisionTree, RandomForest
 from lurescan.operators.roc import roc_auc
 from lurescan.operators.splits import with_balanced_weights, with_folds
 from lurescan.plans import classifiers
 from lurescan.sources.scratch import materialize
 from lurescan.sources.tables import small_table
-from tests.support import rows_of
+from tests.support import rows_of, with_task_slots
 
 SMALL_ENSEMBLES = {"random_forest": {"trees": 80, "max_depth": 3}, "boosted_trees": {"trees": 4, "row_share": 0.8}}
 
@@ -108,6 +112,33 @@ def test_a_tree_counts_repeated_rows_in_its_leaves(spark):
         assert set(scores_of(whole, rows)) == {0.3} and whole.importances() == [0.0]
 
 
+def test_a_forest_resamples_the_rows_of_a_large_group_one_by_one(spark):
+    (grove,) = RandomForest.fit(as_rows(spark, [[0]] * 10_000, [0, 1] * 5_000), trees=60).ensembles
+    shares = [tree.predictProbability(Vectors.dense([0.0]))[0] for tree in grove.trees]
+    assert np.std(shares) == pytest.approx(0.5 / 10_000**0.5, rel=0.3)
+
+
+def test_a_forest_is_the_same_on_any_cluster(spark):
+    points = np.random.default_rng(0).integers(0, 9, (76_000, 2))
+    rows, scores = as_rows(spark, points, points.sum(axis=1) % 3 == 0), []
+    for slots in (2, 64):
+        with with_task_slots(slots):
+            scores.append(list(scores_of(RandomForest.fit(rows, trees=3, max_depth=2), rows.where("row_id < 50"))))
+    assert scores[0] == scores[1]
+
+
+def test_more_bins_let_a_tree_split_between_any_two_values(spark):
+    rows = as_rows(spark, np.arange(500)[:, None], np.arange(500) > 130)
+    assert set(scores_of(DecisionTree.fit(rows, max_depth=1, bins=512), rows)) == {0, 1}
+    assert set(scores_of(DecisionTree.fit(rows, max_depth=1, bins=4), rows)) != {0, 1}
+
+
+def test_a_fit_that_runs_out_of_passes_fails(odd_rows, monkeypatch):
+    monkeypatch.setattr(newton, "minimise", partial(newton.minimise, most_passes=2))
+    with pytest.raises(newton.NotConverged):
+        Logistic.fit(odd_rows)
+
+
 def test_importances_add_up_to_one(spark, odd_dir):
     importances = classifiers.tree_feature_importances(spark, odd_dir).toPandas().groupby("model").importance
     assert dict(importances.count()) == {"decision_tree": 27, "random_forest": 27}
@@ -128,7 +159,7 @@ def test_training_needs_rows_and_known_parameters(odd_rows, name):
         FAMILIES[name].fit(odd_rows, colour="red")
 
 
-@pytest.mark.parametrize("family", [GaussianNaiveBayes, Logistic, NearestNeighbours])
+@pytest.mark.parametrize("family", [GaussianNaiveBayes, Logistic, NearestNeighbours, RbfSvm, DecisionTree])
 def test_trials_that_share_work_score_as_separate_fits_do(odd_rows, family):
     folded = materialize(with_folds(odd_rows, 2))
     trials = [Trial(setting, fold) for setting in draw_settings(family.space, 2, seed=5) for fold in range(2)]
