@@ -35,6 +35,7 @@ def test_search_within_a_task(size, count, power):
 
 @pytest.mark.parametrize(("size", "metric"), [(3, "euclidean"), (1_500, "euclidean"), (1_500, "manhattan")])
 def test_join_with_cells_cut_into_blocks_and_lanes(spark, monkeypatch, size, metric):
+    monkeypatch.setattr(neighbours, "LEAST_POINTS_PER_CELL", 1)
     monkeypatch.setattr(neighbours, "POINTS_PER_TASK", 40)
     monkeypatch.setattr(neighbours, "QUERIES_PER_TASK", 10)
     points, queries, ids = lattice(size, 0), lattice(300, 1), np.random.default_rng(2).permutation(size)
