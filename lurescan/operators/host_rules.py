@@ -5,10 +5,10 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lurescan.functions.text import is_among, occurrences
+from lurescan.functions.text import is_among
 from lurescan.operators.partitioning import lookup_join
 
 # Five times the size of the Public Suffix List. Up to here the rules become part of the plan; beyond, they are joined.
@@ -16,10 +16,15 @@ MOST_INLINE_RULES = 50_000
 
 
 class RuleGroup(NamedTuple):
-    """The rules of one kind whose names, less any '*.' or '!', have the same number of labels."""
+    """The rules of one kind whose names, less any '!', have as many labels and have '*' at the same places."""
 
     kind: str
     labels: int
+    wildcards: tuple[int, ...] = ()
+
+    @property
+    def name(self) -> str:
+        return "_".join(map(str, [self.kind, self.labels, *self.wildcards]))
 
 
 SHORTENERS = RuleGroup("shortener", 0)
@@ -35,20 +40,22 @@ class HostRules:
     def from_table(cls, table: DataFrame, most_inline: int = MOST_INLINE_RULES) -> "HostRules":
         """Prepare the lists 'public' and 'shortener' of a table of ``entry`` and ``list_name``."""
         entry, is_shortener = F.col("entry"), F.col("list_name") == "shortener"
-        suffix = F.lower(F.regexp_replace(entry, r"^(?:\*\.|!)", ""))
-        suffix_kind = F.when(entry.startswith("*."), "wildcard").when(entry.startswith("!"), "exception")
+        suffix = F.lower(F.regexp_replace(entry, "^!", ""))
+        suffix_kind = F.when(entry.startswith("!"), "exception").otherwise("suffix")
+        labels = F.when(is_shortener, F.array()).otherwise(F.split(suffix, r"\."))
         rules = table.where(F.col("list_name").isin("public", "shortener")).select(
-            F.when(is_shortener, SHORTENERS.kind).otherwise(suffix_kind.otherwise("exact")).alias("kind"),
-            F.when(is_shortener, SHORTENERS.labels).otherwise(occurrences(suffix, ".") + 1).alias("labels"),
+            F.when(is_shortener, SHORTENERS.kind).otherwise(suffix_kind).alias("kind"),
+            F.size(labels).alias("labels"),
+            F.array_compact(F.transform(labels, lambda label, place: F.when(label == "*", place))).alias("wildcards"),
             F.when(is_shortener, entry).otherwise(suffix).alias("name"),
         )
         listed = rules.take(most_inline + 1)
         if len(listed) > most_inline:
-            groups = [RuleGroup(*row) for row in rules.select("kind", "labels").distinct().collect()]
+            groups = map(_group_of, rules.drop("name").distinct().collect())
             return cls({group: _names_in(rules, group) for group in groups})
         names = defaultdict(set)
-        for kind, labels, name in listed:
-            names[RuleGroup(kind, labels)].add(name)
+        for rule in listed:
+            names[_group_of(rule)].add(rule.name)
         return cls({group: frozenset(of_group) for group, of_group in names.items()})
 
     def with_shorteners(self, hosts: Collection[str]) -> "HostRules":
@@ -57,17 +64,22 @@ class HostRules:
 
     def suffix_groups(self) -> list[RuleGroup]:
         """The groups of suffix rules, longest names first."""
-        return sorted(set(self.groups) - {SHORTENERS}, key=lambda group: (-group.labels, group.kind))
+        return sorted(set(self.groups) - {SHORTENERS}, key=lambda group: (-group.labels, group))
 
     def match(self, rows: DataFrame, column: str, group: RuleGroup) -> tuple[DataFrame, Column]:
         """A test of whether a column holds a name of the group, and the rows on which to evaluate it."""
         names = self.groups.get(group, frozenset())
         if not isinstance(names, DataFrame):
             return rows, is_among(column, names)
-        found = f"_is_{group.kind}_{group.labels}"
+        found = f"_is_{group.name}"
         listed = names.select(F.col("name").alias(column), F.lit(True).alias(found))
         return lookup_join(rows, listed, [column]), F.col(found).isNotNull()
 
 
+def _group_of(rule: Row) -> RuleGroup:
+    return RuleGroup(rule.kind, rule.labels, tuple(rule.wildcards))
+
+
 def _names_in(rules: DataFrame, group: RuleGroup) -> DataFrame:
-    return rules.where((F.col("kind") == group.kind) & (F.col("labels") == group.labels)).select("name").distinct()
+    same_shape = (F.col("labels") == group.labels) & (F.col("wildcards") == F.lit(list(group.wildcards)))
+    return rules.where((F.col("kind") == group.kind) & same_shape).select("name").distinct()

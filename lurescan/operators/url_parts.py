@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lurescan.functions import urls
 from lurescan.functions.text import after, before, occurrences, strip
 from lurescan.labels import PHISHING
-from lurescan.operators.host_rules import SHORTENERS, HostRules
+from lurescan.operators.host_rules import SHORTENERS, HostRules, RuleGroup
 
 COMPONENTS = ("scheme", "netloc", "path", "query", "fragment")
 DOMAIN_PARTS = ("host", "subdomain", "domain", "suffix")
@@ -74,19 +74,27 @@ def _host_stages() -> list[dict[str, Column]]:
 def _with_suffix_labels(hosts: DataFrame, rules: HostRules) -> DataFrame:
     """Add the number of labels in each host's suffix: an exception wins, otherwise the longest match."""
     groups = rules.suffix_groups()
-    hosts = hosts.withColumns({f"_last_{n}": F.substring_index("_lower", ".", -n) for _, n in groups})
+    hosts = hosts.withColumns({f"_as_{group.name}": _ending(group) for group in groups})
     exceptions, matches = [], []
     for group in groups:
-        hosts, is_listed = rules.match(hosts, f"_last_{group.labels}", group)
+        hosts, is_listed = rules.match(hosts, f"_as_{group.name}", group)
         if group.kind == "exception":
-            exceptions.append((group.labels - 1, is_listed))
-        elif group.kind == "wildcard":
-            matches.append((group.labels + 1, (F.col("_labels") > group.labels) & is_listed))
+            exceptions.append(F.when(is_listed, group.labels - 1))
         else:
-            matches.append((group.labels, is_listed))
-    in_precedence = exceptions + sorted(matches, key=lambda match: -match[0])
-    labels = F.coalesce(*(F.when(applies, labels) for labels, applies in in_precedence), F.lit(0))
-    return hosts.withColumn("_suffix_labels", labels)
+            matches.append(F.when(is_listed, group.labels))
+    return hosts.withColumn("_suffix_labels", F.coalesce(*exceptions, *matches, F.lit(0)))
+
+
+def _ending(group: RuleGroup) -> Column:
+    """A host's last labels as the rules of a group would spell them, with '*' in the places of their wildcards."""
+    ending = F.substring_index("_lower", ".", -group.labels)
+    if not group.wildcards:
+        return ending
+    labels = (
+        F.lit("*") if place in group.wildcards else before(F.substring_index("_lower", ".", place - group.labels), ".")
+        for place in range(group.labels)
+    )
+    return F.when(F.col("_labels") >= group.labels, F.concat_ws(".", *labels))
 
 
 @cache
