@@ -16,6 +16,9 @@ _NUMBER = r"^\p{N}+\z"
 # A frequent-items sketch errs by at most 3.5 / slots of all occurrences.
 _SKETCH_SLOTS_PER_REPORTED_TOKEN = 20
 
+# How many sketches are left after each level of merging.
+_MERGING_LANES = (4_096, 64, 1)
+
 
 def tokens(decoded: DataFrame, groups: Sequence[str] = (), stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """One row per ``token``: a lower-cased run of letters, numbers and '_' that is no number and no stop word."""
@@ -35,13 +38,20 @@ def frequent_tokens(decoded: DataFrame, share: float = 0.002, stop_words: Sequen
     """Every token with at least ``share`` of all occurrences, and none with less than half of that.
 
     Each task sends one sketch of fixed size instead of its vocabulary. Counts are off by less than a tenth of
-    ``share`` of all occurrences, so a threshold midway between the two shares tells them apart.
+    ``share`` of all occurrences, so a threshold midway between the two shares tells them apart. The sketches are
+    merged as a tree, so no task receives those of all others.
     """
     most_reported = round(2 / share)
-    sketch = F.expr(f"approx_top_k(token, {most_reported}, {most_reported * _SKETCH_SLOTS_PER_REPORTED_TOKEN})")
-    return (
-        tokens(decoded, stop_words=stop_words)
-        .agg(sketch.alias("frequent"), F.count("*").alias("total_tokens"))
-        .select(F.inline("frequent").alias("token", "estimated_count"), "total_tokens")
-        .where(F.col("estimated_count") >= 0.75 * share * F.col("total_tokens"))
+    slots = most_reported * _SKETCH_SLOTS_PER_REPORTED_TOKEN
+    first_lanes, *later_lanes = _MERGING_LANES
+    laned = tokens(decoded, stop_words=stop_words).withColumn("lane", F.spark_partition_id() % first_lanes)
+    sketches = laned.groupBy("lane").agg(
+        F.expr(f"approx_top_k_accumulate(token, {slots}) AS sketch"), F.count("*").alias("total_tokens")
     )
+    for lanes in later_lanes:
+        sketches = sketches.groupBy((F.col("lane") % lanes).alias("lane")).agg(
+            F.expr(f"approx_top_k_combine(sketch, {slots}) AS sketch"), F.sum("total_tokens").alias("total_tokens")
+        )
+    frequent = F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_reported})")).alias("token", "estimated_count")
+    reported = sketches.select(frequent, "total_tokens")
+    return reported.where(F.col("estimated_count") >= 0.75 * share * F.col("total_tokens"))
