@@ -27,6 +27,7 @@ from lurescan.sources.blacklists import read_blacklist
 from lurescan.sources.suffix_list import read_suffix_list
 from lurescan.sources.tables import read_as, read_crawl
 from lurescan.streaming import feed as feed_streams
+from lurescan.streaming import lookups as lookup_streams
 from lurescan.streaming import submissions as post_streams
 from lurescan.streaming import verdicts as verdict_streams
 from lurescan.streaming.batches import Pace
@@ -102,6 +103,26 @@ def check_urls(spark: SparkSession, *, urls: str, blacklist: str, log: str) -> N
     blacklist_jobs.check_urls(spark, urls, blacklist, log)
 
 
+@command
+def migrate_log(spark: SparkSession, *, old: str, log: str) -> None:
+    """Copy a plain CSV file of verdicts into a verdict log that the other commands can continue."""
+    blacklist_jobs.migrate_log(spark, old, log)
+
+
+@command
+def pair_replies(
+    spark: SparkSession, *, calls: str, replies: str, log: str, checkpoint: str, interval: int = 0
+) -> None:
+    """Log a verdict on every URL of a call to a threat service, once its reply has arrived too."""
+    lookup_streams.log_reply_verdicts(spark, calls, replies, log, checkpoint, _pace(interval)).awaitTermination()
+
+
+@command
+def report_unanswered(spark: SparkSession, *, calls: str, replies: str, report: str) -> None:
+    """List the calls to a threat service whose reply has failed or is missing."""
+    lookup_streams.report_unanswered(spark, calls, replies, report)
+
+
 @command
 def merge_replies(spark: SparkSession, *, replies: str, table: str, entries: str = "") -> None:
     """Upsert a threat service's replies into a stored blacklist, optionally started from blacklist entries."""

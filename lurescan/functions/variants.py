@@ -1,21 +1,39 @@
 """Strict reading of JSON whose shape cannot be trusted, through Spark's variant type."""
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+# A variant holds 128 MiB and may be several times larger than its text; beyond that, valid JSON parses to null.
+SURELY_READABLE_BYTES = 16 << 20
+
 
-def parse_json(text: Column | str) -> Column:
-    """The variant of a text that is exactly one JSON value, else null. Repeated keys make a value unreadable.
+def parse_json(rows: DataFrame, column: str) -> Column:
+    """The variant of a column's text if that is exactly one JSON value, else null. Of repeated keys the last counts.
 
-    Spark's parser stops after the first value and ignores what follows. Inside a wrapper whose last element
-    must be reached, trailing text becomes an error. The lambda lets both looks at the wrapper share one parse.
+    Spark's parser stops after the first value and ignores what follows. Inside a wrapper whose last element must be
+    reached, trailing text becomes an error; that element is a digest of the text, so no text can hold it. A text that
+    may have failed by its size alone raises an error. Repeated keys are allowed by a setting of the rows' session.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(', {"end of text": true}]')))
-    return F.transform(F.array(wrapped), _unwrap)[0]
+    rows.sparkSession.conf.set(_ALLOW_REPEATED_KEYS, "true")
+    too_large = F.raise_error(f"a '{column}' of over {SURELY_READABLE_BYTES} bytes is broken or too large to parse")
+
+    def parse(end: Column) -> Column:
+        def unwrap(wrapped: Column) -> Column:
+            whole = F.when(text_field(wrapped, "$[1]") == end, field(wrapped, "$[0]"))
+            return whole.when(F.octet_length(column) > SURELY_READABLE_BYTES, too_large)
+
+        return _once(F.try_parse_json(F.concat(F.lit("["), column, F.lit(', "'), end, F.lit('"]'))), unwrap)
+
+    return _once(F.md5(column), parse)
 
 
-def _unwrap(wrapped: Column) -> Column:
-    return F.when(F.try_variant_get(wrapped, "$[1]['end of text']", "boolean"), field(wrapped, "$[0]"))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def field(value: Column | str, path: str) -> Column:

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lurescan.jobs.url_lists import read_list
 from lurescan.operators import blacklist, threat_service
-from lurescan.sources.blacklists import read_blacklist
-from lurescan.sources.csv_tables import append_csv
-from lurescan.sources.keyed_table import KeyedTable
+from lurescan.sources.blacklists import read_blacklist, threat_table
+from lurescan.sources.verdict_log import VERDICT_COLUMNS, VerdictLog
 
 log = logging.getLogger(__name__)
 
@@ -18,13 +17,18 @@ def check_urls(
     spark: SparkSession, input_path: str, blacklist_path: str, log_path: str, now: datetime | None = None
 ) -> int:
     """Append a verdict on every request of a CSV list to the verdict log. Returns the rows written."""
-    requests = read_list(spark, input_path, blacklist.REQUEST_COLUMNS, appended_to=[log_path])
+    requests = read_list(spark, input_path, blacklist.REQUEST_COLUMNS)
     verdicts = blacklist.verdicts(blacklist.accepted_requests(requests), read_blacklist(spark, blacklist_path), now)
-    written = append_csv(verdicts, log_path)
+    written = VerdictLog(spark, log_path).append(verdicts, "bulk")
     log.info("appended %d verdicts to %s", written, log_path)
     return written
 
 
+def migrate_log(spark: SparkSession, old_path: str, log_path: str) -> int:
+    """Copy a plain CSV log into a verdict log, by its ``row_id`` or else in file order. Returns the rows copied."""
+    return VerdictLog(spark, log_path).append(read_list(spark, old_path, VERDICT_COLUMNS), "migrated")
+
+
 def flatten_replies(replies: DataFrame, failed_path: str) -> DataFrame:
     """The matches of a threat service's replies. Failed replies are appended to a Parquet folder, to be asked again."""
     threat_service.failed_replies(replies).write.mode("append").parquet(failed_path)
@@ -34,13 +38,9 @@ def flatten_replies(replies: DataFrame, failed_path: str) -> DataFrame:
 
 def seed_threat_table(entries: DataFrame, table_path: str) -> None:
     """Add each URL's first blacklist entry to a stored threat table, which any job here accepts as its blacklist."""
-    _upsert_threats(threat_service.seed_threats(entries), table_path)
+    threat_table(entries.sparkSession, table_path).upsert(threat_service.seed_threats(entries))
 
 
 def merge_replies(replies: DataFrame, table_path: str) -> None:
     """Upsert the matches of replies into a stored threat table. Failed replies change nothing."""
-    _upsert_threats(threat_service.threat_updates(replies), table_path)
-
-
-def _upsert_threats(rows: DataFrame, table_path: str) -> None:
-    KeyedTable(rows.sparkSession, table_path).upsert(rows, ["url"], threat_service.latest_threats)
+    threat_table(replies.sparkSession, table_path).upsert(threat_service.threat_updates(replies))

@@ -14,10 +14,12 @@ from lurescan.session import run_concurrently
 from lurescan.sources import csv_tables, publishing
 from lurescan.sources.reports import write_report
 from lurescan.sources.scratch import materialize
+from lurescan.sources.verdict_log import LOG_ORDER
 
 log = logging.getLogger(__name__)
 
 _SIDES = ("truth", "verdict")
+_RECONCILED_BY = ("url", "label", "row_id", *LOG_ORDER)
 
 
 class DetectorReport(NamedTuple):
@@ -77,6 +79,20 @@ def evaluate_detector(truth: DataFrame, verdicts: DataFrame, report_path: str) -
     return report
 
 
+def reconcile_and_evaluate(
+    truth: DataFrame, verdicts: DataFrame, report_path: str, decode_verdicts: bool = False
+) -> DetectorReport:
+    """``evaluate_detector`` on each shared URL's first rows. The report also audits the tables as they were before."""
+
+    def keep(table: DataFrame) -> DataFrame:
+        return materialize(table.select([name for name in table.columns if name in _RECONCILED_BY]))
+
+    tables = run_concurrently(truth.sparkSession, keep, [truth, verdicts])
+    shared = materialize(reconcile(*tables, decode_verdicts))
+    write_report(truth.sparkSession, {"audit_before_reconciling": _count_everything(*tables)}, report_path)
+    return evaluate_detector(*(shared.select("url", f"{side}.label") for side in _SIDES), report_path)
+
+
 def _summary(tally: DataFrame) -> DataFrame:
     overall = {"accuracy": metrics.accuracy(), "auc": metrics.hard_label_rates()["auc"]}
     lines = metrics.classification_report(tally.withColumns(overall))

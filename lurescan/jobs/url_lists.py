@@ -14,6 +14,7 @@ from lurescan.operators.host_rules import HostRules
 from lurescan.operators.partitioning import spread
 from lurescan.session import run_concurrently
 from lurescan.sources import csv_tables
+from lurescan.sources.scratch import cached
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +27,12 @@ def read_list(spark: SparkSession, path: str, columns: Sequence[str], appended_t
     rows = csv_tables.find_columns(csv_tables.read_text_csv(spark, path), columns, optional=["row_id"])
     if "row_id" in rows.columns:
         return rows.withColumn("row_id", F.col("row_id").cast("bigint"))
-    highest = max((_highest_row_id(spark, target) for target in appended_to), default=0)
+    return numbered(rows, appended_to)
+
+
+def numbered(rows: DataFrame, appended_to: Sequence[str]) -> DataFrame:
+    """Give rows a leading ``row_id`` in their present order, above the ids of some tables."""
+    highest = max((_highest_row_id(rows.sparkSession, target) for target in appended_to), default=0)
     return rows.select((F.monotonically_increasing_id() + highest + 1).alias("row_id"), "*")
 
 
@@ -46,7 +52,8 @@ def split_by_label(spark: SparkSession, input_path: str, phishing_path: str, leg
         log.info("appended %d rows with label %d to %s", written, label, outputs[label])
         return written
 
-    return dict(zip(outputs, run_concurrently(spark, append, outputs)))
+    with cached(rows):
+        return dict(zip(outputs, run_concurrently(spark, append, outputs)))
 
 
 def extract_features(

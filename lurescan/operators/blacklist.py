@@ -34,7 +34,7 @@ def first_matches(blacklist: DataFrame) -> DataFrame:
             F.count("*").alias("match_count"),
         )
     )
-    threat_type = variants.text_field(variants.parse_json("match_json"), "$.threatType")
+    threat_type = variants.text_field(variants.parse_json(first, "match_json"), "$.threatType")
     return first.select("url", "entry_id", "match_json", threat_type.alias("threat_type"), "match_count")
 
 

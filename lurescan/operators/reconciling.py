@@ -14,6 +14,7 @@ from lurescan.labels import LABELS, LEGITIMATE, PHISHING
 from lurescan.operators.cleaning import clean_urls, decode_urls
 from lurescan.operators.partitioning import sort_hash
 from lurescan.operators.ranking import first_rows
+from lurescan.sources.verdict_log import LOG_ORDER
 
 
 def stack(tables: Mapping[str, DataFrame], name: str = "dataset") -> DataFrame:
@@ -23,16 +24,18 @@ def stack(tables: Mapping[str, DataFrame], name: str = "dataset") -> DataFrame:
 
 
 def reconcile(truth: DataFrame, verdicts: DataFrame, decode_verdicts: bool = False) -> DataFrame:
-    """One row per stripped URL of both tables, with each side's row of lowest ``row_id`` as a struct.
+    """One row per stripped URL of both tables, with each side's first row as a struct.
 
-    Of a table without row ids the row read first is taken. Feature tables hold decoded URLs and verdict logs raw
-    ones, so URLs with percent escapes fall out unless ``decode_verdicts`` is set.
+    First means earliest in a verdict log, and elsewhere of lowest ``row_id``, nulls last; without either, the row read
+    first is taken. Feature tables hold decoded URLs and verdict logs raw ones, so URLs with percent escapes fall out
+    unless ``decode_verdicts`` is set.
     """
 
     def first_per_url(table: DataFrame, side: str) -> DataFrame:
-        order = F.col("row_id") if "row_id" in table.columns else F.monotonically_increasing_id()
-        keyed = clean_urls(table).withColumns({"_hash": sort_hash(["url"]), "_order": order})
-        first = first_rows(keyed, ["_hash", "url"], ["_order"], 1)
+        keyed = clean_urls(table).withColumn("_hash", sort_hash(["url"]))
+        if not (order := [name for name in (*LOG_ORDER, "row_id") if name in table.columns]):
+            keyed, order = keyed.withColumn("_as_read", F.monotonically_increasing_id()), ["_as_read"]
+        first = first_rows(keyed, ["_hash", "url"], list(map(F.asc_nulls_last, order)), 1)
         return first.select("_hash", "url", F.struct(*map(quoted, table.columns)).alias(side))
 
     if decode_verdicts:
@@ -40,6 +43,23 @@ def reconcile(truth: DataFrame, verdicts: DataFrame, decode_verdicts: bool = Fal
     return first_per_url(truth, "truth").join(first_per_url(verdicts, "verdict"), ["_hash", "url"]).drop("_hash")
 
 
+def verdict_history(log: DataFrame, truth: DataFrame) -> DataFrame:
+    """Per URL of a verdict log its earliest verdict, its latest label, its count, and the truth's first label if any.
+
+    The blacklist is judged by what it knew when first asked, so a later hit never replaces a first miss.
+    """
+    order = F.struct(*LOG_ORDER)
+    first = F.struct(*(F.col(name).alias(f"first_{name}") for name in ("source", "source_id", "label")))
+    per_url = clean_urls(log).groupBy("url")
+    history = per_url.agg(
+        F.min_by(first, order).alias("first"),
+        F.max_by("label", order).alias("last_label"),
+        F.count("*").alias("verdict_count"),
+    )
+    labels = clean_urls(truth).groupBy("url").agg(F.min_by("label", "row_id").alias("true_label"))
+    return history.join(labels, "url", "left").select("url", "first.*", "last_label", "verdict_count", "true_label")
+
+
 def reconciled_labels(reconciled: DataFrame) -> DataFrame:
     """The row ids and labels of both sides of ``reconcile``."""
     return reconciled.select(

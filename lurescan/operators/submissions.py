@@ -6,16 +6,19 @@ from pyspark.sql import functions as F
 from lurescan.functions import variants
 from lurescan.functions.text import or_empty
 from lurescan.operators.blacklist import accepted_requests, with_blacklist_label
+from lurescan.session import shuffle_width
+
+_VERDICTS_PER_TILE = 128
 
 
 def unreadable_posts(posts: DataFrame) -> DataFrame:
     """The posts whose body is not a JSON array."""
-    return posts.where(variants.elements(variants.parse_json("body")).isNull())
+    return posts.where(variants.elements(variants.parse_json(posts, "body")).isNull())
 
 
 def submitted_requests(posts: DataFrame) -> DataFrame:
     """One accepted request per array element that is an object with a text ``url``; ``pos`` is its position."""
-    records = F.posexplode_outer(variants.elements(variants.parse_json("body"))).alias("pos", "record")
+    records = F.posexplode_outer(variants.elements(variants.parse_json(posts, "body"))).alias("pos", "record")
     requests = (
         posts.select("post_id", "received_at", records)
         .where(variants.is_string(variants.field("record", "$.url")))
@@ -34,13 +37,16 @@ def verdicts_with_all_times(requests: DataFrame, blacklist: DataFrame) -> DataFr
     """Give each verdict the times of every request for the same URL in the same post.
 
     A URL submitted k times in a post yields k * k rows. Pairs never reach beyond one post, so they are bounded by
-    the size of a single body and not by that of the table. The verdict log does without this, since there each
-    verdict carries the times of its own request.
+    the size of a single body and not by that of the table. A post's verdicts are cut into tiles, each of which gets a
+    copy of the requests for its URLs, so that many tasks share the pairs of one URL. The verdict log does without all
+    this, since there each verdict carries the times of its own request.
     """
-    asked = requests.select("post_id", F.col("pos").alias("verdict_pos"), "url")
-    times = requests.withColumnRenamed("pos", "request_pos")
+    asked = requests.selectExpr("post_id", "pos AS verdict_pos", "url", f"pos div {_VERDICTS_PER_TILE} AS tile")
+    tile, width = ["post_id", "url", "tile"], shuffle_width(requests.sparkSession)
+    times = requests.withColumnRenamed("pos", "request_pos").join(asked.select(tile).distinct(), ["post_id", "url"])
     return (
         with_blacklist_label(asked, blacklist)
-        .join(times, ["post_id", "url"])
+        .repartition(width, *tile)
+        .join(times.repartition(width, *tile), tile)
         .select("post_id", "verdict_pos", "request_pos", "url", "label", "discover_time", "pulled_time")
     )

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 import lurescan
 from lurescan.functions import variants
+from lurescan.functions.times import log_time
+from lurescan.labels import LEGITIMATE, PHISHING
 from lurescan.operators.blacklist import first_matches, with_blacklist_label
 from lurescan.operators.ranking import RangedOrder
 from lurescan.sources.scratch import materialize
@@ -64,7 +66,7 @@ def _has_succeeded(reply: Column) -> Column:
 
 def failed_replies(replies: DataFrame) -> DataFrame:
     """The replies whose ``body`` is missing, is no JSON object or reports an error. They never mean 'no match'."""
-    return replies.where(~_has_succeeded(variants.parse_json("body")))
+    return replies.where(~_has_succeeded(variants.parse_json(replies, "body")))
 
 
 def reply_matches(replies: DataFrame) -> DataFrame:
@@ -72,7 +74,7 @@ def reply_matches(replies: DataFrame) -> DataFrame:
     identity = [name for name in replies.columns if name != "body"]
     matches = F.when(_has_succeeded(F.col("reply")), variants.elements("reply", "$.matches"))
     return (
-        replies.withColumn("reply", variants.parse_json("body"))
+        replies.withColumn("reply", variants.parse_json(replies, "body"))
         .select(*identity, F.posexplode_outer(matches).alias("pos", "match"))
         .select(
             *identity,
@@ -85,6 +87,34 @@ def reply_matches(replies: DataFrame) -> DataFrame:
     )
 
 
+def call_verdicts(answered: DataFrame) -> DataFrame:
+    """A verdict on each non-null element of a call's ``urls``, by the first match for it in that call's own reply.
+
+    A row has a call's ``response_id``, ``sent_at`` and ``urls`` and its reply's ``body``. Failed replies give nothing.
+    """
+    succeeded = answered.where(_has_succeeded(variants.parse_json(answered, "body")))
+    asked = succeeded.select("response_id", "sent_at", F.posexplode("urls").alias("pos", "url")).dropna(subset="url")
+    first = F.min_by(F.struct("threat_type", "match_json"), "pos").alias("match")
+    matches = reply_matches(answered.select("response_id", "body")).groupBy("response_id", "url").agg(first)
+    return asked.join(matches, ["response_id", "url"], "left").select(
+        "response_id",
+        "pos",
+        "url",
+        F.when(F.col("match").isNull(), LEGITIMATE).otherwise(PHISHING).alias("label"),
+        "match.threat_type",
+        F.coalesce("match.match_json", F.lit("{}")).alias("match_json_obj"),
+        log_time(F.col("sent_at")).alias("request_time"),
+    )
+
+
+def unanswered_calls(calls: DataFrame, replies: DataFrame) -> DataFrame:
+    """The calls that must be repeated, with the ``reason`` that their reply has 'failed' or is 'missing'."""
+    succeeded = _has_succeeded(variants.parse_json(replies, "body"))
+    outcomes = calls.join(replies.select("response_id", succeeded.alias("succeeded")), "response_id", "left")
+    reason = F.when(F.col("succeeded").isNull(), "missing").otherwise("failed")
+    return outcomes.where("succeeded IS NOT true").select(*calls.columns, reason.alias("reason"))
+
+
 def look_up(
     requests: DataFrame, service: LookupService, batch_size: int = LARGEST_BATCH, connections: int | None = None
 ) -> DataFrame:

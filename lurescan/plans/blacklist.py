@@ -6,10 +6,10 @@ from lurescan.jobs import blacklist as jobs
 from lurescan.operators import blacklist, submissions, threat_service
 from lurescan.operators.partitioning import spread
 from lurescan.plans import inputs
-from lurescan.sources.csv_tables import read_typed_csv
-from lurescan.sources.keyed_table import KeyedTable
+from lurescan.sources.blacklists import threat_table
 from lurescan.sources.scratch import materialize, new_folder
 from lurescan.sources.tables import read_table, table_path
+from lurescan.sources.verdict_log import VerdictLog
 
 
 def accepted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def blacklist_bulk_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the whole list of lookup requests against the blacklist; returns the verdict log."""
     requests, log = inputs.as_csv(read_table(spark, data_dir, "lookup_requests")), new_folder(spark, "verdicts")
     jobs.check_urls(spark, requests, table_path(data_dir, "threat_entries"), log)
-    return read_typed_csv(spark, log)
+    return VerdictLog(spark, log).read_source("bulk")
 
 
 def first_threat_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +57,12 @@ def failed_lookup_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return threat_service.failed_replies(spread(read_table(spark, data_dir, "lookup_responses")))
 
 
+def unanswered_lookup_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls to the threat service that must be repeated, because their reply has failed or is missing."""
+    calls, replies = (read_table(spark, data_dir, table) for table in ("lookup_batches", "lookup_responses"))
+    return threat_service.unanswered_calls(calls, replies)
+
+
 def unreadable_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The submissions that gave no verdicts because their body is no JSON array."""
     return submissions.unreadable_posts(spread(read_table(spark, data_dir, "ingest_posts"))).dropDuplicates(["post_id"])
@@ -68,4 +74,4 @@ def threat_list_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.seed_threat_table(read_table(spark, data_dir, "threat_entries"), table)
     jobs.merge_replies(spread(read_table(spark, data_dir, "lookup_responses")), table)
     status = threat_service.threat_status().alias("status")
-    return KeyedTable(spark, table).read().select("url", "threat_type", "response_id", status)
+    return threat_table(spark, table).read().select("url", "threat_type", "response_id", status)

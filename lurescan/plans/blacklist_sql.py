@@ -77,3 +77,8 @@ SELECT url, if(response_id IS NULL, seed.threat_type, latest.threat_type) AS thr
     CASE WHEN response_id IS NULL THEN 'kept' WHEN entry_id IS NULL THEN 'inserted' ELSE 'updated' END AS status
 FROM ({FIRST_THREAT_MATCH}) AS seed FULL JOIN latest USING (url)
 """
+
+UNANSWERED_LOOKUP_CALLS = f"""
+SELECT *, 'failed' AS reason FROM lookup_batches SEMI JOIN ({FAILED_LOOKUP_REPLIES}) USING (response_id)
+UNION ALL SELECT *, 'missing' FROM lookup_batches ANTI JOIN lookup_responses USING (response_id)
+"""

@@ -1,8 +1,11 @@
 """Judging detectors against the evaluation set."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lurescan.functions.features import FEATURE_TYPES
 from lurescan.jobs import evaluation as jobs
 from lurescan.jobs.url_lists import export_urls
 from lurescan.operators import comparison, reconciling
@@ -13,7 +16,7 @@ from lurescan.plans.inputs import DATASET_TABLES, EVALUATION
 from lurescan.plans.model_outputs import predictions
 from lurescan.session import run_concurrently
 from lurescan.sources.csv_tables import read_text_csv, read_typed_csv
-from lurescan.sources.scratch import materialize, new_folder
+from lurescan.sources.scratch import new_folder
 from lurescan.sources.tables import read_table
 
 
@@ -41,10 +44,8 @@ def export_evaluation_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_blacklist(spark: SparkSession, data_dir: str, decode_verdicts: bool = False) -> DataFrame:
     """Write the full report on the blacklist over the reconciled evaluation set; returns its summary."""
-    shared = reconciling.reconcile(truth(spark, data_dir), request_verdicts(spark, data_dir), decode_verdicts)
-    labels = materialize(reconciling.reconciled_labels(shared))
-    sides = (labels.select("url", F.col(name).alias("label")) for name in ("true_label", "pred_label"))
-    return jobs.evaluate_detector(*sides, new_folder(spark, "report")).summary
+    tables = truth(spark, data_dir), request_verdicts(spark, data_dir)
+    return jobs.reconcile_and_evaluate(*tables, new_folder(spark, "report"), decode_verdicts).summary
 
 
 def evaluate_blacklist_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,11 +92,21 @@ def blacklist_miss_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.miss_recovery(_common_verdicts(spark, data_dir))
 
 
+def detector_errors_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On which kinds of URL each detector errs: its misses and false alarms per value of each whole-number feature."""
+    counts = [name for name, kind in FEATURE_TYPES.items() if kind == "int"]
+    return comparison.errors_by_feature(_common_verdicts(spark, data_dir, counts), counts)
+
+
 def _external(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "external_predictions")
 
 
-def _common_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _common_verdicts(spark: SparkSession, data_dir: str, features: Sequence[str] = ()) -> DataFrame:
     shared = reconciling.reconcile(truth(spark, data_dir), request_verdicts(spark, data_dir))
+    labels = reconciling.reconciled_labels(shared)
+    if features:
+        described = inputs.features(spark, data_dir, EVALUATION).withColumnRenamed("row_id", "evaluation_row_id")
+        labels = labels.join(described.select("evaluation_row_id", *features), "evaluation_row_id")
     of_models = predictions(spark, data_dir).where(F.col("split") == EVALUATION)
-    return comparison.common_verdicts(reconciling.reconciled_labels(shared), _external(spark, data_dir), of_models)
+    return comparison.common_verdicts(labels, _external(spark, data_dir), of_models, features)

@@ -1,8 +1,10 @@
 """DuckDB SQL that restates the plans of ``evaluation``."""
 
+from lurescan.functions.features import FEATURE_TYPES
 from lurescan.plans.blacklist_sql import LIST_VERDICTS
 from lurescan.plans.inputs_sql import BOTH_DATASETS, EVALUATION_ROWS, decoded, stripped
 from lurescan.plans.model_outputs_sql import DECODE_MODEL_OUTPUTS, areas_of, report_on
+from lurescan.plans.urls_sql import features_of
 
 _STRIPPED_TRUTH = f"FROM (SELECT row_id, {stripped('url')} AS url, label FROM ({EVALUATION_ROWS})) WHERE url <> ''"
 
@@ -99,3 +101,16 @@ SELECT detector, count(*) FILTER (true_label = 0 AND blacklist_label = 1) AS mis
     avg((true_label = least(blacklist_label, pred_label))::INT) AS combined_accuracy
 FROM ({_COMMON_VERDICTS}) WHERE detector <> 'blacklist' GROUP BY detector
 """
+
+_COUNTS = features_of(EVALUATION_ROWS, "row_id", tuple(name for name, kind in FEATURE_TYPES.items() if kind == "int"))
+
+DETECTOR_ERRORS_BY_FEATURE = f"""
+SELECT detector, feature, feature_value::INT AS feature_value,
+    count(*) FILTER (true_label = 0) AS phishing_urls, count(*) FILTER (true_label = 1) AS legitimate_urls,
+    count(*) FILTER (true_label < pred_label) AS missed, count(*) FILTER (true_label > pred_label) AS false_alarms,
+    missed / nullif(phishing_urls, 0) AS miss_rate, false_alarms / nullif(legitimate_urls, 0) AS false_alarm_rate
+FROM ({_COMMON_VERDICTS})
+JOIN (SELECT url, evaluation_row_id AS row_id FROM ({RECONCILE_EVALUATION_SETS})) USING (url)
+JOIN (UNPIVOT ({_COUNTS}) ON COLUMNS(* EXCLUDE (row_id)) INTO NAME feature VALUE feature_value) USING (row_id)
+GROUP BY 1, 2, 3
+"""

@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lurescan.jobs import blacklist as blacklist_jobs
 from lurescan.models.formula import GaussianNaiveBayes
+from lurescan.operators.reconciling import verdict_history
 from lurescan.plans import inputs
 from lurescan.plans.classifiers import vectors
 from lurescan.plans.evaluation import truth
 from lurescan.plans.inputs import TRAINING
-from lurescan.sources.csv_tables import read_typed_csv
-from lurescan.sources.keyed_table import KeyedTable
 from lurescan.sources.scratch import new_folder
 from lurescan.sources.snapshots import land_history
 from lurescan.sources.tables import read_table, table_path
-from lurescan.streaming import feed, submissions, verdicts
+from lurescan.sources.verdict_log import VerdictLog
+from lurescan.streaming import feed, lookups, submissions, verdicts
 from lurescan.streaming.batches import CATCH_UP
 
 
@@ -21,7 +22,7 @@ def feed_watch_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     archive, log, checkpoint = (new_folder(spark, name) for name in ("archive", "verdicts", "stream"))
     landing = _landed_feed(spark, data_dir)
     feed.watch_feed(spark, landing, _blacklist(data_dir), archive, log, checkpoint, CATCH_UP).awaitTermination()
-    return read_typed_csv(spark, log)
+    return VerdictLog(spark, log).read_source("feed")
 
 
 def feed_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,32 @@ def blacklist_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     log, checkpoint = new_folder(spark, "verdicts"), new_folder(spark, "stream")
     posts = table_path(data_dir, "ingest_posts")
     submissions.ingest_posts(spark, posts, _blacklist(data_dir), log, checkpoint, CATCH_UP).awaitTermination()
-    return read_typed_csv(spark, log)
+    return VerdictLog(spark, log).read_source("post")
+
+
+def shared_verdict_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log the bulk check, let the blacklist grow by the service's replies, then log the feed and the posts as well.
+
+    Returns each logged URL's earliest and latest verdict beside its true label.
+    """
+    log, grown, archive, state = (new_folder(spark, name) for name in ("verdicts", "threats", "archive", "streams"))
+    requests = inputs.as_csv(read_table(spark, data_dir, "lookup_requests"))
+    blacklist_jobs.check_urls(spark, requests, _blacklist(data_dir), log)
+    blacklist_jobs.seed_threat_table(read_table(spark, data_dir, "threat_entries"), grown)
+    blacklist_jobs.merge_replies(read_table(spark, data_dir, "lookup_responses"), grown)
+    landing, posts = _landed_feed(spark, data_dir), table_path(data_dir, "ingest_posts")
+    feed.watch_feed(spark, landing, grown, archive, log, f"{state}/feed", CATCH_UP).awaitTermination()
+    submissions.ingest_posts(spark, posts, grown, log, f"{state}/posts", CATCH_UP).awaitTermination()
+    return verdict_history(VerdictLog(spark, log).read(), truth(spark, data_dir))
+
+
+def lookup_reply_verdicts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair the calls to the threat service with its replies and report the unanswered; returns the verdicts."""
+    log, report, checkpoint = (new_folder(spark, name) for name in ("verdicts", "unanswered", "stream"))
+    landings = [table_path(data_dir, table) for table in ("lookup_batches", "lookup_responses")]
+    lookups.log_reply_verdicts(spark, *landings, log, checkpoint, CATCH_UP).awaitTermination()
+    lookups.report_unanswered(spark, *landings, report)
+    return spark.read.parquet(log)
 
 
 def verdict_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +73,7 @@ def verdict_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = table_path(data_dir, "ingest_posts")
     stream = submissions.track_hourly_verdicts(spark, posts, _blacklist(data_dir), table, checkpoint, CATCH_UP)
     stream.awaitTermination()
-    return KeyedTable(spark, table).read()
+    return submissions.hourly_table(spark, table).read()
 
 
 def verdict_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +81,7 @@ def verdict_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     table, checkpoint = new_folder(spark, "verdicts"), new_folder(spark, "stream")
     requests = table_path(data_dir, "lookup_requests")
     verdicts.upsert_verdicts(spark, requests, _blacklist(data_dir), table, checkpoint, CATCH_UP).awaitTermination()
-    return KeyedTable(spark, table).read()
+    return verdicts.verdict_table(spark, table).read()
 
 
 def detector_confusion_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +89,7 @@ def detector_confusion_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     table, checkpoint = new_folder(spark, "confusion"), new_folder(spark, "stream")
     arriving = table_path(data_dir, "external_predictions")
     verdicts.track_confusion(spark, arriving, truth(spark, data_dir), table, checkpoint, CATCH_UP).awaitTermination()
-    return KeyedTable(spark, table).read()
+    return verdicts.confusion_table(spark, table).read()
 
 
 def _blacklist(data_dir: str) -> str:

@@ -1,10 +1,18 @@
 """DuckDB SQL for the final results of the streams in ``replays``, less the columns that hold the time of the run."""
 
-from lurescan.plans.blacklist_sql import FIRST_THREAT_MATCH, LIST_VERDICTS, SUBMITTED_REQUESTS, verdicts_on
+from lurescan.plans.blacklist_sql import (
+    FIRST_THREAT_MATCH,
+    LIST_VERDICTS,
+    REPLY_MATCHES,
+    SUBMITTED_REQUESTS,
+    THREAT_LIST_MERGE,
+    UNANSWERED_LOOKUP_CALLS,
+    verdicts_on,
+)
 from lurescan.plans.classifiers_sql import with_naive_bayes_score
 from lurescan.plans.evaluation_sql import JOIN_PREDICTIONS
 from lurescan.plans.feed_sql import FEED_LOOKUP_REQUESTS, NEW_ENTRIES
-from lurescan.plans.inputs_sql import decoded
+from lurescan.plans.inputs_sql import EVALUATION_ROWS, berlin_text, decoded, stripped
 
 FEED_VERDICTS = verdicts_on(FEED_LOOKUP_REQUESTS, "snapshot_seq")
 
@@ -35,3 +43,27 @@ SELECT true_label, pred_label, coalesce(sum(pair_count), 0)::BIGINT AS pair_coun
 FROM (SELECT unnest([0, 0, 1, 1]) AS true_label, unnest([0, 1, 0, 1]) AS pred_label)
 LEFT JOIN ({JOIN_PREDICTIONS}) USING (true_label, pred_label) GROUP BY true_label, pred_label
 """
+
+SHARED_VERDICT_LOG = f"""
+WITH later AS (
+    SELECT 2 AS turn, 'feed' AS source, snapshot_seq AS id, url FROM ({FEED_LOOKUP_REQUESTS})
+    UNION ALL SELECT 3, 'post', post_id, url FROM ({SUBMITTED_REQUESTS})),
+log AS (
+    SELECT later.*, (status IS NULL)::INT AS label FROM later LEFT JOIN ({THREAT_LIST_MERGE}) USING (url)
+    UNION ALL SELECT 1, 'bulk', row_id, url, label FROM ({LIST_VERDICTS})),
+truth AS (SELECT {stripped("url")} AS url, arg_min(label, row_id) AS true_label FROM ({EVALUATION_ROWS}) GROUP BY 1)
+SELECT url, first(source ORDER BY turn) AS first_source, first(id ORDER BY turn, id) AS first_source_id,
+    first(label ORDER BY turn) AS first_label, last(label ORDER BY turn) AS last_label, count(*) AS verdict_count,
+    true_label
+FROM log LEFT JOIN truth USING (url) WHERE url <> '' GROUP BY url, true_label
+"""
+
+REPLY_VERDICTS = f"""
+WITH asked AS (
+    SELECT response_id, sent_at, unnest(range(len(urls)))::INT AS pos, unnest(urls) AS url
+    FROM lookup_batches ANTI JOIN ({UNANSWERED_LOOKUP_CALLS}) USING (response_id)),
+matches AS (FROM ({REPLY_MATCHES}) QUALIFY pos = min(pos) OVER (PARTITION BY response_id, url))
+SELECT response_id, asked.pos, url, (matches.pos IS NULL)::INT AS label, threat_type,
+    {berlin_text("sent_at")} AS request_time
+FROM asked LEFT JOIN matches USING (response_id, url) WHERE url IS NOT NULL
+"""

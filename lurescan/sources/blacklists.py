@@ -3,13 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lurescan.operators.threat_service import latest_threats
 from lurescan.sources.keyed_table import KeyedTable
 from lurescan.sources.tables import read_as
 
 
+def threat_table(spark: SparkSession, path: str) -> KeyedTable:
+    """A blacklist that takes upserts from the replies of a threat service."""
+    return KeyedTable(spark, path, latest_threats)
+
+
 def read_blacklist(spark: SparkSession, path: str) -> DataFrame:
     """Read ``entry_id``, ``url`` and ``match_json`` from plain Parquet or from a threat table that takes upserts."""
-    maintained = KeyedTable(spark, path)
+    maintained = threat_table(spark, path)
     if maintained.exists():
         return maintained.read().select(F.lit(0).cast("bigint").alias("entry_id"), "url", "match_json")
     return read_as(spark, path, "threat_entries")

@@ -1,11 +1,13 @@
 """Headed UTF-8 CSV, the form in which URL lists, feature tables and logs are exchanged.
 
 A written table is a folder of part files that each carry the header. Any text survives the round trip, line
-breaks included.
+breaks included. That takes one task per file. A session that sets ``spark.lurescan.csv.splitFiles`` reads large files
+in many tasks instead, and refuses those in which a line is not a row.
 """
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +15,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from lurescan.functions.features import FEATURE_NAMES, FEATURE_TYPES
 from lurescan.functions.text import occurrences, quoted
-from lurescan.session import estimated_bytes
 from lurescan.sources import publishing
 from lurescan.sources.folders import Location
 
 log = logging.getLogger(__name__)
 
-LARGEST_UNSPLIT_BYTES = 256 << 20
+SPLIT_FILES_SETTING = "spark.lurescan.csv.splitFiles"
 
 READ_OPTIONS = {
     "header": True,
@@ -37,7 +38,8 @@ HEADER_SYNONYMS = {"discovered_time": "discover_time"}
 # Columns that are not text, in any table that has them.
 COLUMN_TYPES = {
     "row_id": "bigint",
-    "post_id": "bigint",
+    "append_no": "bigint",
+    "source_id": "bigint",
     "snapshot_seq": "bigint",
     "pos": "int",
     "label": "int",
@@ -78,15 +80,15 @@ def read_typed_csv(
 
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
-    """Read each file in one task, as line breaks in cells demand, unless the files are large and have none."""
     table = spark.read.options(**READ_OPTIONS).csv(path)
-    size = estimated_bytes(table)
-    if size <= LARGEST_UNSPLIT_BYTES or size <= LARGEST_UNSPLIT_BYTES * table.rdd.getNumPartitions():
+    if spark.conf.get(SPLIT_FILES_SETTING, "false").lower() != "true":
         return table
-    if spark.read.text(path).where(occurrences("value", '"') % 2 == 1).isEmpty():
-        return spark.read.options(**READ_OPTIONS).csv(path, table.schema, multiLine=False)
-    log.warning("%s has line breaks in cells, so its files cannot be split; deliver it as smaller files", path)
-    return table
+    # Reading by lines would cut cells at their line breaks, skip rows of only spaces and control characters, and drop a
+    # byte order mark from the start of any row.
+    is_no_row = (occurrences("value", '"') % 2 == 1) | F.col("value").rlike(r"^(?:[\x00-\x20]+\z|﻿)")
+    if not spark.read.text(path).where(is_no_row).isEmpty():
+        raise ValueError(f"{path} has rows that cannot be read by line, so {SPLIT_FILES_SETTING} must be off")
+    return spark.read.options(**READ_OPTIONS).csv(path, table.schema, multiLine=False)
 
 
 def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
@@ -142,7 +144,7 @@ def append_csv(rows: DataFrame, path: str) -> int:
 
 def append_csv_once(rows: DataFrame, path: str, token: str) -> None:
     """``append_csv`` for work that may be replayed: a repeated ``token`` adds nothing."""
-    publishing.append_once(rows.sparkSession, path, token, lambda draft: write_csv(_aligned_to(rows, path), draft))
+    publishing.append_once(rows.sparkSession, path, token, partial(write_csv, _aligned_to(rows, path)))
 
 
 def replace_csv(rows: DataFrame, path: str) -> None:
@@ -151,6 +153,8 @@ def replace_csv(rows: DataFrame, path: str) -> None:
 
 
 def _aligned_to(rows: DataFrame, path: str) -> DataFrame:
+    if Location(rows.sparkSession, path).is_file():
+        raise NotADirectoryError(f"{path} is a single file; move it into a new folder and append to that folder")
     headers = read_header(rows.sparkSession, path) or rows.columns
     if left_out := [name for name in rows.columns if name not in headers]:
         log.warning("%s has no columns %s, so these are not appended", path, left_out)

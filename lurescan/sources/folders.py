@@ -23,6 +23,9 @@ class Location:
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
     def each_name(self) -> Iterator[str]:
         """The names in this folder, less those that Spark's readers skip; none if it doesn't exist."""
         if self.exists():
@@ -67,3 +70,11 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+    def read_start(self, size: int) -> bytes:
+        """The first bytes of a file."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()

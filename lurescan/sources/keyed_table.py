@@ -1,94 +1,64 @@
 """A Parquet table with one row per key that takes upserts, for clusters without a table format that has MERGE.
 
-Rows are hashed into buckets. An upsert writes the buckets it touches into a new version folder, together with a
-manifest that names the current folder of every bucket, and publishes that version with one rename.
+An upsert writes its own rows as a new part, and reading combines the parts. A part is rewritten only once the later
+ones together have as many rows, so there are few parts and each row is rewritten only a few times.
 """
 
 import json
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from lurescan.session import task_slots
 from lurescan.sources.folders import Location
 from lurescan.sources.publishing import publish_new
-from lurescan.sources.scratch import materialize
-
-Combine = Callable[[DataFrame], DataFrame]
 
 _VERSION_PREFIX = "version-"
 _MANIFEST_FILE = "_manifest.json"
 
 
-class _Manifest(NamedTuple):
-    """One version: the upsert that made it, and for each bucket folder the version that last wrote it."""
-
-    number: int
-    token: str | None
-    buckets: int
-    schema: dict | None
-    version_of_bucket: dict[str, str]
-
-    @property
-    def version(self) -> str:
-        return f"{_VERSION_PREFIX}{self.number:010d}"
-
-    def versions_in_use(self) -> set[str]:
-        return {self.version, *self.version_of_bucket.values()}
-
-
 class KeyedTable:
     """The table in one folder. It takes one writer at a time; readers see whole versions only.
 
-    ``buckets`` counts only when the table is created, and is by default one per core of the cluster.
+    ``combine`` reduces rows to one per key. Its result must not depend on how they are ordered or grouped into parts.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame]):
         self._spark = spark
         self._folder = Location(spark, path)
-        self._empty = _Manifest(0, None, buckets or task_slots(spark), None, {})
+        self._combine = combine
         self._own_versions: set[str] = set()
 
     def exists(self) -> bool:
-        return self._latest() != self._empty
+        return bool(self._latest()[1])
 
     def read(self) -> DataFrame:
         """The rows of the latest version."""
-        if (latest := self._latest()) == self._empty:
+        if not (parts := list(self._latest()[1])):
             raise FileNotFoundError(f"no table has been written at {self._folder.path}")
-        return self._read_buckets(latest.version_of_bucket, StructType.fromJson(latest.schema))
-
-    def upsert(self, updates: DataFrame, keys: Sequence[str], combine: Combine, token: str | None = None) -> None:
-        """Merge updates into the table; ``combine`` reduces stored rows and updates to one row per key.
+        return self._combine(self._read(parts)) if len(parts) > 1 else self._read(parts)
 
-        Repeating the latest ``token`` changes nothing, which makes a replayed micro-batch harmless.
-        """
-        current = self._latest()
-        if token is not None and token == current.token:
+    def upsert(self, updates: DataFrame, token: str | None = None) -> None:
+        """Merge rows into the table. Repeating the latest ``token`` changes nothing, so a replay is harmless."""
+        latest_token, rows_of_part = self._latest()
+        if token is not None and token == latest_token:
             return
-        bucket, touched = F.pmod(F.xxhash64(*keys), F.lit(current.buckets)), current.version_of_bucket
-        if len(touched) > 1:
-            updates = materialize(updates)
-            names = {f"bucket={number}" for (number,) in updates.select(bucket).distinct().collect()}
-            touched = {name: version for name, version in touched.items() if name in names}
-        merged = combine(self._read_buckets(touched, updates.schema).unionByName(updates))
-        following = current._replace(number=current.number + 1, token=token, schema=merged.schema.jsonValue())
-        self._publish(merged.withColumn("bucket", bucket), following)
-        # The version before stays, since a reader may have just opened it.
-        self._remove_own_versions(but=current.versions_in_use() | {following.version})
-
-    def _publish(self, bucketed: DataFrame, manifest: _Manifest) -> None:
-        def write(path: str) -> None:
-            bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
-            draft = Location(self._spark, path)
-            homes = manifest.version_of_bucket | dict.fromkeys(draft.names(), manifest.version)
-            (draft / _MANIFEST_FILE).write_text(json.dumps(manifest._replace(version_of_bucket=homes)._asdict()))
-
-        publish_new(self._folder / manifest.version, write)
-        self._own_versions.add(manifest.version)
+        parts, sizes = list(rows_of_part), list(rows_of_part.values())
+        kept = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(parts))
+        merged = self._combine(updates)
+        if parts[kept:]:
+            merged = self._combine(merged.unionByName(self._read(parts[kept:])))
+        version = f"{_VERSION_PREFIX}{int(parts[-1].removeprefix(_VERSION_PREFIX)) + 1 if parts else 1:010d}"
+
+        def write(draft: str) -> None:
+            merged.write.parquet(draft)
+            size = self._spark.read.schema(merged.schema).parquet(draft).count()
+            manifest = {"token": token, "parts": dict(zip(parts[:kept], sizes)) | {version: size}}
+            (Location(self._spark, draft) / _MANIFEST_FILE).write_text(json.dumps(manifest))
+
+        publish_new(self._folder / version, write)
+        self._own_versions.add(version)
+        # The parts of the version before stay, since a reader may have just opened them.
+        self._remove_own_versions(but={*parts, version})
 
     def _remove_own_versions(self, but: set[str]) -> None:
         """Remove the superseded versions that this very object wrote; those of earlier runs are left alone."""
@@ -96,11 +66,12 @@ class KeyedTable:
             (self._folder / version).remove()
         self._own_versions &= but
 
-    def _latest(self) -> _Manifest:
+    def _latest(self) -> tuple[str | None, dict[str, int]]:
+        """The token of the last upsert, and the parts that make up the table with their rows, oldest first."""
         if not (versions := self._folder.names_starting_with(_VERSION_PREFIX)):
-            return self._empty
-        return _Manifest(**json.loads((self._folder / f"{versions[-1]}/{_MANIFEST_FILE}").read_text()))
+            return None, {}
+        manifest = json.loads((self._folder / f"{versions[-1]}/{_MANIFEST_FILE}").read_text())
+        return manifest["token"], manifest["parts"]
 
-    def _read_buckets(self, version_of_bucket: dict[str, str], schema: StructType) -> DataFrame:
-        folders = (f"{self._folder.path}/{version}/{bucket}" for bucket, version in version_of_bucket.items())
-        return self._spark.read.schema(schema).parquet(*folders)
+    def _read(self, parts: list[str]) -> DataFrame:
+        return self._spark.read.parquet(*(f"{self._folder.path}/{part}" for part in parts))

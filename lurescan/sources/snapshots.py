@@ -2,59 +2,67 @@
 
 Whoever fetches the feed must number the polls consecutively and move each folder into place whole and in order. An
 empty snapshot is a folder without rows, or a number that is skipped. The poll's time is the ``pulled_at`` column
-if the files have one, and otherwise the time at which a file was written.
+if the files have one, and otherwise the time at which a file was written. Each snapshot is read by its own header.
 """
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType
 
 from lurescan.sources.csv_tables import READ_OPTIONS, WRITE_OPTIONS, read_header, text_schema
 from lurescan.sources.folders import Location
 
+Header = tuple[str, ...]
+
 _PREFIX = "snapshot_seq="
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_FIRST_RECORD = re.compile(rb'[\r\n]*(?:"[^"]*"|[^\r\n])*')
+_HEADER_BYTES = 1 << 16
 
 
 class SnapshotLanding:
-    """A landing folder. The feed's columns are those of the earliest snapshot that has a header."""
+    """A landing folder, which may still be empty."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Location(spark, path)
-        headers = (read_header(spark, self._path_of(number)) for number in self.numbers())
-        self.columns = next(filter(None, headers), None)
-        if not self.columns:
-            raise FileNotFoundError(f"no snapshot has landed in {path}")
+        self._parsed_headers: dict[bytes | None, Header] = {}
 
     def numbers(self) -> list[int]:
         """The snapshots that have landed, in order."""
         return sorted(int(name.removeprefix(_PREFIX)) for name in self._folder.names_starting_with(_PREFIX))
 
-    def read(self, numbers: Iterable[int]) -> DataFrame:
-        """The rows of some snapshots; one without a folder has none."""
-        folders = [path for path in map(self._path_of, numbers) if Location(self._spark, path).exists()]
-        reader = self._spark.read.schema(self._schema()).options(basePath=self._folder.path, **READ_OPTIONS)
-        return self._with_poll_time(reader.csv(folders))
-
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The rows of all snapshots, as they land."""
-        reader = self._spark.readStream.schema(self._schema()).options(**READ_OPTIONS)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._with_poll_time(reader.csv(self._folder.path))
-
-    def _schema(self) -> StructType:
-        return text_schema(self.columns).add("snapshot_seq", LongType())
-
-    def _path_of(self, number: int) -> str:
+    def path_of(self, number: int | str) -> str:
         return f"{self._folder.path}/{_PREFIX}{number}"
 
-    def _with_poll_time(self, rows: DataFrame) -> DataFrame:
-        source = "pulled_at" if "pulled_at" in self.columns else "_metadata.file_modification_time"
+    def header(self, number: int) -> Header:
+        """A snapshot's columns; none if it has no files. Spark parses each distinct first record only once."""
+        snapshot = Location(self._spark, self.path_of(number))
+        for file in (snapshot / name for name in snapshot.each_name()):
+            record = _FIRST_RECORD.match(file.read_start(_HEADER_BYTES))[0] if file.path.endswith(".csv") else None
+            if record is None or record not in self._parsed_headers:
+                self._parsed_headers[record] = tuple(read_header(self._spark, file.path))
+            if self._parsed_headers[record]:
+                return self._parsed_headers[record]
+        return ()
+
+    def read(self, paths: Iterable[str], header: Sequence[str]) -> DataFrame:
+        """The rows of some files or snapshot folders that all have one header."""
+        reader = self._spark.read.schema(text_schema(header).add("snapshot_seq", LongType()))
+        rows = reader.options(basePath=self._folder.path, **READ_OPTIONS).csv(list(paths))
+        source = "pulled_at" if "pulled_at" in header else "_metadata.file_modification_time"
         return rows.withColumn("pulled_at", F.col(source).cast("timestamp_ltz"))
 
+    def arrivals(self, files_per_batch: int) -> DataFrame:
+        """A stream of the ``snapshot_seq`` and ``path`` of each file as it lands."""
+        reader = self._spark.readStream.format("binaryFile").schema(_FILE_LISTING)
+        files = reader.load(self.path_of("*"), maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+        number = F.regexp_extract("path", rf"/{_PREFIX}(-?\d+)/[^/]*$", 1).cast("bigint")
+        return files.select(number.alias("snapshot_seq"), "path")
+
 
 def land_history(history: DataFrame, path: str) -> None:
     """Write a stored feed history out as a landing folder, to replay it through a stream that isn't running yet."""

@@ -23,6 +23,7 @@ SCHEMAS = {
     "host_rules": "entry string, list_name string",
     "ingest_posts": "post_id bigint, received_at timestamp, body string",
     "labelled_urls": "row_id bigint, url string, label string",
+    "lookup_batches": "response_id bigint, sent_at timestamp, urls array<string>",
     "lookup_requests": "row_id bigint, url string, discover_time string, pulled_time string",
     "lookup_responses": "response_id bigint, received_at timestamp, body string",
     "model_outputs": (
@@ -63,7 +64,7 @@ def stream_as(spark: SparkSession, path: str, table: str, files_per_batch: int |
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     landing = Location(spark, path)
-    if landing.exists() and not landing.is_folder():
+    if landing.is_file():
         # A file stream takes only folders and patterns, so a file is named by a pattern that matches it alone.
         folder, slash, name = landing.path.rpartition("/")
         return reader.parquet(f"{folder}{slash}{{{name}}}")

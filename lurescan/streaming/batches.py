@@ -17,7 +17,7 @@ class Pace:
     """
 
     interval_seconds: int | None
-    files_per_batch: int | None = None
+    files_per_batch: int = 1_000
 
 
 CATCH_UP = Pace(None)

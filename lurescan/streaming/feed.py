@@ -3,10 +3,15 @@
 Each arriving row is compared with the landed snapshot before its own. The landing folder is thus the only state,
 and results don't depend on how files fall into micro-batches. Snapshots may be cleared away once their successor
 has been processed. Streaming de-duplication would not do here, as it hides entries that leave and return.
+
+The feed may gain, reorder and lose columns. A row is compared in, and carries, the columns that its own header and the
+one before both name, so a change of header makes no entry look new.
 """
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,17 +21,19 @@ from lurescan.models.classifier import Classifier, classify_urls
 from lurescan.operators import blacklist, feed
 from lurescan.operators.host_rules import HostRules
 from lurescan.sources.blacklists import read_blacklist
-from lurescan.sources.csv_tables import append_csv_once
+from lurescan.sources.csv_tables import align, append_csv_once, read_header
 from lurescan.sources.folders import Location
 from lurescan.sources.publishing import append_once
 from lurescan.sources.scratch import cached
-from lurescan.sources.snapshots import SnapshotLanding
+from lurescan.sources.snapshots import Header, SnapshotLanding
+from lurescan.sources.verdict_log import VerdictLog
 from lurescan.streaming import batches
 from lurescan.streaming.batches import Pace
 
 log = logging.getLogger(__name__)
 
 EVERY_POLL = Pace(interval_seconds=300)
+_NEEDED = ["url", "discover_time"]
 
 
 def watch_feed(
@@ -38,21 +45,27 @@ def watch_feed(
     checkpoint: str,
     pace: Pace = EVERY_POLL,
 ) -> StreamingQuery:
-    """Append every new feed entry to a CSV archive and a blacklist verdict on it to a CSV log.
+    """Append every new feed entry to a CSV archive and a blacklist verdict on it to the verdict log.
 
-    A feed without a ``url`` or ``discover_time`` column is only archived. The blacklist is read anew for every batch.
+    Entries without a ``url`` or ``discover_time`` column are only archived, with a warning for each such snapshot. A
+    new archive gets the columns of the first snapshot. The blacklist is read anew for every batch.
     """
-    landing = SnapshotLanding(spark, landing_path)
-    missing = [name for name in ("url", "discover_time") if name not in landing.columns]
+    landing, verdict_log = SnapshotLanding(spark, landing_path), VerdictLog(spark, log_path)
 
     def archive_and_check(entries: DataFrame, token: str) -> None:
         with cached(entries):
-            append_csv_once(entries.drop(*feed.POLL_COLUMNS), archive_path, token)
-            if missing:
-                log.warning("%d new entries were archived but not checked: no column %s", entries.count(), missing)
-                return
-            verdicts = blacklist.verdicts(feed.as_lookup_requests(entries), read_blacklist(spark, blacklist_path))
-            append_csv_once(verdicts, log_path, token)
+            columns = read_header(spark, archive_path) or _first_columns(landing)
+            if left_out := [name for name in feed.entry_columns(entries) if name not in columns]:
+                log.warning("%s has no columns %s, so these are not archived", archive_path, left_out)
+            append_csv_once(align(entries, columns), archive_path, token)
+
+            requests = align(entries, [*feed.POLL_COLUMNS, *_NEEDED])
+            is_complete = F.col("url").isNotNull() & F.col("discover_time").isNotNull()
+            for number, count in sorted(requests.where(~is_complete).groupBy("snapshot_seq").count().collect()):
+                log.warning("snapshot %d: %d new entries were only archived, as they need %s", number, count, _NEEDED)
+            if set(_NEEDED) <= set(entries.columns):
+                asked = feed.as_lookup_requests(requests.where(is_complete))
+                verdict_log.append(blacklist.verdicts(asked, read_blacklist(spark, blacklist_path)), "feed", token)
 
     return _follow_new_entries(spark, landing, archive_and_check, checkpoint, pace)
 
@@ -70,7 +83,7 @@ def score_feed(
     """Append every new feed URL to a Parquet table, with the score and label of a model and the blacklist's label."""
 
     def judge(entries: DataFrame, token: str) -> None:
-        judged = classify_urls(entries.select("snapshot_seq", "url"), model, rules)
+        judged = classify_urls(align(entries, ["snapshot_seq", "url"]), model, rules)
         listed = read_blacklist(spark, blacklist_path)
         scored = blacklist.with_blacklist_label(judged, listed, "blacklist_label").select(
             "snapshot_seq", "url", "score", F.col("pred_label").alias("model_label"), "blacklist_label"
@@ -83,18 +96,40 @@ def score_feed(
 def _follow_new_entries(
     spark: SparkSession, landing: SnapshotLanding, handle: Callable[[DataFrame, str], None], checkpoint: str, pace: Pace
 ) -> StreamingQuery:
-    baseline = _baseline(landing, Location(spark, checkpoint) / "baseline")
-
-    def handle_new(rows: DataFrame, token: str) -> None:
-        arrived = rows.select("snapshot_seq").distinct().collect()
-        predecessors = landing.read(number - 1 for (number,) in arrived)
-        handle(feed.not_in_previous(rows.where(F.col("snapshot_seq") > baseline), predecessors), token)
-
-    return batches.start(landing.stream(pace.files_per_batch), handle_new, checkpoint, pace)
+    def handle_new(files: DataFrame, token: str) -> None:
+        arrived = defaultdict(list)
+        for number, path in files.collect():
+            arrived[number].append(path)
+        headers = {number: landing.header(number) for number in {*arrived, *(number - 1 for number in arrived)}}
+        by_headers = defaultdict(dict)
+        for number in filter(headers.get, sorted(arrived)):
+            by_headers[headers[number], headers[number - 1]][number] = arrived[number]
+        if by_headers:
+            found = (_new_entries(landing, paths, *pair) for pair, paths in by_headers.items())
+            entries = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found)
+            baseline = _baseline(landing, Location(spark, checkpoint) / "baseline")
+            handle(entries.where(F.col("snapshot_seq") > baseline), token)
+
+    return batches.start(landing.arrivals(pace.files_per_batch), handle_new, checkpoint, pace)
+
+
+def _new_entries(landing: SnapshotLanding, paths: dict[int, list[str]], header: Header, earlier: Header) -> DataFrame:
+    """The new rows in files of snapshots that have one header and whose predecessors all have another, or none."""
+    rows = landing.read((path for of_snapshot in paths.values() for path in of_snapshot), header)
+    if not earlier:
+        return feed.clean_entries(rows)
+    shared = [name for name in rows.columns if name in (*earlier, *feed.POLL_COLUMNS)]
+    predecessors = landing.read((landing.path_of(number - 1) for number in paths), earlier)
+    return feed.not_in_previous(align(rows, shared), align(predecessors, shared))
+
+
+def _first_columns(landing: SnapshotLanding) -> list[str]:
+    header = next(filter(None, map(landing.header, landing.numbers())))
+    return [name for name in header if name not in feed.POLL_COLUMNS]
 
 
 def _baseline(landing: SnapshotLanding, record: Location) -> int:
-    """The snapshot that was the earliest when the stream first started; it yields no new entries."""
+    """The snapshot that was the earliest when the stream first saw any; it yields no new entries."""
     if not record.names():
         (record / str(landing.numbers()[0])).make_folder()
     return int(record.names()[0])

@@ -15,10 +15,10 @@ from lurescan.labels import PHISHING
 from lurescan.operators import blacklist
 from lurescan.operators.submissions import submitted_requests, unreadable_posts
 from lurescan.sources.blacklists import read_blacklist
-from lurescan.sources.csv_tables import append_csv_once
 from lurescan.sources.keyed_table import KeyedTable
 from lurescan.sources.publishing import append_once
 from lurescan.sources.tables import stream_as
+from lurescan.sources.verdict_log import VerdictLog
 from lurescan.streaming import batches
 from lurescan.streaming.batches import ON_ARRIVAL, Pace
 
@@ -33,11 +33,12 @@ def unreadable_path(log_path: str) -> str:
 def ingest_posts(
     spark: SparkSession, landing_path: str, blacklist_path: str, log_path: str, checkpoint: str, pace: Pace = ON_ARRIVAL
 ) -> StreamingQuery:
-    """Append a verdict on every submitted URL to a CSV log, and set unreadable posts aside without stopping."""
+    """Append a verdict on every submitted URL to the verdict log, and set unreadable posts aside without stopping."""
+    verdict_log = VerdictLog(spark, log_path)
 
     def check(posts: DataFrame, token: str) -> None:
         requests = submitted_requests(posts).drop("received_at")
-        append_csv_once(blacklist.verdicts(requests, read_blacklist(spark, blacklist_path)), log_path, token)
+        verdict_log.append(blacklist.verdicts(requests, read_blacklist(spark, blacklist_path)), "post", token)
         unreadable = unreadable_posts(posts)
         if count := unreadable.count():
             log.warning("%d posts hold no JSON array; see %s", count, unreadable_path(log_path))
@@ -46,6 +47,11 @@ def ingest_posts(
     return batches.start(_distinct_posts(spark, landing_path, pace), check, checkpoint, pace)
 
 
+def hourly_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that ``track_hourly_verdicts`` keeps."""
+    return KeyedTable(spark, path, _add_up_hours)
+
+
 def track_hourly_verdicts(
     spark: SparkSession,
     landing_path: str,
@@ -55,7 +61,7 @@ def track_hourly_verdicts(
     pace: Pace = ON_ARRIVAL,
 ) -> StreamingQuery:
     """Keep a ``KeyedTable`` of posts, verdicts and blacklist hits per UTC hour; late posts correct their hour."""
-    hours = KeyedTable(spark, table_path, buckets=1)
+    hours = hourly_table(spark, table_path)
 
     def count(posts: DataFrame, token: str) -> None:
         per_post = (
@@ -64,7 +70,7 @@ def track_hourly_verdicts(
             .agg(F.count("*").alias("verdict_count"), F.count_if(F.col("label") == PHISHING).alias("hits"))
             .withColumn("post_count", F.lit(1))
         )
-        hours.upsert(_add_up_hours(per_post), ["hour_start"], _add_up_hours, token)
+        hours.upsert(per_post, token)
 
     return batches.start(_distinct_posts(spark, landing_path, pace), count, checkpoint, pace)
 

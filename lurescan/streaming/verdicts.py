@@ -22,6 +22,16 @@ from lurescan.streaming import batches
 from lurescan.streaming.batches import ON_ARRIVAL, Pace
 
 
+def verdict_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that ``upsert_verdicts`` keeps."""
+    return KeyedTable(spark, path, partial(_per_url, label=F.min("label")))
+
+
+def confusion_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that ``track_confusion`` keeps."""
+    return KeyedTable(spark, path, _four_cells)
+
+
 def upsert_verdicts(
     spark: SparkSession,
     landing_path: str,
@@ -34,13 +44,13 @@ def upsert_verdicts(
 
     A URL that was listed at any of its lookups stays phishing.
     """
-    table = KeyedTable(spark, table_path)
+    table = verdict_table(spark, table_path)
 
     def merge(requests: DataFrame, token: str) -> None:
         single = clean_urls(requests).withColumnRenamed("row_id", "first_row_id").fillna("")
         counted = _per_url(single.withColumn("request_count", F.lit(1)))
         labelled = with_blacklist_label(counted, read_blacklist(spark, blacklist_path)).drop("match_json")
-        table.upsert(labelled, ["url"], partial(_per_url, label=F.min("label")), token)
+        table.upsert(labelled, token)
 
     requests = stream_as(spark, landing_path, "lookup_requests", pace.files_per_batch)
     return batches.start(requests, merge, checkpoint, pace)
@@ -60,12 +70,11 @@ def track_confusion(
     spark: SparkSession, landing_path: str, truth: DataFrame, table_path: str, checkpoint: str, pace: Pace = ON_ARRIVAL
 ) -> StreamingQuery:
     """Keep a ``KeyedTable`` of the four confusion counts of arriving ``url, label`` verdicts against the truth."""
-    table = KeyedTable(spark, table_path, buckets=1)
+    table = confusion_table(spark, table_path)
     truth_counts = materialize(label_counts(truth))
 
     def add(verdicts: DataFrame, token: str) -> None:
-        cells = _four_cells(pair_counts(truth_counts, label_counts(verdicts)))
-        table.upsert(cells, ["true_label", "pred_label"], _four_cells, token)
+        table.upsert(pair_counts(truth_counts, label_counts(verdicts)), token)
 
     verdicts = stream_as(spark, landing_path, "external_predictions", pace.files_per_batch)
     return batches.start(verdicts, add, checkpoint, pace)

@@ -24,14 +24,20 @@ def spark():
     return session
 
 
+def _data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -56,9 +62,12 @@ def settings(spark):
     earlier = {}
 
     def change(key, value):
-        earlier.setdefault(key, spark.conf.get(key))
+        earlier.setdefault(key, spark.conf.getAll.get(key))
         spark.conf.set(key, value)
 
     yield change
     for key, value in earlier.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

@@ -118,6 +118,9 @@ def write_odd_tables(folder: Path) -> str:
         matches = [pick([match(pick(urls)), match(urls[0]), "text", None]) for _ in range(pick(range(6)))]
         return pick([{"matches": matches}] * 5 + [{}, {"matches": "[]"}, {"error": None, "matches": matches}])
 
+    def asked():
+        return [urls[0], *(pick(urls) for _ in range(9))]
+
     def stamped(bodies):
         return [(3 * n, START + timedelta(minutes=pick(range(0, 200, 10))), body) for n, body in enumerate(bodies)]
 
@@ -153,6 +156,10 @@ def write_odd_tables(folder: Path) -> str:
             for output in _OUTPUTS * 60
         ]
         + [(1, "lonely", "test", 1, [0.3], None)],
+        "lookup_batches": [
+            (3 * n, START + timedelta(minutes=n), pick([None, [], *(asked() for _ in range(8))]))
+            for n in range(5, 80)
+        ],
         "host_rules": HOST_RULES,
         "net_weights": [],
     }

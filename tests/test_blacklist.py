@@ -10,8 +10,7 @@ from lurescan.jobs.blacklist import check_urls, merge_replies, seed_threat_table
 from lurescan.operators import partitioning
 from lurescan.operators.threat_service import LookupFailed, look_up
 from lurescan.plans.blacklist import request_verdicts
-from lurescan.sources.blacklists import read_blacklist
-from lurescan.sources.keyed_table import KeyedTable
+from lurescan.sources.blacklists import read_blacklist, threat_table
 from lurescan.sources.tables import read_table, small_table, table_path
 from tests.support import physical_plan, rows_of
 
@@ -76,8 +75,8 @@ def test_replies_can_be_merged_in_any_order_and_again(spark, odd_dir, tmp_path):
     seed_threat_table(entries, piecemeal)
     merge_replies(replies.where("response_id < 120"), piecemeal)
 
-    merged = rows_of(KeyedTable(spark, at_once).read())
-    assert rows_of(KeyedTable(spark, piecemeal).read()) == merged
+    merged = rows_of(threat_table(spark, at_once).read())
+    assert rows_of(threat_table(spark, piecemeal).read()) == merged
     assert rows_of(read_blacklist(spark, at_once).drop("entry_id")) == [row[:2] for row in merged]
 
 

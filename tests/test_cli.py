@@ -7,9 +7,10 @@ from lurescan.models.formula import GaussianNaiveBayes
 from lurescan.models.network import CharacterNetwork
 from lurescan.plans.classifiers import vectors
 from lurescan.sources.csv_tables import read_feature_table, read_text_csv, read_typed_csv
-from lurescan.sources.keyed_table import KeyedTable
 from lurescan.sources.snapshots import land_history
 from lurescan.sources.tables import read_table, table_path
+from lurescan.streaming.submissions import hourly_table
+from lurescan.streaming.verdicts import confusion_table, verdict_table
 from tests.support import rows_of, write_table
 
 
@@ -39,7 +40,7 @@ def test_from_plain_lists_to_a_report_on_the_blacklist(spark, small_dir, tmp_pat
 
     for urls in ("asked.csv", "sample", "asked.csv"):
         run("check-urls", urls=tmp_path / urls, blacklist=blacklist, log=log)
-    assert read_typed_csv(spark, str(log)).select("row_id").distinct().count() == 8
+    assert read_typed_csv(spark, str(log)).select("append_no", "source_id").distinct().count() == 8
     run("reconcile", features=features, log=log)
     run("evaluate", truth=features, verdicts=log, report=tmp_path / "report")
     matrix = spark.read.parquet(str(tmp_path / "report/confusion_matrix"))
@@ -85,12 +86,12 @@ def test_streams_against_a_maintained_blacklist_and_a_saved_model(spark, odd_dir
 
     catch_up("ingest-posts", landing=table("ingest_posts"), blacklist=listed, log=tmp_path / "post-log")
     catch_up("track-hours", landing=table("ingest_posts"), blacklist=listed, table=tmp_path / "hours")
-    hours = KeyedTable(spark, str(tmp_path / "hours")).read().collect()
+    hours = hourly_table(spark, str(tmp_path / "hours")).read().collect()
     assert sum(hour.verdict_count for hour in hours) == read_text_csv(spark, str(tmp_path / "post-log")).count()
 
     catch_up("upsert-verdicts", landing=table("lookup_requests"), blacklist=listed, table=tmp_path / "verdicts")
     truth = tmp_path / "truth"
     run("build-evaluation-set", feed=table("feed_snapshots"), crawl=table("crawl_pages"), rules=rules, features=truth)
     catch_up("track-confusion", landing=table("external_predictions"), truth=truth, table=tmp_path / "cells")
-    assert KeyedTable(spark, str(tmp_path / "verdicts")).read().where("label = 0").count() > 0
-    assert KeyedTable(spark, str(tmp_path / "cells")).read().where("pair_count > 0").count() == 4
+    assert verdict_table(spark, str(tmp_path / "verdicts")).read().where("label = 0").count() > 0
+    assert confusion_table(spark, str(tmp_path / "cells")).read().where("pair_count > 0").count() == 4

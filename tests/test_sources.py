@@ -41,15 +41,31 @@ def test_missing_and_ambiguous_columns_fail(spark, headers):
         csv_tables.find_columns(small_table(spark, [], headers), ["url"])
 
 
-@pytest.mark.parametrize(("cell", "is_split"), [('a,"b"', True), ("a\nb", False)])
-def test_a_large_file_is_split_unless_cells_hold_line_breaks(spark, settings, monkeypatch, tmp_path, cell, is_split):
-    monkeypatch.setattr(csv_tables, "LARGEST_UNSPLIT_BYTES", 1_000)
+@pytest.mark.parametrize("columns", [1, 3])
+def test_split_files_give_the_same_rows_or_are_refused(spark, settings, tmp_path, columns):
+    settings(csv_tables.SPLIT_FILES_SETTING, True)
     settings("spark.sql.files.maxPartitionBytes", 1_000)
-    rows = spark.range(0, 500, numPartitions=1).select(F.col("id").alias("row_id"), F.lit(cell).alias("url"))
-    csv_tables.write_csv(rows, str(tmp_path / "table"))
-    table = csv_tables.read_typed_csv(spark, str(tmp_path / "table"))
-    assert rows_of(table) == rows_of(rows) and table.select("url").distinct().count() == 1
-    assert (table.rdd.getNumPartitions() > 1) == is_split
+
+    def round_trip(name, texts):
+        schema = ", ".join(f"c{number} string" for number in range(columns))
+        csv_tables.write_csv(small_table(spark, ([text] * columns for text in texts), schema).coalesce(1), name)
+        return csv_tables.read_text_csv(spark, name)
+
+    one_line = [text for text in [*AWKWARD_TEXTS, "c0"] if not {"\n", "\r"} & set(text)]
+    unmarked = [text for text in one_line if not text.startswith("\ufeff")]
+    readable = [text for text in unmarked if columns > 1 or not text or text.strip(" \0")]
+    table = round_trip(str(tmp_path / "table"), readable)
+    assert rows_of(table) == sorted((text,) * columns for text in readable) and table.rdd.getNumPartitions() > 1
+    for number, text in enumerate(["a\nb", "a\rb", "\ufeffa"] + [" \0"] * (columns == 1)):
+        with pytest.raises(ValueError, match="must be off"):
+            round_trip(str(tmp_path / f"refused-{number}"), [text])
+
+
+def test_a_single_file_is_not_appended_to(spark, tmp_path):
+    (tmp_path / "list.csv").write_text("id\n1\n")
+    with pytest.raises(NotADirectoryError, match="move it into a new folder"):
+        csv_tables.append_csv(spark.range(1), str(tmp_path / "list.csv"))
+    assert (tmp_path / "list.csv").read_text() == "id\n1\n"
 
 
 def test_missing_file_fails(spark, tmp_path):
@@ -89,31 +105,32 @@ def test_a_replacement_that_was_stopped_loses_nothing(spark, tmp_path, failing_m
     assert csv_tables.read_text_csv(spark, f"{path}.replaced/*").count() == 3
 
 
-def add_up(table, rows, token=None):
-    def combine(counts):
-        return counts.groupBy("id").agg(F.sum("count").alias("count"))
+def counts_at(spark, folder):
+    return KeyedTable(spark, str(folder), lambda counts: counts.groupBy("id").agg(F.sum("count").alias("count")))
 
-    table.upsert(rows.withColumn("count", F.lit(1).cast("bigint")), ["id"], combine, token)
+
+def add_up(table, rows, token=None):
+    table.upsert(rows.withColumn("count", F.lit(1)), token)
 
 
-def test_an_upsert_rewrites_only_its_buckets_and_ignores_a_replay(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), buckets=4)
+def test_an_upsert_writes_only_its_own_rows_and_ignores_a_replay(spark, tmp_path):
+    table = counts_at(spark, tmp_path)
     add_up(table, spark.range(0), "empty")
     assert table.read().count() == 0
-    add_up(table, spark.range(50), "all")
+    add_up(table, spark.range(200_000), "all")
     for _ in range(2):
-        add_up(table, spark.range(1), "one")
-    assert rows_of(table.read()) == [(0, 2), *((number, 1) for number in range(1, 50))]
-    assert len(list(max(tmp_path.glob("version-*")).glob("bucket=*"))) == 1
+        add_up(table, spark.range(30), "few")
+    assert rows_of(table.read().groupBy(F.col("count").alias("value")).count()) == [(1, 199_970), (2, 30)]
+    assert spark.read.parquet(str(max(tmp_path.glob("version-*")))).count() == 30
 
 
-def test_a_keyed_table_removes_only_versions_of_its_own_run(spark, tmp_path):
-    add_up(KeyedTable(spark, str(tmp_path)), spark.range(1))
-    later_run = KeyedTable(spark, str(tmp_path))
-    for _ in range(4):
+def test_parts_are_compacted_and_only_versions_of_the_same_run_are_removed(spark, tmp_path):
+    add_up(counts_at(spark, tmp_path), spark.range(1))
+    later_run = counts_at(spark, tmp_path)
+    for _ in range(5):
         add_up(later_run, spark.range(1))
-    assert sorted(int(path.name[-2:]) for path in tmp_path.glob("version-*")) == [1, 4, 5]
-    assert rows_of(later_run.read()) == [(0, 5)]
+    assert sorted(int(path.name[-2:]) for path in tmp_path.glob("version-*")) == [1, 5, 6]
+    assert rows_of(later_run.read()) == [(0, 6)]
 
 
 def test_one_crawl_is_read_from_its_own_folder(spark, small_dir, tmp_path):

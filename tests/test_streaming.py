@@ -11,12 +11,13 @@ from lurescan.plans import feed_sql, inputs, replays_sql
 from lurescan.plans.blacklist_sql import UNREADABLE_POSTS
 from lurescan.plans.classifiers import vectors
 from lurescan.plans.evaluation import truth
-from lurescan.sources.csv_tables import read_text_csv, read_typed_csv
+from lurescan.sources.csv_tables import read_text_csv
 from lurescan.sources.folders import Location
 from lurescan.sources.keyed_table import KeyedTable
 from lurescan.sources.snapshots import land_history
 from lurescan.sources.tables import read_table, table_path
-from lurescan.streaming import feed, submissions, verdicts
+from lurescan.sources.verdict_log import VerdictLog
+from lurescan.streaming import feed, lookups, submissions, verdicts
 from lurescan.streaming.batches import CATCH_UP, Pace
 from tests.support import assert_matches_sql, open_duckdb, rows_of, stop_at_call, write_table
 
@@ -74,7 +75,7 @@ def test_the_watcher_sees_empty_snapshots_returns_and_repeats(spark, tmp_path, a
     def watch():
         stream = feed.watch_feed(spark, at("landing"), listed, at("archive"), at("log"), at("state"), CATCH_UP)
         stream.awaitTermination()
-        return rows_of(read_typed_csv(spark, at("log")).select("snapshot_seq", "url", "match_json_obj", "label"))
+        return rows_of(VerdictLog(spark, at("log")).read().select("source_id", "url", "match_json_obj", "label"))
 
     header = "url,discover_time,target.name"
     (tmp_path / "archive").mkdir()
@@ -104,15 +105,55 @@ def test_a_feed_without_discovery_times_is_only_archived(spark, tmp_path, at, bl
     assert "discover_time" in caplog.text
 
 
+def test_the_watcher_starts_on_an_empty_folder_and_follows_added_moved_and_lost_columns(spark, tmp_path, at, caplog):
+    listed = write_table(tmp_path / "listed.parquet", "threat_entries", [(1, "c", "{}")])
+
+    def watch():
+        stream = feed.watch_feed(spark, at("landing"), listed, at("archive"), at("log"), at("state"), CATCH_UP)
+        stream.awaitTermination()
+
+    for folder in ("landing", "archive"):
+        (tmp_path / folder).mkdir()
+    (tmp_path / "archive/start.csv").write_text("url,discover_time,ip\n")
+    watch()
+    land(tmp_path, 1, "url,discover_time", "a,t")
+    land(tmp_path, 2, "url,discover_time,ip", "a,t,1", "b,t,2")
+    watch()
+    land(tmp_path, 3, "ip,url,discover_time", "1,a,t", "9,b,t", "3,c,t")
+    land(tmp_path, 4, "url,ip", "c,3", "d,4")
+    land(tmp_path, 5, "url,discover_time,ip", "d,t,4", "e,t,5")
+    land(tmp_path, 6, "url,discover_time,ip", "f,t,6")
+    with caplog.at_level(logging.WARNING):
+        watch()
+    archived = [("b", "t", ""), ("b", "t", "9"), ("c", "t", "3"), ("d", "", "4"), ("e", "", "5"), ("f", "t", "6")]
+    assert rows_of(read_text_csv(spark, at("archive"))) == archived
+    logged = VerdictLog(spark, at("log")).read().select("source_id", "url", "label")
+    assert rows_of(logged) == [(2, "b", 1), (3, "b", 1), (3, "c", 0), (6, "f", 1)]
+    assert [record.args[0] for record in caplog.records if "only archived" in record.message] == [4, 5]
+
+
+def test_calls_and_replies_pair_up_in_any_order_across_a_crash(spark, odd_dir, duck, at, run_roughly):
+    paths = at("landing"), table_path(odd_dir, "lookup_responses")
+    run_roughly(
+        "lookup_batches",
+        lambda: lookups.log_reply_verdicts(spark, *paths, at("log"), at("state"), FILE_BY_FILE),
+        stop_at_call(Location, "move_to", 2),
+    )
+    logged = spark.read.parquet(at("log"))
+    assert_matches_sql(logged.drop("match_json_obj"), duck, replays_sql.REPLY_VERDICTS)
+    assert rows_of(logged.selectExpr("label", "match_json_obj = '{}'").distinct()) == [(0, False), (1, True)]
+
+
 def test_the_watcher_survives_a_crash_between_archive_and_log(spark, odd_dir, duck, at, blacklist):
     def watch():
         return feed.watch_feed(spark, at("landing"), blacklist, at("archive"), at("log"), at("state"), Pace(None, 3))
 
     land_history(read_table(spark, odd_dir, "feed_snapshots"), at("landing"))
-    with stop_at_call(feed, "append_csv_once", 4), pytest.raises(StreamingQueryException, match="Stopped"):
+    with stop_at_call(VerdictLog, "append", 2), pytest.raises(StreamingQueryException, match="Stopped"):
         watch().awaitTermination()
     watch().awaitTermination()
-    assert_matches_sql(read_typed_csv(spark, at("log")).drop("request_time"), duck, replays_sql.FEED_VERDICTS)
+    logged = VerdictLog(spark, at("log")).read_source("feed")
+    assert_matches_sql(logged.drop("request_time"), duck, replays_sql.FEED_VERDICTS)
     entries = f"SELECT * EXCLUDE (snapshot_seq) FROM ({feed_sql.FEED_SNAPSHOT_DIFF})"
     assert_matches_sql(read_text_csv(spark, at("archive")), duck, entries)
 
@@ -136,7 +177,8 @@ def test_posts_are_logged_once(spark, duck, at, blacklist, run_roughly):
         lambda: submissions.ingest_posts(spark, at("landing"), blacklist, at("log"), at("state"), FILE_BY_FILE),
         stop_at_call(submissions, "unreadable_posts", 1),
     )
-    assert_matches_sql(read_typed_csv(spark, at("log")).drop("request_time"), duck, replays_sql.POST_VERDICTS)
+    logged = VerdictLog(spark, at("log")).read_source("post")
+    assert_matches_sql(logged.drop("request_time"), duck, replays_sql.POST_VERDICTS)
     assert_matches_sql(spark.read.parquet(submissions.unreadable_path(at("log"))), duck, UNREADABLE_POSTS)
 
 
@@ -147,7 +189,7 @@ def test_late_and_repeated_posts_count_once_in_their_hour(spark, duck, at, black
         lambda: submissions.track_hourly_verdicts(spark, *paths, FILE_BY_FILE),
         after_publishing_a_version(),
     )
-    assert_matches_sql(KeyedTable(spark, at("table")).read(), duck, replays_sql.VERDICT_HOURLY_STREAM)
+    assert_matches_sql(submissions.hourly_table(spark, at("table")).read(), duck, replays_sql.VERDICT_HOURLY_STREAM)
 
 
 def test_requests_are_upserted_once(spark, duck, at, blacklist, run_roughly):
@@ -156,7 +198,7 @@ def test_requests_are_upserted_once(spark, duck, at, blacklist, run_roughly):
         lambda: verdicts.upsert_verdicts(spark, at("landing"), blacklist, at("table"), at("state"), FILE_BY_FILE),
         after_publishing_a_version(),
     )
-    assert_matches_sql(KeyedTable(spark, at("table")).read(), duck, replays_sql.VERDICT_UPSERT_STREAM)
+    assert_matches_sql(verdicts.verdict_table(spark, at("table")).read(), duck, replays_sql.VERDICT_UPSERT_STREAM)
 
 
 def test_verdicts_enter_the_confusion_matrix_once(spark, odd_dir, duck, at, run_roughly):
@@ -166,4 +208,4 @@ def test_verdicts_enter_the_confusion_matrix_once(spark, odd_dir, duck, at, run_
         lambda: verdicts.track_confusion(spark, at("landing"), labels, at("table"), at("state"), FILE_BY_FILE),
         after_publishing_a_version(),
     )
-    assert_matches_sql(KeyedTable(spark, at("table")).read(), duck, replays_sql.DETECTOR_CONFUSION_STREAM)
+    assert_matches_sql(verdicts.confusion_table(spark, at("table")).read(), duck, replays_sql.DETECTOR_CONFUSION_STREAM)
