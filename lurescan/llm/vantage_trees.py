@@ -1,13 +1,18 @@
 """An exact join of 64-bit fingerprints within a Hamming distance, by vantage-point trees (Yianilos, 1993).
 
-The top of the tree is grown from a sample and cuts the fingerprints into shards. Each fingerprint lives in one shard
-and visits those others whose boundaries lie within its reach. Tasks grow the rest of the tree, below their shard.
+The top of a tree is grown from a sample and cuts the fingerprints into shards. Each fingerprint lives in one shard and
+visits those others whose boundaries lie within its reach. Tasks grow the rest of the tree, below their shard.
+
+Over all 64 bits, two in three queries of reach 4 lie so near a node's boundary that they must take both branches. So
+the bits are divided into fields with a tree each. A close pair differs by at most one bit in one of the fields, and in
+that field's tree only one query in three takes both branches.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import count, product
+from itertools import count, pairwise, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +25,29 @@ SHARD_SIZE = 32_768
 _LEAF_SIZE = 32
 _SAMPLED_PER_SHARD = 64
 _MOST_SAMPLED = 1 << 18
-_VISITORS_PER_RESIDENT = 2
+_VISITORS_PER_RESIDENT = 8
 _MOST_PENDING_PAIRS = 1 << 20
 _RESIDENTS, _VISITORS = 0, 1
 
 
+class Field(NamedTuple):
+    """Some bits of a fingerprint, and the distance within them up to which a tree must find all pairs."""
+
+    mask: np.uint64
+    reach: int
+
+
+def fields_for(reach: int) -> list[tuple[Field, Field]]:
+    """For each tree its own field, and then all bits, which it uses where its points agree in the former.
+
+    A pair that is out of reach in every tree's own field differs in more than ``reach`` bits.
+    """
+    reaches = [1] * ((reach + 1) // 2) + [0] * ((reach + 1) % 2)
+    ends = bounds_of(np.add(reaches, 2)).tolist()
+    masks = ((1 << 64 * end // ends[-1]) - (1 << 64 * start // ends[-1]) for start, end in pairwise(ends))
+    return [(Field(np.uint64(mask), own), Field(np.uint64(2**64 - 1), reach)) for mask, own in zip(masks, reaches)]
+
+
 @dataclass
 class Tree:
     """A numbered leaf with its points, or branches with the least and greatest distance of theirs to a vantage."""
@@ -32,36 +55,40 @@ class Tree:
     leaf: int | None = None
     points: np.ndarray | None = None
     vantage: np.uint64 | None = None
+    measured: Field | None = None
     branches: list[tuple[int, int, "Tree"]] = field(default_factory=list)
 
     @classmethod
-    def grow(cls, points: np.ndarray, leaf_size: int, leaves: Iterator[int] | None = None) -> "Tree":
-        """Halve distinct points by their distance to one of them, again and again."""
+    def grow(cls, points: np.ndarray, fields: Sequence[Field], leaf_size: int, leaves: count | None = None) -> "Tree":
+        """Halve distinct points by their distance to one of them, in the first field in which they differ."""
         leaves = leaves or count()
         if len(points) <= leaf_size:
             return cls(leaf=next(leaves), points=points)
         vantage = points[mix(points + np.uint64(len(points))).argmin()]
-        distances = np.bitwise_count(points ^ vantage)
+        differences = points ^ vantage
+        measured = next(candidate for candidate in fields if (differences & candidate.mask).any())
+        distances = np.bitwise_count(differences & measured.mask)
         within = np.cumsum(np.bincount(distances))[:-1]
         radius = int(np.abs(2 * within - len(points)).argmin())
-        near = cls.grow(points[distances <= radius], leaf_size, leaves)
-        far = cls.grow(points[distances > radius], leaf_size, leaves)
-        return cls(vantage=vantage, branches=[(0, radius, near), (radius + 1, 64, far)])
+        near = cls.grow(points[distances <= radius], fields, leaf_size, leaves)
+        far = cls.grow(points[distances > radius], fields, leaf_size, leaves)
+        return cls(vantage=vantage, measured=measured, branches=[(0, radius, near), (radius + 1, 64, far)])
 
     def leaf_count(self) -> int:
         return sum(branch.leaf_count() for _, _, branch in self.branches) or 1
 
-    def visit(self, queries: np.ndarray, reach: int) -> Iterator[tuple["Tree", np.ndarray]]:
-        """Each leaf with the queries for which the triangle inequality allows a point within ``reach`` there."""
+    def visit(self, queries: np.ndarray, *, home_only: bool = False) -> Iterator[tuple["Tree", np.ndarray]]:
+        """Each leaf with the queries for which the triangle inequality allows a point within reach there."""
         if not len(queries):
             return
         if not self.branches:
             yield self, queries
             return
-        distances = np.bitwise_count(queries ^ self.vantage).view(np.int8)
+        reach = 0 if home_only else self.measured.reach
+        distances = np.bitwise_count((queries ^ self.vantage) & self.measured.mask).view(np.int8)
         for least, greatest, branch in self.branches:
             reachable = (distances >= least - reach) & (distances <= greatest + reach)
-            yield from branch.visit(queries.compress(reachable), reach)
+            yield from branch.visit(queries.compress(reachable), home_only=home_only)
 
 
 def hamming_links(fingerprints: DataFrame, reach: int, shard_size: int = SHARD_SIZE) -> DataFrame:
@@ -70,18 +97,24 @@ def hamming_links(fingerprints: DataFrame, reach: int, shard_size: int = SHARD_S
     Every close pair is found, but each task reduces its pairs to one link per fingerprint, so a dense group gives
     links in proportion to its size. Large shards are tiled, and no task holds more than a few times ``shard_size``.
     """
-    layout = _Layout(fingerprints, reach, shard_size)
-    exchange = Exchange(int(layout.first_tile[-1]))
+    share = min(_SAMPLED_PER_SHARD / shard_size, _MOST_SAMPLED / max(fingerprints.count(), 1), 1.0)
+    sample = fingerprints.sample(share, seed=0).toArrow().column(0).to_numpy().view(np.uint64)
+    layouts = [_Layout(fields, sample, shard_size * share) for fields in fields_for(reach)]
+    first_tiles = bounds_of([layout.first_tile[-1] for layout in layouts])
+    exchange = Exchange(int(first_tiles[-1]))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for kind, dealt in layout.deal(batch.column(0).to_numpy().view(np.uint64)).items():
-                tiles, values = zip(*dealt)
-                yield exchange.packets(np.repeat(tiles, list(map(len, values))), [np.concatenate(values)], kind)
+            for layout, first in zip(layouts, first_tiles):
+                for kind, dealt in layout.deal(batch.column(0).to_numpy().view(np.uint64)).items():
+                    tiles, values = zip(*dealt)
+                    tile_of_value = first + np.repeat(tiles, list(map(len, values)))
+                    yield exchange.packets(tile_of_value, [np.concatenate(values)], kind)
 
-    def search(_: int, inbox: Inbox) -> Iterator[pa.RecordBatch]:
+    def search(tile: int, inbox: Inbox) -> Iterator[pa.RecordBatch]:
         if _RESIDENTS in inbox and _VISITORS in inbox:
-            tree = Tree.grow(inbox[_RESIDENTS][0], _LEAF_SIZE)
+            fields = fields_for(reach)[np.searchsorted(first_tiles, tile, "right") - 1]
+            tree = Tree.grow(inbox[_RESIDENTS][0], fields, _LEAF_SIZE)
             one, other = _spanning_links(_close_pairs(tree, inbox[_VISITORS][0], reach)).view(np.int64)
             yield pa.record_batch({"one": one, "other": other})
 
@@ -90,27 +123,25 @@ def hamming_links(fingerprints: DataFrame, reach: int, shard_size: int = SHARD_S
 
 
 class _Layout:
-    """The top of the tree, and for each shard a grid of tiles: blocks of residents by blocks of visitors."""
+    """The top of one tree, and for each shard a grid of tiles: blocks of residents by blocks of visitors."""
 
-    def __init__(self, fingerprints: DataFrame, reach: int, shard_size: int):
-        share = min(_SAMPLED_PER_SHARD / shard_size, _MOST_SAMPLED / max(fingerprints.count(), 1), 1.0)
-        sample = fingerprints.sample(share, seed=0).toArrow().column(0).to_numpy().view(np.uint64)
-        self.tree, self.reach = Tree.grow(sample, _SAMPLED_PER_SHARD), reach
+    def __init__(self, fields: Sequence[Field], sample: np.ndarray, sampled_per_block: float):
+        self.tree = Tree.grow(sample, fields, _SAMPLED_PER_SHARD)
         sampled = np.zeros((2, self.tree.leaf_count()))
         for kind, shard, values in self._assign(sample):
             sampled[kind, shard] = len(values)
-        per_tile = np.array([[shard_size], [shard_size * _VISITORS_PER_RESIDENT]])
-        self.blocks = np.maximum(np.ceil(sampled / share / per_tile), 1).astype(np.int64)
+        per_tile = sampled_per_block * np.array([[1], [_VISITORS_PER_RESIDENT]])
+        self.blocks = np.maximum(np.ceil(sampled / per_tile), 1).astype(np.int64)
         self.first_tile = bounds_of(self.blocks.prod(axis=0))
 
     def _assign(self, values: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
         """The residents and the visitors of each shard. A pair is looked for in the later of its two shards only."""
         values = np.sort(values)
         home = np.empty(len(values), np.int64)
-        for shard, residents in self.tree.visit(values, 0):
+        for shard, residents in self.tree.visit(values, home_only=True):
             home[np.searchsorted(values, residents)] = shard.leaf
             yield _RESIDENTS, shard.leaf, residents
-        for shard, visitors in self.tree.visit(values, self.reach):
+        for shard, visitors in self.tree.visit(values):
             yield _VISITORS, shard.leaf, visitors[home[np.searchsorted(values, visitors)] <= shard.leaf]
 
     def deal(self, values: np.ndarray) -> dict[int, list[tuple[int, np.ndarray]]]:
@@ -127,7 +158,7 @@ class _Layout:
 
 def _close_pairs(tree: Tree, queries: np.ndarray, reach: int) -> Iterator[np.ndarray]:
     """Two-row arrays of the points and queries within reach of each other."""
-    for leaf, visitors in tree.visit(queries, reach):
+    for leaf, visitors in tree.visit(queries):
         for block in np.array_split(visitors, math.ceil(len(visitors) / 2048)):
             close = np.flatnonzero(np.bitwise_count(leaf.points[:, None] ^ block) <= reach)
             if len(close):

@@ -9,7 +9,7 @@ import xxhash
 from lurescan.llm.components import connected_components
 from lurescan.llm.queries import simhash_groups
 from lurescan.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from lurescan.llm.vantage_trees import Tree, hamming_links
+from lurescan.llm.vantage_trees import Tree, fields_for, hamming_links
 from lurescan.sources.tables import small_table
 from tests.llm.corpora import ascii_lower, awkward_rows, bag, documents, prose, rank_of, split_words
 
@@ -88,8 +88,15 @@ def test_no_link_is_lost_at_shard_boundaries_or_in_a_dense_group(spark, shard_si
 
 def test_triangle_bounds_prune_most_leaves():
     points = np.random.default_rng(1).integers(0, 2**64, 30_000, np.uint64)
-    compared = sum(len(leaf.points) * len(some) for leaf, some in Tree.grow(points, 32).visit(points[:200], 4))
-    assert compared < 0.25 * 200 * len(points)
+    trees = [Tree.grow(points, fields, 32) for fields in fields_for(4)]
+    compared = sum(len(leaf.points) * len(some) for tree in trees for leaf, some in tree.visit(points[:200]))
+    assert compared < 0.05 * 200 * len(points)
+
+
+@pytest.mark.parametrize("reach", range(9))
+def test_some_tree_reaches_every_close_pair(reach):
+    own = [fields[0] for fields in fields_for(reach)]
+    assert sum(int(field.mask) for field in own) == 2**64 - 1 and sum(field.reach + 1 for field in own) == reach + 1
 
 
 def test_components_of_a_long_chain_a_hub_and_repeated_links(spark):
