@@ -13,7 +13,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurescan.llm.corpus import KEY, keyed_texts
@@ -22,6 +22,7 @@ from lurescan.llm.storing import store
 from lurescan.llm.words import Words, text_batches
 from lurescan.operators.arrays import sum_over_partitions
 from lurescan.sources.scratch import cached
+from lurescan.sources.tables import small_table
 
 _BATCH_BYTES = 500_000
 _COUNT_BANDS = 6
@@ -133,6 +134,16 @@ class QualityClassifier:
         examples.discard()
         return cls(features, method.weights(*state))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new Parquet folder."""
+        row = (self.features.longest, self.features.bits, self.weights)
+        small_table(spark, [row], "longest int, bits int, weights array<double>").write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityClassifier":
+        longest, bits, weights = spark.read.parquet(path).first()
+        return cls(HashedNgrams(longest, bits), np.array(weights))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id, score`` for each row: the probability of label 1. Null and empty texts get the intercept's."""
         features, weights = self.features, docs.sparkSession.sparkContext.broadcast(self.weights)

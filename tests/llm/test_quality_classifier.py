@@ -43,14 +43,15 @@ def test_held_out_accuracy_beats_the_majority_class(spark, medium_dir, corpus_du
     assert accuracy >= 0.9 and accuracy > majority
 
 
-def test_the_model_depends_neither_on_partitions_nor_on_repeats_and_scores_awkward_rows(spark):
+def test_the_model_depends_neither_on_partitions_nor_on_repeats_and_scores_awkward_rows(spark, tmp_path):
     rows = [(n, prose(n, 40, 60).replace(" ", " " if n % 2 else "$$$ ")) for n in range(200)] + awkward_rows()
     given = [(n, n % 2) for n in range(160)] + [(9001, 0), (9008, 1), (9008, 0), (None, 1), (170, None), (171, 7)]
     docs, method = documents(spark, rows), Ftrl(epochs=2, max_examples=150, shard_examples=60)
     classifier = QualityClassifier.train(docs, labels(spark, given), method=method)
     again = QualityClassifier.train(docs.union(docs).repartition(5), labels(spark, given * 2), method=method)
     assert np.array_equal(classifier.weights, again.weights)
-    scores = classifier.score(docs).collect()
+    classifier.save(spark, str(tmp_path / "model"))
+    scores = QualityClassifier.load(spark, str(tmp_path / "model")).score(docs).collect()
     assert bag(row[:1] for row in scores) == bag(row[:1] for row in rows)
     assert all(0 <= row.score <= 1 for row in scores)
     assert all(round(row.score) == row.doc_id % 2 for row in scores if row.doc_id in range(160, 200))
