@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences: quality rules, two kinds of dedup, decontamination and packing.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. All but the last return documents.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. All but the last return documents,
+with whatever columns they came with; ``n_chars`` follows a changed text. An empty table gives an empty result. A null
+text counts as empty, a null source as one more host, and a null id as larger than all others.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,27 +18,39 @@ from lurescan.llm.substring_dedup import remove_repeated_windows
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive and depleted documents, and the boilerplate lines of the others."""
+    """Drop short, repetitive and depleted documents, and the boilerplate lines of the others.
+
+    Empty texts are short. Repeated rows share their verdict.
+    """
     return apply_quality_rules(docs)
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    All empty texts are one group, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 or more words that an earlier document has too, and drop documents that have no text left."""
+    """Cut passages of 50 or more words that an earlier document has too, and drop documents that have no text left.
+
+    Texts that were empty before stay, and rows with equal ids cut nothing from each other.
+    """
     return remove_repeated_windows(docs, drop_emptied=True)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the data folder's benchmark."""
+    """Drop the documents that hold an item of the data folder's benchmark, with their repeats. Empty texts stay."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and place their pieces in sequences of 2,048 tokens."""
+    """Tokenise the documents and place their pieces in sequences of 2,048 tokens.
+
+    Every row is packed, also a repeated one, and an empty text is its end token alone.
+    """
     return pack_documents(docs, default_tokenizer(), END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
 
 
