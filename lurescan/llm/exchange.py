@@ -9,7 +9,7 @@ import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import accumulate, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lurescan.llm.kernels import changes, stable_order
+from lurescan.llm.kernels import changes
 from lurescan.session import shuffle_width
 
 PACKETS = "route long, kind int, payload binary"
@@ -40,34 +40,44 @@ def pack(columns: Columns, compressor: zstandard.ZstdCompressor | None = None) -
     stream = (compressor or zstandard.ZstdCompressor(level=1)).compressobj()
     parts = [stream.compress(struct.pack(_TABLE_HEAD, len(columns[0]), len(columns)))]
     for column in columns:
-        kind = {"uint64": "u", "float64": "f"}.get(column.dtype.name, "i")
+        kind = column.dtype.kind if column.itemsize == 8 else "i"
         bits = np.ascontiguousarray(column, f"<{kind}8").view(np.uint64)
-        least = bits.min() if len(bits) else np.uint64(0)
-        rises = bool((bits[1:] >= bits[:-1]).all())
-        rest = bits - least
+        least, most = (bits.min(), bits.max()) if len(bits) else (0, 0)
+        rises = bool(least < most and bits[0] == least and (bits[1:] >= bits[:-1]).all())
+        rest = bits - least if least < most else bits[:0]
         if rises:
-            rest[1:] = bits[1:] - bits[:-1]
-        width = (int(rest.max(initial=0)).bit_length() + 7) // 8
+            np.subtract(bits[1:], bits[:-1], out=rest[1:])
+        width = (int(rest.max() if rises else most - least).bit_length() + 7) // 8
         parts.append(stream.compress(struct.pack(_COLUMN_HEAD, kind.encode(), rises, width, least)))
-        for plane in rest.view(np.uint8).reshape(-1, 8).T[:width]:
+        for plane in _byte_planes(rest)[:width]:
             parts += [stream.compress(plane.copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*parts, stream.flush()])
 
 
-def unpack(payload: bytes, decompressor: zstandard.ZstdDecompressor | None = None) -> list[np.ndarray]:
-    """The columns that were packed, as 64-bit numbers."""
-    data = (decompressor or zstandard.ZstdDecompressor()).decompressobj().decompress(payload)
-    (size, count), place = struct.unpack_from(_TABLE_HEAD, data), struct.calcsize(_TABLE_HEAD)
-    columns = []
-    for _ in range(count):
-        kind, rises, width, least = struct.unpack_from(_COLUMN_HEAD, data, place)
-        place += struct.calcsize(_COLUMN_HEAD)
-        rest = np.zeros(size, np.uint64)
-        for plane in rest.view(np.uint8).reshape(-1, 8).T[:width]:
-            plane[:] = np.frombuffer(data, np.uint8, size, place)
-            place += size
-        columns.append(((np.cumsum(rest) if rises else rest) + np.uint64(least)).view(f"<{kind.decode()}8"))
-    return columns
+def unpack(payloads: Sequence[bytes], first_column: int = 0) -> list[np.ndarray]:
+    """The columns from ``first_column`` on of alike tables that were packed, one below the other, as 64-bit numbers."""
+    decompressor = zstandard.ZstdDecompressor()
+    tables = [decompressor.decompressobj().decompress(payload) for payload in payloads]
+    sizes, counts = zip(*(struct.unpack_from(_TABLE_HEAD, data) for data in tables))
+    columns, kinds = [np.zeros(sum(sizes), np.uint64) for _ in range(first_column, counts[0])], {}
+    for data, (start, end) in zip(tables, pairwise(accumulate(sizes, initial=0))):
+        place = struct.calcsize(_TABLE_HEAD)
+        for number in range(-first_column, len(columns)):
+            kinds[number], rises, width, least = struct.unpack_from(_COLUMN_HEAD, data, place)
+            planes = np.frombuffer(data, np.uint8, width * (end - start), place + struct.calcsize(_COLUMN_HEAD))
+            place += struct.calcsize(_COLUMN_HEAD) + len(planes)
+            if number >= 0:
+                bits = columns[number][start:end]
+                for target, plane in zip(_byte_planes(bits), planes.reshape(width, end - start)):
+                    target[:] = plane
+                if rises:
+                    np.cumsum(bits, out=bits)
+                bits += np.uint64(least)
+    return [bits.view(f"<{kinds[number].decode()}8") for number, bits in enumerate(columns)]
+
+
+def _byte_planes(bits: np.ndarray) -> np.ndarray:
+    return bits.view(np.uint8).reshape(-1, 8).T
 
 
 def parcel(shard: int, columns: Columns, kind: int = 0) -> pa.RecordBatch:
@@ -77,7 +87,7 @@ def parcel(shard: int, columns: Columns, kind: int = 0) -> pa.RecordBatch:
 
 def open_parcel(payload: bytes) -> list[np.ndarray]:
     """The columns of a ``parcel``."""
-    return unpack(payload)[1:]
+    return unpack([payload], first_column=1)
 
 
 def _packet_rows(routes: list[int], kind: int, payloads: list[bytes]) -> pa.RecordBatch:
@@ -116,13 +126,13 @@ class Exchange:
         return strides
 
     def _split(self, stride: int, kind: int, columns: Columns) -> pa.RecordBatch:
-        span = columns[0] // stride
-        if (span[1:] < span[:-1]).any():
-            order = stable_order(span)
-            span, columns = span[order], [column[order] for column in columns]
+        span = columns[0] // stride if stride > 1 else columns[0]
+        # The spans of a batch lie within FAN_OUT of each other, and NumPy sorts 16-bit numbers in linear time.
+        order = np.argsort(span.astype(np.uint16), kind="stable")
+        span = span[order]
         compressor, routes, payloads = zstandard.ZstdCompressor(level=1), [], []
         for start, end in pairwise([*np.flatnonzero(changes(span)), len(span)]):
-            payloads.append(pack([column[start:end] for column in columns], compressor))
+            payloads.append(pack([column.take(order[start:end]) for column in columns], compressor))
             # Any shard of a span can pass the span's records on, so all of them share that work.
             first = int(span[start]) * stride
             routes.append(first + zlib.crc32(payloads[-1]) % min(stride, self.shards - first))
@@ -151,8 +161,4 @@ def _open(packets: Iterable[tuple[int, int, pa.Scalar]], first_column: int) -> I
     payloads = defaultdict(list)
     for _, kind, payload in packets:
         payloads[kind].append(payload.as_py())
-    decompressor, inbox = zstandard.ZstdDecompressor(), {}
-    for kind in sorted(payloads):
-        tables = [unpack(payload, decompressor)[first_column:] for payload in sorted(payloads[kind])]
-        inbox[kind] = [np.concatenate(pieces) for pieces in zip(*tables)]
-    return inbox
+    return {kind: unpack(sorted(payloads[kind]), first_column) for kind in sorted(payloads)}

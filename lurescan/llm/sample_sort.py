@@ -25,12 +25,15 @@ _SUMMARY = 99
 
 @dataclass(frozen=True)
 class Records:
-    """Records of one kind. Their ``key`` is compared with the columns ``against`` of the splitters."""
+    """Records of one kind, whose ``key`` is compared with the columns ``against`` of the splitters.
+
+    ``columns`` makes the records with some numbers, as a wave sends only part of them.
+    """
 
     kind: int
     key: Columns
     against: slice
-    columns: Columns
+    columns: Callable[[np.ndarray], Columns]
 
 
 @dataclass(frozen=True)
@@ -87,7 +90,7 @@ def sample_sort(blocks: DataFrame, plan: SortPlan, candidates: int, shards: int,
                     if records.kind not in ladders:
                         ladders[records.kind] = _Ladder(splitters.value[records.against])
                     rows, shard = ladders[records.kind].place(records.key, first, end)
-                    yield exchange.packets(shard, [column[rows] for column in records.columns], records.kind)
+                    yield exchange.packets(shard, records.columns(rows), records.kind)
 
         finished = exchange.deliver(blocks.mapInArrow(send, PACKETS), finish, PACKETS)
         return store(finished, "sorted-shards", packed=True, partition_by=("kind",))

@@ -26,7 +26,7 @@ from lurescan.session import task_slots
 SHARD_SIZE = 1 << 20
 _SHARDS_PER_BLOCK = 2
 # One wave of a sort holds records for this share of the bytes, unless that would leave cores idle.
-_WAVE_SHARE = 0.25
+_WAVE_SHARE = 0.5
 _SYMBOLS, _LAYOUT, _REPLIES = range(3)
 
 
@@ -133,12 +133,12 @@ class _Sorter:
 
         def records(block: int, columns: Columns) -> Iterator[Records]:
             symbols, counts, ranks = columns
-            prefixes = RollingHash()(symbols.view(np.uint64), self.depth)
+            prefixes = hash_windows(symbols.view(np.uint64), self.depth)
             for residue in range(3):
                 places = residue + 3 * np.flatnonzero(counts[residue::3])
                 yield _suffixes(block, symbols, ranks, residue, places, prefixes)
 
-        symbols = _of_kind(blocks, _SYMBOLS)
+        symbols, hash_windows = _of_kind(blocks, _SYMBOLS), RollingHash()
         names = store(symbols.mapInArrow(name_by_value, PACKETS), "names", packed=True)
         return self._merge(self._with_sample_ranks(symbols, self._rank(names, 1)), 0, records, finish)
 
@@ -185,7 +185,7 @@ class _Sorter:
 
         def records(block: int, columns: Columns) -> Iterator[Records]:
             key = keys(block, columns)
-            yield Records(0, key, slice(None), [*key[3:], *key[:3]])
+            yield Records(0, key, slice(None), lambda rows: [column[rows] for column in (*key[3:], *key[:3])])
 
         def finish(shard: int, inbox: Inbox) -> tuple[list[pa.RecordBatch], list[int]]:
             triples = inbox[0][2:]
@@ -253,7 +253,7 @@ def _sampled(size: int) -> np.ndarray:
 
 def _triples(symbols: np.ndarray, places: np.ndarray) -> Columns:
     padded = np.append(symbols, [0, 0, 0])
-    return [padded[places + shift] for shift in range(3)]
+    return [padded[shift:][places] for shift in range(3)]
 
 
 def _by_residue(values: np.ndarray) -> np.ndarray:
@@ -280,14 +280,23 @@ def _suffixes(
 ) -> Records:
     """Suffixes of one residue: block, place, the ranks at its two shifts, the symbols before these, and ``extra``."""
     shifts, padded = _shifts_of(residue), np.append(symbols, 0)
-    columns = [
-        np.full(len(places), block),
-        places,
-        *(_rank_at(ranks, places + shift, (residue + shift) % 3) for shift in shifts),
-        *(padded[places + shift] for shift in range(shifts[-1])),
-        *(column[places] for column in extra),
-    ]
-    return Records(residue, _key(columns, residue, shifts[0]), slice(0, 1) if residue else slice(1, 3), columns)
+
+    def rank_after(shift: int, starts: np.ndarray) -> np.ndarray:
+        return _rank_at(ranks, starts + shift, (residue + shift) % 3)
+
+    def columns(rows: np.ndarray) -> Columns:
+        starts = places[rows]
+        return [
+            np.full(len(starts), block),
+            starts,
+            *(rank_after(shift, starts) for shift in shifts),
+            *(padded[shift:][starts] for shift in range(shifts[-1])),
+            *(column[starts] for column in extra),
+        ]
+
+    if residue:
+        return Records(residue, [rank_after(0, places)], slice(0, 1), columns)
+    return Records(residue, [symbols[places], rank_after(1, places)], slice(1, 3), columns)
 
 
 def _key(columns: Columns, residue: int, shift: int) -> Columns:

@@ -3,12 +3,12 @@
 Suffix sorting moves about fifty bytes for each byte of text, so two lossless steps come first. Winnowing (Schleimer et
 al., 2003) gives each string of the wanted length an anchor that depends on its bytes alone; a string whose anchor is
 unique in the corpus can't occur twice. The remaining stretches are cut into pieces at places that their content
-decides, and equal pieces are sorted once, with their count. The suffix array of all those pieces finds the repeats.
+decides, and equal pieces become one, with their count. The suffix array then finds the repeats among the pieces that
+still share an anchor.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +29,9 @@ from lurescan.operators.partitioning import lookup_join
 REPEAT_BYTES = 200
 _HASHED_BYTES = 256_000
 _SENT_BYTES = 8 << 20
-# Pieces start at one in 2**_CUT_BITS places, and after _LONGEST_PIECE places at the latest.
-_CUT_BITS = 10
+# Pieces start with one anchor in so many. Longer ones are cut again, and none has many more starts than the last.
+_ANCHORS_PER_PIECE = 32
+_LONG_PIECE = 1 << 10
 _LONGEST_PIECE = 1 << 16
 _ANCHORS, _SETTLED = 1, 2
 _PIECE = ("piece_high", "piece_low")
@@ -74,9 +75,13 @@ def _removed_spans(docs: DataFrame, length: int, shard_size: int) -> DataFrame:
     pieces.discard()
 
     copied = distinct.rows.where("copies > 1").select(*KEY, F.lit(0), F.length("data"))
-    found = repeated_spans(distinct.rows, length, shard_size).union(copied)
+    as_texts = distinct.rows.select(*KEY, F.col("data").alias("text"))
+    related = store(join_results(distinct.rows, _suspect_starts(length, exchange, as_texts), "left_semi"), "related")
+    found = repeated_spans(related.rows, length, shard_size).union(copied)
     per_piece = found.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end"))).toDF(*_PIECE, "spans")
-    placed = lookup_join(places, per_piece, _PIECE, "inner").select(*KEY, "offset", F.inline("spans"))
+    # Between two stored tables, Spark can split the partition of a piece with very many copies.
+    placed = lookup_join(places, store(per_piece, "piece-spans").rows, _PIECE, "inner")
+    placed = placed.select(*KEY, "offset", F.inline("spans"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,6 +91,7 @@ def _removed_spans(docs: DataFrame, length: int, shard_size: int) -> DataFrame:
     packets = placed.sortWithinPartitions(*placed.columns).mapInArrow(send, PACKETS)
     removed = store(gather_spans(exchange, packets), "removed-spans").rows
     distinct.discard()
+    related.discard()
     return removed
 
 
@@ -103,7 +109,10 @@ def _suspect_starts(length: int, exchange: Exchange, texts: DataFrame) -> DataFr
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hash_windows = RollingHash()
         for batch in text_batches(batches, _SENT_BYTES):
-            found = [_anchors(some, length, hash_windows) for some in text_batches([batch], _HASHED_BYTES)]
+            found = []
+            for some in text_batches([batch], _HASHED_BYTES):
+                text, *runs = _anchors(some["text"], length, hash_windows)
+                found.append([*(some[name].to_numpy()[text] for name in KEY), *runs])
             ids, digests, starts, counts, hashes = columns = list(map(np.concatenate, zip(*found)))
             is_first, twice = _occurrences(hashes)
             shard = exchange.shard_of(mix(hashes[is_first]))
@@ -120,13 +129,13 @@ def _suspect_starts(length: int, exchange: Exchange, texts: DataFrame) -> DataFr
     return gather_spans(exchange, exchange.deliver(texts.mapInArrow(send, PACKETS), count, PACKETS))
 
 
-def _anchors(batch: pa.RecordBatch, length: int, hash_windows: RollingHash) -> list[np.ndarray]:
-    """For each run of strings with the same anchor: its document's key, its first start, its size and that hash.
+def _anchors(texts: pa.Array, length: int, hash_windows: RollingHash) -> list[np.ndarray]:
+    """For each run of strings with the same anchor: its text, its first start, its size and that hash.
 
     The anchor is the leftmost substring with the least upper half of its hash. Equal strings so have equal anchors,
     at different places.
     """
-    data, bounds = bytes_of(batch["text"])
+    data, bounds = bytes_of(texts)
     choices, low = _anchor_choices(length), np.uint64(0xFFFFFFFF)
     hashes = hash_windows(data, length - choices + 1)
     least, reach = hashes & ~low | np.arange(len(hashes), dtype=np.uint64), 1
@@ -139,8 +148,7 @@ def _anchors(batch: pa.RecordBatch, length: int, hash_windows: RollingHash) -> l
     text = np.searchsorted(bounds, firsts, "right") - 1
     sizes = np.minimum(np.diff(firsts, append=len(least)), bounds[text + 1] - length + 1 - firsts)
     firsts, text, sizes = firsts[sizes > 0], text[sizes > 0], sizes[sizes > 0]
-    keys = [batch[name].to_numpy()[text] for name in KEY]
-    return [*keys, firsts - bounds[text], sizes, hashes[least[firsts] & low]]
+    return [text, firsts - bounds[text], sizes, hashes[least[firsts] & low]]
 
 
 def _occurrences(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -154,29 +162,38 @@ def _occurrences(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _cut_pieces(suspects: DataFrame, length: int) -> DataFrame:
     """Overlapping pieces of the texts such that each suspect string lies in exactly one, with their 128-bit hashes."""
-    fields = pa.schema({**dict.fromkeys([*KEY, "offset", *_PIECE], pa.int64()), "data": pa.binary()})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hash_windows = RollingHash()
-        for batch in text_batches(batches, _SENT_BYTES):
-            rows = []
-            for id_, digest, text, spans in zip(*batch.to_pydict().values()):
-                for span in spans:
-                    stretch = text[span["start"] : span["end"] + length - 1]
-                    for start, end in pairwise(_cuts(stretch, length, hash_windows)):
-                        data = stretch[start : end + length - 1]
-                        halves = np.frombuffer(xxhash.xxh3_128_digest(data), np.int64).tolist()
-                        rows.append((id_, digest, span["start"] + start, *halves, data))
-            yield pa.record_batch(list(map(list, zip(*rows))), fields)
-
-    texts = suspects.select(*KEY, F.col("text").cast("binary"), "spans")
-    return texts.mapInArrow(cut, "id long, digest long, offset long, piece_high long, piece_low long, data binary")
-
-
-def _cuts(stretch: bytes, length: int, hash_windows: RollingHash) -> list[int]:
-    """The first start of each piece of a stretch, followed by the stretch's number of starts."""
-    hashes = hash_windows(np.frombuffer(stretch, np.uint8), length)
-    chosen = np.flatnonzero(hashes >> (64 - _CUT_BITS) == 0)
-    apart = chosen[np.diff(chosen, prepend=0) >= length].tolist()
-    forced = (range(start, end, _LONGEST_PIECE) for start, end in pairwise([0, *apart, len(hashes)]))
-    return [*(cut for cuts in forced for cut in cuts), len(hashes)]
+        for batch in text_batches(batches, _HASHED_BYTES):
+            stretch, starts, sizes, hashes = _anchors(batch["text"], length, hash_windows)
+            firsts = _piece_starts(starts, sizes, mix(hashes), length)
+            stretch, starts, ends = stretch[firsts], starts[firsts], starts[firsts] + np.add.reduceat(sizes, firsts)
+            texts = batch["text"].to_pylist()
+            data = [texts[row][start : end + length - 1] for row, start, end in zip(stretch, starts, ends)]
+            halves = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, data)), np.int64).reshape(-1, 2).T
+            ids, digests, offsets = (batch[name].to_numpy()[stretch] for name in (*KEY, "start"))
+            yield pa.record_batch([ids, digests, offsets + starts, *halves, data], [*KEY, "offset", *_PIECE, "data"])
+
+    stretches = suspects.select(*KEY, F.col("text").cast("binary"), F.inline("spans"))
+    place, size = (F.col("start") + 1).cast("int"), (F.col("end") - F.col("start") + length - 1).cast("int")
+    stretches = stretches.select(*KEY, "start", F.substring("text", place, size).alias("text"))
+    return stretches.mapInArrow(cut, "id long, digest long, offset long, piece_high long, piece_low long, data binary")
+
+
+def _piece_starts(starts: np.ndarray, sizes: np.ndarray, anchors: np.ndarray, length: int) -> np.ndarray:
+    """The runs with which pieces start, chosen by their anchors so that copies are cut alike.
+
+    A long piece is cut again wherever its least anchor recurs, which turns periodic text into equal pieces.
+    """
+    opens = (starts == 0) | changes(starts // _LONGEST_PIECE)
+    chosen = np.flatnonzero(opens | (anchors % _ANCHORS_PER_PIECE == 0))
+    opens[chosen[1:][np.diff(starts[chosen]) >= length]] = True
+
+    firsts, piece = np.flatnonzero(opens), np.cumsum(opens) - 1
+    is_long = np.add.reduceat(sizes, firsts) > _LONG_PIECE
+    recurring = np.flatnonzero(is_long[piece] & (anchors == np.minimum.reduceat(anchors, firsts)[piece]))
+    number = np.arange(len(recurring)) - np.searchsorted(piece[recurring], piece[recurring])
+    period = np.maximum(np.diff(starts[recurring], prepend=0), 1)
+    opens[recurring[(number > 0) & (number % -(-length // period) == 0)]] = True
+    return np.flatnonzero(opens)

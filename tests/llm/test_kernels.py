@@ -63,7 +63,7 @@ def test_regrouped_batches_keep_all_rows_within_their_bound(batches, most_bytes)
 def test_packing_loses_nothing(rows):
     columns = [np.array([row[place] for row in rows], kind) for place, kind in enumerate(("i8", "u8", "f8"))]
     columns += [np.sort(columns[1]), np.arange(len(rows), dtype=np.int32)]
-    assert [column.tolist() for column in packets.unpack(packets.pack(columns))] == [c.tolist() for c in columns]
+    assert [column.tolist() for column in packets.unpack([packets.pack(columns)])] == [c.tolist() for c in columns]
 
 
 @pytest.mark.parametrize("fan_out", [1024, 3])

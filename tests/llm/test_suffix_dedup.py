@@ -77,7 +77,8 @@ def test_awkward_rows_and_strings_around_the_length(spark):
 
 
 def test_screening_and_cutting_lose_no_repeat(spark, monkeypatch):
-    for name, value in {"_CUT_BITS": 4, "_LONGEST_PIECE": 40, "_SENT_BYTES": 700, "_HASHED_BYTES": 200}.items():
+    small_pieces = {"_ANCHORS_PER_PIECE": 4, "_LONG_PIECE": 30, "_LONGEST_PIECE": 300}
+    for name, value in (small_pieces | {"_SENT_BYTES": 700, "_HASHED_BYTES": 200}).items():
         monkeypatch.setattr(suffix_dedup, name, value)
     assert_as_brute_force(spark, list(enumerate(repetitive_texts())), 16, 500)
 
