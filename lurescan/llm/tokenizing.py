@@ -7,17 +7,19 @@ import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
 from lurescan.llm.kernels import bounds_of, ranges
-from lurescan.llm.words import SPACE, bytes_of, cut_at
+from lurescan.llm.words import bytes_of, cut_at
 
 _MOST_REMEMBERED = 600_000
 _PIECES_PER_CALL = 512
+_WHITE_SPACE, _PUNCTUATION = " \t\n\r", ".,;:!?"
 
 
 class BatchEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
-    A plain byte-level tokenizer never joins a visible ASCII character to a following space. Texts are cut there, and
-    each distinct piece is encoded once and remembered, which is several times faster. Other tokenizers get whole texts.
+    A plain byte-level tokenizer never joins a visible character to following white space, nor a letter to punctuation.
+    Texts are cut there, and each distinct piece is encoded once and remembered, which is several times faster. Other
+    tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -34,7 +36,7 @@ class BatchEncoder:
             return np.fromiter(chain.from_iterable(each), np.uint32), bounds_of(np.array([len(ids) for ids in each]))
         data, text_bounds = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == SPACE) & (data[:-1] > SPACE) & (data[:-1] < 0x7F)
+        is_cut[1:-1] = _ends_token(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = cut_at(data, cuts).dictionary_encode()
@@ -45,7 +47,7 @@ class BatchEncoder:
 
     def _splits_at_spaces(self) -> bool:
         splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
-        model = self._tokenizer.model
+        model, cut_before = self._tokenizer.model, _WHITE_SPACE + _PUNCTUATION
         return (
             self._tokenizer.normalizer is None
             and isinstance(splitter, pre_tokenizers.ByteLevel)
@@ -54,8 +56,8 @@ class BatchEncoder:
             and not getattr(model, "continuing_subword_prefix", None)
             and not getattr(model, "end_of_word_suffix", None)
             and all(model.token_to_id(byte) is not None for byte in splitter.alphabet())
-            and all(token.content.isascii() and " " not in token.content and not token.rstrip for token in added)
-            and not any(token.lstrip for token in added)
+            and all(token.content.isascii() and set(token.content).isdisjoint(cut_before) for token in added)
+            and not any(token.lstrip or token.rstrip or token.single_word for token in added)
         )
 
     def _byte_lengths(self) -> np.ndarray:
@@ -79,9 +81,21 @@ class BatchEncoder:
         ids = []
         for start in range(0, len(new), _PIECES_PER_CALL):
             some = [piece.decode() for piece in new[start : start + _PIECES_PER_CALL]]
-            ids += self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False).ids
+            ids += self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
         ids = np.array(ids, np.uint32)
         ends = np.searchsorted(bounds_of(self._token_bytes[ids]), np.cumsum(list(map(len, new)), dtype=np.int64))
         self._bounds = np.concatenate([self._bounds, len(self._ids) + ends])
         self._ids = np.concatenate([self._ids, ids])
         return found
+
+
+def _ends_token(data: np.ndarray) -> np.ndarray:
+    """For each byte but the last, whether it is sure that no token holds both it and the next."""
+
+    def next_is(characters: str) -> np.ndarray:
+        return np.logical_or.reduce([data[1:] == byte for byte in characters.encode()])
+
+    # Visible are the printing ASCII characters and all from U+00C0 to U+07FF, which take two bytes.
+    is_visible = (data > 0x20) & (data < 0x7F) | np.roll((data >= 0xC3) & (data <= 0xDF), 1)
+    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    return is_visible[:-1] & next_is(_WHITE_SPACE) | is_letter[:-1] & next_is(_PUNCTUATION)

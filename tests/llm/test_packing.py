@@ -62,7 +62,7 @@ def test_batch_encoding_equals_the_tokenizer(file, monkeypatch):
     monkeypatch.setattr(tokenizing, "_MOST_REMEMBERED", 50)
     definition = Path(os.environ["TOKENIZER_DIR"], file).read_text(encoding="utf-8")
     encode, tokenizer = tokenizing.BatchEncoder(definition), Tokenizer.from_str(definition)
-    parts = st.sampled_from([" ", " ", "\n", "\t", "the", "'s", "'", "é", "7", "!", " ", "\x85", "😀", "<|endoftext|>"])
+    parts = st.sampled_from([*"  \n\t\r'é7!.\u00a0\x85😀", "the", "'s", "<|endoftext|>"])
 
     @settings(max_examples=300, deadline=None, derandomize=True, database=None)
     @given(st.lists(st.lists(parts, max_size=12).map("".join), min_size=1, max_size=4))
