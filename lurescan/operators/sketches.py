@@ -12,6 +12,9 @@ from lurescan.operators.profiling import column_name, long_values, zero_counts
 _LOG_SKETCH_SIZE = 14
 _QUANTILE_ACCURACY = 10_000
 
+# The sketches of all partitions are first merged into so many, so that no task receives every one.
+_MERGING_LANES = 512
+
 
 def approximate_distinct_counts(
     datasets: DataFrame, names: Sequence[str], columns: Sequence[str], union_name: str = "both"
@@ -24,7 +27,7 @@ def approximate_distinct_counts(
     sketches = (
         datasets.select("dataset", F.posexplode(hashes).alias("column_no", "hash"), F.lit(1).alias("count"))
         .unionByName(zero_counts(datasets.sparkSession, names, columns), allowMissingColumns=True)
-        .groupBy("dataset", "column_no")
+        .groupBy("dataset", "column_no", F.spark_partition_id() % _MERGING_LANES)
         .agg(F.sum("count").alias("rows"), F.theta_sketch_agg("hash", _LOG_SKETCH_SIZE).alias("sketch"))
     )
     return (

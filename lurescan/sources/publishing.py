@@ -9,6 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+from lurescan.session import run_concurrently
 from lurescan.sources.folders import Location
 
 Writer = Callable[[str], object]
@@ -31,8 +32,7 @@ def append_once(spark: SparkSession, path: str, token: str, write: Writer) -> No
     staged = table / f"_appends/{token}"
     if not staged.exists():
         publish_new(staged, write)
-    for name in staged.names():
-        (staged / name).move_to(table / name)
+    run_concurrently(spark, lambda name: (staged / name).move_to(table / name), staged.names())
 
 
 def replace(spark: SparkSession, path: str, write: Writer) -> None:
