@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lurescan.llm.kernels import changes
-from lurescan.session import shuffle_width
+from lurescan.session import task_slots
 
 PACKETS = "route long, kind int, payload binary"
 FAN_OUT = 1024
-_SHARDS_PER_TASK = 16
+_SHARDS_PER_TASK = 6
 
 Columns = Sequence[np.ndarray]
 Inbox = dict[int, list[np.ndarray]]
@@ -151,7 +151,7 @@ class Exchange:
             for route, arrived in groupby(rows, itemgetter(0)):
                 yield from work(route, _open(arrived, first_column))
 
-        tasks = min(self.shards, max(shuffle_width(packets.sparkSession), self.shards // _SHARDS_PER_TASK))
+        tasks = min(self.shards, max(2 * task_slots(packets.sparkSession), self.shards // _SHARDS_PER_TASK))
         dealt = packets.repartitionById(tasks, (F.col("route") % tasks).cast("int"))
         return dealt.sortWithinPartitions("route").mapInArrow(receive, schema)
 

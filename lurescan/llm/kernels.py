@@ -46,18 +46,25 @@ def stable_order(*columns: np.ndarray) -> np.ndarray:
     room = 63 - place_bits
     digits, used = [np.zeros(size, np.int64)], 0
     for column in reversed(columns):
-        rest = column.astype(np.int64) - int(column.min())
+        rest = np.subtract(column, column.min(), dtype=np.int64)
         bits = int(rest.max()).bit_length()
         while used + bits > room:
             taken = room - used
             digits[-1] |= (rest & ((1 << taken) - 1)) << used
             digits.append(np.zeros(size, np.int64))
-            rest, bits, used = rest >> taken, bits - taken, 0
-        digits[-1] |= rest << used
+            rest >>= taken
+            bits, used = bits - taken, 0
+        rest <<= used
+        digits[-1] |= rest
         used += bits
-    order = np.sort(digits[0] << place_bits | places) & ((1 << place_bits) - 1)
-    for digit in digits[1:]:
-        order = order[np.sort(digit[order] << place_bits | places) & ((1 << place_bits) - 1)]
+    order = None
+    for digit in digits:
+        step = digit if order is None else digit[order]
+        step <<= place_bits
+        step |= places
+        step.sort()
+        step &= (1 << place_bits) - 1
+        order = step if order is None else order[step]
     return order
 
 

@@ -20,6 +20,8 @@ from lurescan.llm.storing import Stored, store
 
 _SAMPLED_PER_SHARD = 64
 _MOST_SAMPLED = 1 << 22
+_LEAST_BLOCKS_SAMPLED = 8
+_BLOCKS_PER_SAMPLED_ONE = 16
 _SUMMARY = 99
 
 
@@ -72,10 +74,10 @@ def each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, list[np
             yield block, open_parcel(payload.as_py())
 
 
-def sample_sort(blocks: DataFrame, plan: SortPlan, candidates: int, shards: int, waves: int) -> Sorted:
-    """Sort the records of blocks that offer about ``candidates`` splitters in all."""
+def sample_sort(blocks: DataFrame, block_count: int, plan: SortPlan, shards: int, waves: int) -> Sorted:
+    """Sort the records of blocks that are numbered from 0 and were filled at random, so that some stand for all."""
     spark, exchange = blocks.sparkSession, Exchange(shards)
-    splitters = spark.sparkContext.broadcast(_draw_splitters(blocks, plan, candidates, shards))
+    splitters = spark.sparkContext.broadcast(_draw_splitters(blocks, block_count, plan, shards))
 
     def finish(shard: int, inbox: Inbox) -> Iterator[pa.RecordBatch]:
         packets, summary = plan.finish(shard, inbox)
@@ -105,19 +107,21 @@ def _union(tables: list[Stored]) -> DataFrame:
     return reduce(DataFrame.union, (table.rows for table in tables))
 
 
-def _draw_splitters(blocks: DataFrame, plan: SortPlan, candidates: int, shards: int) -> np.ndarray:
+def _draw_splitters(blocks: DataFrame, block_count: int, plan: SortPlan, shards: int) -> np.ndarray:
     """A row per key column and a column per splitter."""
-    share = min(min(_SAMPLED_PER_SHARD * shards, _MOST_SAMPLED) / max(candidates, 1), 1.0)
+    step = min(math.ceil(block_count / _LEAST_BLOCKS_SAMPLED), _BLOCKS_PER_SAMPLED_ONE)
+    per_block = math.ceil(min(_SAMPLED_PER_SHARD * shards, _MOST_SAMPLED) * step / block_count)
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, columns in each_block(batches):
             offered = plan.splitter_columns(block, columns)
-            rows = np.random.default_rng(block).integers(len(offered[0]), size=math.ceil(share * len(offered[0])))
+            rows = np.random.default_rng(block).integers(len(offered[0]), size=min(per_block, len(offered[0])))
             yield parcel(block, [column[rows] for column in offered])
 
     if shards == 1:
         return np.empty((0, 0), np.int64)
-    sample = np.hstack([columns for _, columns in each_block(blocks.mapInArrow(draw, PACKETS).toArrow().to_batches())])
+    drawn = blocks.where(F.col("route") % step == 0).mapInArrow(draw, PACKETS).toArrow()
+    sample = np.hstack([columns for _, columns in each_block(drawn.to_batches())] or [[[]]])
     order = np.lexsort(sample[::-1])
     return sample[:, order[np.arange(1, shards) * len(order) // shards]] if len(order) else sample
 

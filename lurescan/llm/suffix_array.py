@@ -3,7 +3,8 @@
 Strings are laid end to end in blocks of bounded size. At each level, the triples at the places 1 and 2 modulo 3 of all
 blocks are sorted together and named by their rank; each block's names are its string on the next level. The ranks that
 come back from there let any two suffixes be compared in constant time, so one more sort merges in those at the places
-0 modulo 3. The recursion ends once three symbols span the depth to which suffixes must be ordered.
+0 modulo 3. The recursion ends once three symbols span the depth to which suffixes must be ordered. Only
+suffixes of that depth are ranked, and on deeper levels only those that their ranks rest on.
 """
 
 import math
@@ -94,19 +95,19 @@ def repeated_spans(strings: DataFrame, length: int, shard_size: int = SHARD_SIZE
 
 
 def _lay_out(strings: DataFrame, depth: int, shard_size: int) -> tuple["_Sorter", Stored]:
-    """Deal the strings into blocks: per block its symbols with a mark on each suffix that counts, and its strings."""
+    """Deal the strings into blocks: per block its symbols with a mark on each suffix to be ranked, and its strings."""
     strings = strings.where(F.length("data") >= depth)
     size = strings.agg(F.sum(F.length("data"))).first()[0] or 0
     homes = Exchange(max(1, math.ceil(size / shard_size / _SHARDS_PER_BLOCK)))
 
     def fill(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         data, bounds = bytes_of(group["data"].combine_chunks())
-        counts = np.zeros(len(data), bool)
-        counts[ranges(bounds[:-1], np.diff(bounds) - depth + 1)] = True
+        needed = np.zeros(len(data), bool)
+        needed[ranges(bounds[:-1], np.diff(bounds) - depth + 1)] = True
         layout = [group["id"].to_numpy(), group["digest"].to_numpy(), np.diff(bounds)]
         # UTF-8 has no byte 255, so symbols fit a byte and leave 0 for the padding after a block.
         block, symbols = key[0].as_py(), np.minimum(data, 254) + 1
-        return pa.Table.from_batches([parcel(block, [symbols, counts], _SYMBOLS), parcel(block, layout, _LAYOUT)])
+        return pa.Table.from_batches([parcel(block, [symbols, needed], _SYMBOLS), parcel(block, layout, _LAYOUT)])
 
     numbered = strings.select(F.pmod(F.xxhash64(*KEY), F.lit(homes.shards)).alias("block"), *KEY, "data")
     blocks = store(numbered.groupBy("block").applyInArrow(fill, PACKETS), "blocks", packed=True, partition_by=("kind",))
@@ -115,7 +116,7 @@ def _lay_out(strings: DataFrame, depth: int, shard_size: int) -> tuple["_Sorter"
 
 @dataclass(frozen=True)
 class _Sorter:
-    """The levels of the recursion. A level is a table with one parcel per block, whose first column is its symbols."""
+    """The levels of the recursion. A level has one parcel per block: its symbols, and which suffixes are needed."""
 
     homes: Exchange
     size: int
@@ -123,20 +124,16 @@ class _Sorter:
     shard_size: int
 
     def merge_bytes(self, blocks: Stored, finish: Callable) -> Sorted:
-        """Sort the suffixes that count, each with the fingerprint of its prefix, and hand each shard to ``finish``."""
+        """Sort the needed suffixes, each with the fingerprint of its prefix, and hand each shard to ``finish``."""
 
         def name_by_value(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Three bytes, read as a number, already are a name in the right order.
-            for block, (symbols, _) in each_block(batches):
+            for block, (symbols, needed) in each_block(batches):
                 first, second, third = _triples(symbols, _sampled(len(symbols)))
-                yield parcel(block, [(first << 16 | second << 8 | third) + 1], _SYMBOLS)
+                yield parcel(block, [(first << 16 | second << 8 | third) + 1, _needed_samples(needed)], _SYMBOLS)
 
         def records(block: int, columns: Columns) -> Iterator[Records]:
-            symbols, counts, ranks = columns
-            prefixes = hash_windows(symbols.view(np.uint64), self.depth)
-            for residue in range(3):
-                places = residue + 3 * np.flatnonzero(counts[residue::3])
-                yield _suffixes(block, symbols, ranks, residue, places, prefixes)
+            return _suffixes(block, columns, hash_windows(columns[0].view(np.uint64), self.depth))
 
         symbols, hash_windows = _of_kind(blocks, _SYMBOLS), RollingHash()
         names = store(symbols.mapInArrow(name_by_value, PACKETS), "names", packed=True)
@@ -154,12 +151,7 @@ class _Sorter:
             return ranked
         state = self._with_sample_ranks(symbols.rows, self._rank(self._names(symbols.rows, level), level + 1))
         symbols.discard()
-
-        def records(block: int, columns: Columns) -> Iterator[Records]:
-            for residue in range(3):
-                yield _suffixes(block, *columns, residue, np.arange(residue, len(columns[0]), 3))
-
-        return self._merge(state, level, records, self.reply_with_ranks)
+        return self._merge(state, level, _suffixes, self.reply_with_ranks)
 
     def _names(self, symbols: DataFrame, level: int) -> Stored:
         """The next level: the ranks of the sampled triples among all distinct ones."""
@@ -169,26 +161,32 @@ class _Sorter:
         offsets = _rank_offsets(named, np.append(continued, False))
 
         def assemble(block: int, inbox: Inbox) -> Iterator[pa.RecordBatch]:
-            yield parcel(block, [_global_ranks(inbox, offsets)], _SYMBOLS)
+            places, shard, ranks, needed = inbox[_REPLIES]
+            columns = np.empty((2, len(places)), np.int64)
+            columns[0, places], columns[1, places] = offsets[shard] + ranks, needed
+            yield parcel(block, columns, _SYMBOLS)
 
         return self._next_table(named, assemble, None)
 
     def _sort_triples(self, symbols: DataFrame, level: int, is_last: bool) -> Sorted:
-        """Sort sampled triples for names, or on the last level all triples for distinct ranks.
+        """Sort sampled triples for names, or on the last level all needed triples for distinct ranks.
 
         Block and place are part of the key, so that a frequent triple is spread over as many shards as it needs.
         """
 
         def keys(block: int, columns: Columns) -> Columns:
-            places = np.arange(len(columns[0])) if is_last else _sampled(len(columns[0]))
-            return [*_triples(columns[0], places), np.full(len(places), block), np.arange(len(places))]
+            symbols, needed = columns
+            places = np.flatnonzero(needed) if is_last else _sampled(len(symbols))
+            numbers = places if is_last else np.arange(len(places))
+            return [*_triples(symbols, places), np.full(len(places), block), numbers]
 
         def records(block: int, columns: Columns) -> Iterator[Records]:
             key = keys(block, columns)
-            yield Records(0, key, slice(None), lambda rows: [column[rows] for column in (*key[3:], *key[:3])])
+            sent = [*key[3:], *key[:3], *([] if is_last else [_needed_samples(columns[1])])]
+            yield Records(0, key, slice(None), lambda rows: [column[rows] for column in sent])
 
         def finish(shard: int, inbox: Inbox) -> tuple[list[pa.RecordBatch], list[int]]:
-            triples = inbox[0][2:]
+            triples = inbox[0][2:5]
             if is_last:
                 firsts = stable_order(*triples)
                 ranks = np.empty_like(firsts)
@@ -196,19 +194,18 @@ class _Sorter:
             else:
                 ranks, firsts = dense_ranks(*triples)
             edges = [column[row] for row in firsts[[0, -1]] for column in triples]
-            return [self._reply(shard, inbox[0], ranks)], [len(firsts), *edges]
+            return [self._reply(shard, inbox[0], ranks, *inbox[0][5:])], [len(firsts), *edges]
 
-        count = self._symbols(level if is_last else level + 1)
-        return self._sort(symbols, SortPlan(keys, records, finish), count, count)
+        return self._sort(symbols, SortPlan(keys, records, finish), level if is_last else level + 1)
 
     def _with_sample_ranks(self, symbols: DataFrame, ranked: Sorted) -> Stored:
-        """A level with one more column: the rank of the suffix at each sampled place, and 0 at the others."""
+        """A level with one more column: the ranks of the sampled suffixes, ``_by_residue``."""
         offsets = _rank_offsets(ranked)
 
         def assemble(block: int, inbox: Inbox) -> Iterator[pa.RecordBatch]:
-            size = len(inbox[_SYMBOLS][0])
+            size, (numbers, shard, own_ranks) = len(inbox[_SYMBOLS][0]), inbox[_REPLIES]
             ranks = np.zeros(size + 1, np.int64)
-            ranks[_sampled(size)] = _global_ranks(inbox, offsets)
+            ranks[_sampled(size)[numbers]] = offsets[shard] + own_ranks
             yield parcel(block, [*inbox[_SYMBOLS], _by_residue(ranks[:size])], _SYMBOLS)
 
         return self._next_table(ranked, assemble, symbols)
@@ -217,29 +214,28 @@ class _Sorter:
         """Sort suffixes of all residues together. Splitters are of residue 1, which one key compares with all."""
 
         def splitter_columns(_: int, columns: Columns) -> Columns:
-            places, ranks = np.arange(1, len(columns[0]), 3), columns[-1]
-            return [_rank_at(ranks, places, 1), columns[0][places], _rank_at(ranks, places + 1, 2)]
+            symbols, needed, ranks = columns
+            places = 1 + 3 * np.flatnonzero(needed[1::3])
+            return [_rank_at(ranks, places, 1), symbols[places], _rank_at(ranks, places + 1, 2)]
 
-        count = self._symbols(level)
-        merged = self._sort(state.rows, SortPlan(splitter_columns, records, finish), count // 3, count)
+        merged = self._sort(state.rows, SortPlan(splitter_columns, records, finish), level)
         state.discard()
         return merged
 
-    def _sort(self, blocks: DataFrame, plan: SortPlan, candidates: int, records: int) -> Sorted:
+    def _sort(self, blocks: DataFrame, plan: SortPlan, level: int) -> Sorted:
+        """Sort at most one record per symbol of a level."""
+        records = self.size * (2 / 3) ** level
         shards = math.ceil(records / self.shard_size)
         waves = min(math.ceil(records / (self.size * _WAVE_SHARE)), shards // (2 * task_slots(blocks.sparkSession)))
-        return sample_sort(blocks, plan, candidates, shards, max(waves, 1))
+        return sample_sort(blocks, self.homes.shards, plan, shards, max(waves, 1))
 
     def _next_table(self, replies: Sorted, assemble: Callable, parcels: DataFrame | None) -> Stored:
         table = store(self.homes.deliver(replies.packets, assemble, PACKETS, parcels), "level", packed=True)
         replies.discard()
         return table
 
-    def _reply(self, shard: int, records: Columns, ranks: np.ndarray) -> pa.RecordBatch:
-        return self.homes.packets(records[0], [records[1], np.full(len(ranks), shard), ranks], _REPLIES)
-
-    def _symbols(self, level: int) -> int:
-        return math.ceil(self.size * (2 / 3) ** level)
+    def _reply(self, shard: int, records: Columns, ranks: np.ndarray, *more: np.ndarray) -> pa.RecordBatch:
+        return self.homes.packets(records[0], [records[1], np.full(len(ranks), shard), ranks, *more], _REPLIES)
 
 
 def _of_kind(blocks: Stored, kind: int) -> DataFrame:
@@ -251,6 +247,12 @@ def _sampled(size: int) -> np.ndarray:
     return np.concatenate([np.arange(1, size + 1, 3), np.arange(2, size, 3)])
 
 
+def _needed_samples(needed: np.ndarray) -> np.ndarray:
+    """For each sampled place, whether a needed suffix starts there or up to two places before."""
+    padded = np.concatenate([[False, False], needed > 0, [False]])
+    return (padded[2:] | padded[1:-1] | padded[:-2])[_sampled(len(needed))]
+
+
 def _triples(symbols: np.ndarray, places: np.ndarray) -> Columns:
     padded = np.append(symbols, [0, 0, 0])
     return [padded[shift:][places] for shift in range(3)]
@@ -275,7 +277,13 @@ def _shifts_of(residue: int) -> list[int]:
     return sorted(shift for pair, shift in _SHIFTS.items() if residue in pair)
 
 
-def _suffixes(
+def _suffixes(block: int, columns: Columns, *extra: np.ndarray) -> Iterator[Records]:
+    symbols, needed, ranks = columns
+    for residue in range(3):
+        yield _of_residue(block, symbols, ranks, residue, residue + 3 * np.flatnonzero(needed[residue::3]), *extra)
+
+
+def _of_residue(
     block: int, symbols: np.ndarray, ranks: np.ndarray, residue: int, places: np.ndarray, *extra: np.ndarray
 ) -> Records:
     """Suffixes of one residue: block, place, the ranks at its two shifts, the symbols before these, and ``extra``."""
