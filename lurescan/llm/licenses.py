@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lurescan.llm.corpus import KEY, keyed_texts
+from lurescan.llm.corpus import KEY, join_results, keyed_texts
 from lurescan.llm.license_templates import RESERVED, TEMPLATES
 from lurescan.llm.storing import store
 from lurescan.operators.partitioning import lookup_join
@@ -39,7 +39,7 @@ def scan_licenses(
     folder = F.array_join(F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))), "/")
     files = keyed_texts(files, F.col("path"), folder.alias("folder"), is_license_file.alias("is_license_file"))
 
-    matched = files.drop("text").join(_own_licenses(files, templates, threshold), list(_TEXT), "left")
+    matched = join_results(files.drop("text"), _own_licenses(files, templates, threshold), "left")
     own = F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNISED))
     matched = store(matched.withColumn("license", own), "own-licenses").rows
     has_own, inherited = F.col("license").isNotNull(), F.col("inherited")
