@@ -4,19 +4,25 @@ Jaccard MinHash can't see a short item in a long document, but containment MinHa
 shingle hashes is in a document with a probability equal to the containment. As in LSH Ensemble (Zhu et al., 2016),
 the items are partitioned by size and each partition gets its own k. Here k exceeds the number of shingles that the
 partition's largest item may lack, so no match is lost. Candidates are then verified on the shingles themselves.
+
+That guarantee holds for any k shingles of an item. So the shingles of an instruction that many items share are taken
+into a sketch last, and a document that quotes it does not meet all those items.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lurescan.functions.text import or_empty
-from lurescan.llm.corpus import KEY, key_columns, keyed_texts
-from lurescan.llm.storing import broadcast_if_small, store
+from lurescan.llm.corpus import KEY, join_results, key_columns, keyed_texts
+from lurescan.llm.storing import join_stored, store
 from lurescan.llm.words import words_of
 from lurescan.operators.partitioning import lookup_join
 
+# A shingle of more items than this is a stock phrase.
+_MOST_ITEMS_PER_SHINGLE = 8
+
 
 @dataclass(frozen=True)
 class Containment:
@@ -47,22 +53,18 @@ def find_contamination(docs: DataFrame, items: DataFrame, method: Containment =
     """
     items = items.select("item_id", F.xxhash64(or_empty("text")).alias("item"), _words("text"))
     shingled = items.dropDuplicates(["item"]).select("item", _shingles(method).alias("shingles"))
-    shingled = store(shingled.where(F.size("shingles") > 0), "benchmark-shingles").rows
-    texts = keyed_texts(docs)
-    candidates = store(_candidates(texts, _sketches(shingled, method), method), "contamination-candidates").rows
-
-    suspects = texts.join(broadcast_if_small(candidates.select(*KEY)), list(KEY), "left_semi").dropDuplicates(list(KEY))
-    suspects = suspects.select("doc_id", *KEY, _words("text")).select("doc_id", *KEY, _shingles(method).alias("found"))
-    compared = suspects.join(lookup_join(candidates, shingled, ["item"], "inner"), list(KEY)).select(
-        "doc_id",
-        *KEY,
-        "item",
-        F.size("shingles").alias("item_shingles"),
-        F.size(F.array_intersect("found", "shingles")).alias("shared_shingles"),
-    )
+    wanted = shingled.select("item", F.size("shingles").alias("item_shingles"), F.explode("shingles").alias("shingle"))
+    wanted = wanted.withColumn("hash", _shingle_hash(F.split("shingle", " "), F.lit(0), method))
+    wanted, texts = store(wanted, "benchmark-shingles"), keyed_texts(docs)
+    sketches = store(_sketches(wanted.rows, method), "benchmark-sketches")
+    candidates = store(_candidates(texts, sketches.rows, method), "contamination-candidates")
+    compared = store(_compare(texts, candidates.rows, wanted.rows, method), "contamination").rows
+    for used in (wanted, sketches, candidates):
+        used.discard()
+
     size, shared = F.col("item_shingles"), F.col("shared_shingles")
-    verified = store(compared, "contamination").rows.where(size - shared <= method.may_lack(size))
-    return verified.join(items.select("item_id", "item").distinct(), "item").select(
+    verified = compared.where(size - shared <= method.may_lack(size))
+    return lookup_join(verified, items.select("item_id", "item").distinct(), ["item"], "inner").select(
         "doc_id", *KEY, "item_id", size, shared, (shared / size).alias("containment")
     )
 
@@ -71,7 +73,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, method: Containment = C
     """The rows in which ``find_contamination`` finds no item, with all their columns."""
     found = store(find_contamination(docs, items, method).select(*KEY).distinct(), "contaminated").rows
     rows = docs.select(F.struct("*").alias("row"), *key_columns())
-    return rows.join(broadcast_if_small(found), list(KEY), "left_anti").select("row.*")
+    return join_stored(rows, found, KEY, "left_anti").select("row.*")
 
 
 def _words(text: str) -> Column:
@@ -86,35 +88,57 @@ def _shingle_count(method: Containment) -> Column:
 def _shingles(method: Containment) -> Column:
     """The distinct shingles of ``words``, as text."""
     firsts = F.slice("words", 1, _shingle_count(method))
-    return F.array_distinct(
-        F.transform(firsts, lambda _, start: F.array_join(F.slice("words", start + 1, method.shingle_words), " "))
-    )
+    return F.array_distinct(F.transform(firsts, lambda _, start: _shingle(start, method)))
+
+
+def _shingle(start: Column, method: Containment) -> Column:
+    return F.array_join(F.slice("words", start + 1, method.shingle_words), " ")
 
 
 def _shingle_hash(words: Column, start: Column, method: Containment) -> Column:
     return F.xxhash64(*(F.get(words, start + shift) for shift in range(method.shingle_words)))
 
 
-def _sketches(shingled: DataFrame, method: Containment) -> DataFrame:
+def _sketches(wanted: DataFrame, method: Containment) -> DataFrame:
     """A row per least hash of each item, with the hits and the number of shingles that a candidate needs."""
-    size = F.size("shingles")
+    size = F.col("item_shingles")
     partition_limit = F.pow(2, F.ceil(F.log2(size)))
     sketch_size = F.least(size, method.may_lack(partition_limit) + method.least_hits)
-    hashes = F.transform("shingles", lambda shingle: _shingle_hash(F.split(shingle, " "), F.lit(0), method))
-    sketches = shingled.select(
+    stock_phrases = wanted.groupBy("hash").count().where(F.col("count") > _MOST_ITEMS_PER_SHINGLE)
+    place = F.row_number().over(Window.partitionBy("item").orderBy(F.asc_nulls_first("count"), "hash"))
+    ranked = lookup_join(wanted.drop("shingle"), stock_phrases, ["hash"]).withColumn("place", place)
+    return ranked.where(F.col("place") <= sketch_size).select(
         "item",
         (sketch_size - method.may_lack(size)).alias("hits_needed"),
         (size - method.may_lack(size)).alias("shingles_needed"),
-        F.explode(F.slice(F.array_sort(hashes), 1, sketch_size)).alias("hash"),
+        "hash",
     )
-    return store(sketches, "benchmark-sketches").rows
+
+
+def _probes(texts: DataFrame, method: Containment) -> DataFrame:
+    """A row for the ``start`` and ``hash`` of every shingle, with its text's ``words`` and number of ``shingles``."""
+    sized = texts.select(*KEY, "doc_id", _words("text")).withColumn("shingles", _shingle_count(method))
+    starts = sized.withColumn("start", F.explode(F.sequence(F.lit(0), F.greatest(F.col("shingles") - 1, F.lit(0)))))
+    return starts.withColumn("hash", _shingle_hash(F.col("words"), F.col("start"), method))
 
 
 def _candidates(texts: DataFrame, sketches: DataFrame, method: Containment) -> DataFrame:
     """Probe the sketches with every shingle of every document, and keep the pairs with enough hits."""
-    sized = texts.select(*KEY, _words("text")).withColumn("shingles", _shingle_count(method))
-    starts = sized.withColumn("start", F.explode(F.sequence(F.lit(0), F.greatest(F.col("shingles") - 1, F.lit(0)))))
-    probes = starts.select(*KEY, "shingles", _shingle_hash(F.col("words"), F.col("start"), method).alias("hash"))
-    hits = probes.join(broadcast_if_small(sketches, most_rows=2_000_000), "hash").where("shingles >= shingles_needed")
-    counted = hits.groupBy(*KEY, "item", "hits_needed").agg(F.count_distinct("hash").alias("hits"))
-    return counted.where("hits >= hits_needed").select(*KEY, "item")
+    probes = _probes(texts, method).select("doc_id", *KEY, "shingles", "hash")
+    hits = join_stored(probes, sketches, ["hash"], "inner").where("shingles >= shingles_needed")
+    counted = hits.groupBy("doc_id", *KEY, "item", "hits_needed").agg(F.count_distinct("hash").alias("hits"))
+    return counted.where("hits >= hits_needed").select("doc_id", *KEY, "item")
+
+
+def _compare(texts: DataFrame, candidates: DataFrame, wanted: DataFrame, method: Containment) -> DataFrame:
+    """Count the shingles that each candidate shares with its item, comparing them as text.
+
+    The join is by document and shingle. A document is therefore read once however many items it holds, and of its
+    shingles only those whose hash occurs in the benchmark are shuffled.
+    """
+    probes = _probes(join_stored(texts, candidates.select(*KEY), KEY, "left_semi"), method)
+    found = probes.select(*KEY, "hash", _shingle(F.col("start"), method).alias("shingle"))
+    found = join_stored(found, wanted.select("hash").distinct(), ["hash"], "left_semi").distinct()
+    shared = join_results(lookup_join(candidates, wanted, ["item"], "inner"), found, "left_semi")
+    pairs = shared.groupBy("doc_id", *KEY, "item", "item_shingles")
+    return pairs.agg(F.count("*").cast("int").alias("shared_shingles"))

@@ -1,15 +1,18 @@
 """Intermediate tables in the cluster's shared folder: they cut lineage, outlive executors and have a known size."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lurescan.functions.text import quoted
+from lurescan.operators.partitioning import lookup_join
 from lurescan.sources.folders import Location
 from lurescan.sources.scratch import new_folder
 
 _DELETE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+MOST_BROADCAST_ROWS = 2_000_000
 
 # A scan decodes thousands of rows of a row group at once, so rows that hold megabytes need small row groups.
 LARGE_CELLS = {
@@ -49,6 +52,8 @@ def store(rows: DataFrame, purpose: str, *, packed: bool = False, partition_by:
     return Stored(spark.read.schema(rows.schema).parquet(folder).select(*map(quoted, rows.columns)), folder)
 
 
-def broadcast_if_small(rows: DataFrame, most_rows: int = 500_000) -> DataFrame:
-    """Mark stored rows of a few numbers for broadcast if they are few; more of them are joined by a shuffle."""
-    return F.broadcast(rows) if rows.count() <= most_rows else rows
+def join_stored(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join rows to a stored table of a few numbers per row: by broadcast if it is short, else with hot keys salted."""
+    if table.count() <= MOST_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return lookup_join(rows, table, keys, how)

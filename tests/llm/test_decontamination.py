@@ -3,7 +3,7 @@
 import random
 from fractions import Fraction
 
-from lurescan.llm import decontamination, queries_sql
+from lurescan.llm import decontamination, queries_sql, storing
 from lurescan.llm.decontamination import drop_contaminated, find_contamination
 from lurescan.llm.queries import benchmark_contamination
 from lurescan.sources.tables import small_table
@@ -41,7 +41,7 @@ def test_the_corpus(spark, medium_dir, corpus_duck):
 
 def test_every_size_around_the_threshold_without_a_broadcast(spark, monkeypatch, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr(decontamination, "broadcast_if_small", lambda rows, **_: rows)
+    monkeypatch.setattr(storing, "MOST_BROADCAST_ROWS", -1)
     draw, items, rows = random.Random(1), [(size, prose(size, size)) for size in range(5, 140, 3)], []
     for size, text in items:
         for beyond in (-1, 0, 1):
@@ -61,6 +61,26 @@ def test_awkward_documents_and_items(spark):
     assert bag(clean.collect()) == bag(row for row in docs.collect() if not list(matches([row[:2]], items)))
 
 
+def test_a_document_that_holds_a_whole_benchmark(spark):
+    items = [(number, prose(number, 30)) for number in range(5000)]
+    assert_as_brute_force(spark, [(1, "\n".join(text for _, text in items)), (2, prose(-0.5, 500))], items)
+
+
+def test_an_instruction_that_all_items_share_makes_no_candidates(spark, monkeypatch):
+    compare, candidate_counts = decontamination._compare, []
+
+    def counting(texts, candidates, *others):
+        candidate_counts.append(candidates.count())
+        return compare(texts, candidates, *others)
+
+    monkeypatch.setattr(decontamination, "_compare", counting)
+    instruction = prose(1000, 40)
+    items = [(number, f"{instruction} {prose(number, 25)}") for number in range(200)]
+    rows = [(number, f"{instruction} {prose(number, 80)}") for number in range(300, 400)]
+    assert_as_brute_force(spark, [*rows, (1, items[7][1])], [*items, (200, instruction)])
+    assert candidate_counts == [len(rows) + 2]
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, []), benchmark(spark, [(1, prose(1, 9))])).count() == 0
     assert drop_contaminated(documents(spark, [(1, prose(1, 9))]), benchmark(spark, [])).count() == 1
