@@ -8,15 +8,17 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurescan.functions.text import or_empty
 from lurescan.llm.spans import SPAN_LIST
+from lurescan.llm.storing import join_stored, store
 from lurescan.llm.words import text_batches
 
-FORMATTED = f"conv_id long, part long, text string, loss_spans {SPAN_LIST}"
 PART_CHARS = 1 << 20
+_PARTS_PER_SECTION = 8
+_PARTS = f"conv_id long, section array<long>, part long, text string, loss_spans {SPAN_LIST}"
 _BATCH_BYTES = 2 << 20
 _ESCAPE = "\\"
 
@@ -85,29 +87,54 @@ class ChatTemplate:
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_chars: int = PART_CHARS
 ) -> DataFrame:
-    """``FORMATTED`` rows for the turns of ``canonical_turns``; rows that are no turn, having a null role, are skipped.
+    """``conv_id, section, part, text, loss_spans, is_divided`` for the turns of ``canonical_turns``.
 
     ``loss_spans`` are the half-open ranges of code points that hold the learned role's escaped texts. Turns go by
-    ``turn``, nulls last, then by role and text; repeated turns are all kept, and null ids form one conversation. Turns
-    stream through a task, and a conversation goes on in a new ``part`` after the turn that takes it past
-    ``part_chars``, so that none is ever held whole. The parts of a conversation follow each other in one partition.
+    ``turn``, nulls last, then by role and text; repeated turns are all kept, and null ids form one conversation. Rows
+    that are no turn, having a null role, are skipped.
+
+    No conversation is held whole: it goes on in a new ``part`` after the turn that takes it past ``part_chars``. Its
+    parts follow each other in one partition, unless it has so many that it ``is_divided`` into sections by record and
+    by range of turn numbers, which different tasks write. Ordering by ``section`` and ``part`` restores it.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in text_batches(batches, _BATCH_BYTES) for row in zip(*batch.to_pydict().values()))
         held, size = [], 0
-        for conv_id, conversation in groupby(rows, itemgetter(0)):
-            for part, (text, spans) in enumerate(_parts((turn[1:] for turn in conversation), template, part_chars)):
-                held.append((conv_id, part, text, spans))
+        for place, section in groupby(rows, itemgetter(0, 1)):
+            for part, (text, spans) in enumerate(_parts((turn[2:] for turn in section), template, part_chars)):
+                held.append((*place, part, text, spans))
                 if (size := size + len(text)) >= _BATCH_BYTES:
                     yield _formatted_batch(held)
                     held, size = [], 0
         if held:
             yield _formatted_batch(held)
 
-    order = ["conv_id", "record", F.asc_nulls_last("turn"), "role", "text"]
-    turns = turns.where("role IS NOT NULL").select("conv_id", "record", "turn", "role", or_empty("text").alias("text"))
-    return turns.repartition("conv_id").sortWithinPartitions(*order).drop("record", "turn").mapInArrow(write, FORMATTED)
+    def formatted(some: DataFrame, section: Column) -> DataFrame:
+        dealt = some.withColumn("section", section.cast("array<long>")).repartition("conv_id", "section")
+        ordered = dealt.sortWithinPartitions("conv_id", "record", F.asc_nulls_last("turn"), "role", "text")
+        return ordered.select("conv_id", "section", "role", "text").mapInArrow(write, _PARTS)
+
+    # Unlike the id, its hash is never null and so always finds its partner in a join.
+    turns = turns.where("role IS NOT NULL").select(
+        "conv_id", F.xxhash64("conv_id").alias("key"), "record", "turn", "role", or_empty("text").alias("text")
+    )
+    long_ones = _long_conversations(turns, template, _PARTS_PER_SECTION * part_chars)
+    turn_range = F.coalesce(F.width_bucket("turn", "first", "end", "sections"), F.col("sections") + 2)
+    whole = formatted(join_stored(turns, long_ones, ["key"], "left_anti"), F.array())
+    divided = formatted(join_stored(turns, long_ones, ["key"], "inner"), F.array("record", turn_range))
+    return whole.withColumn("is_divided", F.lit(False)).union(divided.withColumn("is_divided", F.lit(True)))
+
+
+def _long_conversations(turns: DataFrame, template: ChatTemplate, section_chars: int) -> DataFrame:
+    """The ``key`` of each conversation that needs several ``sections``, and the half-open range of its turn numbers."""
+    chars = F.length("text") + sum(map(len, template.other_roles))
+    extents = turns.groupBy("key").agg(
+        F.ceil(F.sum(chars) / section_chars).alias("sections"),
+        F.min("turn").cast("double").alias("first"),
+        (F.max("turn").cast("double") + 1).alias("end"),
+    )
+    return store(extents.where("sections > 1"), "long-conversations").rows
 
 
 def _parts(turns: Iterable[tuple[str, str]], template: ChatTemplate, part_chars: int) -> Iterator[tuple[str, list]]:
@@ -126,5 +153,5 @@ def _parts(turns: Iterable[tuple[str, str]], template: ChatTemplate, part_chars:
 
 def _formatted_batch(rows: list[tuple]) -> pa.RecordBatch:
     spans = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-    fields = pa.schema({"conv_id": pa.int64(), "part": pa.int64(), "text": pa.string(), "loss_spans": spans})
-    return pa.record_batch(list(map(list, zip(*rows))), fields)
+    place = {"conv_id": pa.int64(), "section": pa.list_(pa.int64()), "part": pa.int64()}
+    return pa.record_batch(list(map(list, zip(*rows))), pa.schema({**place, "text": pa.string(), "loss_spans": spans}))

@@ -57,7 +57,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_digests(records: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Format conversations, read them back, and digest each one's turns and the text under its loss mask."""
+    """Format conversations, read them back, and digest each one's turns and the text under its loss mask.
+
+    A SHA-256 cannot be taken in pieces, so the finished parts of a divided conversation stream through one task.
+    """
     fields = dict.fromkeys(["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
     fields = pa.schema({name: pa.string() if name.endswith("sha256") else pa.int64() for name in fields})
 
@@ -80,7 +83,9 @@ def chat_digests(records: DataFrame, template: ChatTemplate = ChatTemplate()) ->
         for some in batched(digests, 10_000):
             yield pa.record_batch(list(map(list, zip(*some))), fields)
 
-    return format_conversations(canonical_turns(records), template).mapInArrow(read_back, from_arrow_schema(fields))
+    parts = format_conversations(canonical_turns(records), template)
+    reunited = parts.where("is_divided").repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
+    return parts.where("NOT is_divided").union(reunited).mapInArrow(read_back, from_arrow_schema(fields))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 import hashlib
 import json
 
+import hypothesis
 import pytest
-from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -74,8 +74,8 @@ fragments = st.sampled_from([*TEMPLATE.controls, "\\", "[", "<", "/s>", "INST]",
 hostile = st.lists(fragments).map("".join)
 
 
-@settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.tuples(st.one_of(st.sampled_from(list(TEMPLATE.roles)), hostile), hostile), max_size=4))
+@hypothesis.settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@hypothesis.given(st.lists(st.tuples(st.one_of(st.sampled_from(list(TEMPLATE.roles)), hostile), hostile), max_size=4))
 def test_no_role_or_text_can_forge_a_marker(turns):
     written = "".join(TEMPLATE.escape(text).join(TEMPLATE.markers(role)) for role, text in turns)
     assert list(TEMPLATE.parse(TEMPLATE.begin + written)) == turns
@@ -104,5 +104,24 @@ def test_nulls_ties_repeats_clashing_columns_and_a_conversation_in_several_parts
     assert format_conversations(canonical_turns(records)).where("conv_id = 2").count() == 2
 
 
+def test_a_conversation_with_most_of_the_rows_is_written_by_several_tasks(spark, settings):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    turns = [("assistant" if turn % 2 else "user", f"{turn}</s>") for turn in range(3000)]
+    rows = [(None, 1000 * turn - 5000, *said) for turn, said in enumerate(turns)] + [(None, None, "user", "last")]
+    rows += [(1, -(2**63), "user", "Q"), (1, 2**63 - 1, "assistant", "A")]
+    formatted = format_conversations(canonical_turns(small_table(spark, rows, ROWS)), part_chars=500)
+    parts = formatted.withColumn("task", F.spark_partition_id()).collect()
+    short, *long = sorted(parts, key=lambda part: (part.section, part.part))
+    assert not short.is_divided and list(TEMPLATE.parse(short.text)) == PAIR
+    assert [turn for part in long for turn in TEMPLATE.parse(part.text)] == [*turns, ("user", "last")]
+    assert len({part.task for part in long}) > 3
+
+
+def test_a_divided_conversation_is_read_back_in_order(spark):
+    rows = [(7, turn, "assistant", f"{turn} " * 100_000) for turn in range(100)] + [(8, 0, *PAIR[0])]
+    found = chat_digests(small_table(spark, rows[::-1], ROWS)).collect()
+    assert bag(row[:5] for row in found) == [digests(7, [row[2:] for row in rows[:-1]]), digests(8, PAIR[:1])]
+
+
 def test_an_empty_table(spark):
     assert chat_digests(small_table(spark, [], ROWS)).count() == 0
