@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lurescan.functions.text import quoted
@@ -10,7 +10,10 @@ from lurescan.operators.profiling import column_name, long_values, zero_counts
 
 # 2^14 retained hashes give a standard error of 0.8%, and an exact count below that many values.
 _LOG_SKETCH_SIZE = 14
+
+# Together these move a rank by at most 1/10,000 + 1/4,000 of the rows.
 _QUANTILE_ACCURACY = 10_000
+_QUANTILES_PER_LANE = 2_000
 
 # The sketches of all partitions are first merged into so many, so that no task receives every one.
 _MERGING_LANES = 512
@@ -40,21 +43,42 @@ def approximate_distinct_counts(
     )
 
 
+def approximate_distribution(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """Per group its ``row_count`` and a bounded number of its values, each with the shares ``below`` and ``up_to`` it.
+
+    The shares are off by at most 0.035%. Each lane of partitions is reduced to evenly spaced quantiles, which weigh
+    as much as its rows, so the task of a group gets no more values however many partitions there are.
+    """
+    shares = ", ".join(f"{(n + 0.5) / _QUANTILES_PER_LANE}D" for n in range(_QUANTILES_PER_LANE))
+    lanes = rows.groupBy(*groups, F.spark_partition_id() % _MERGING_LANES).agg(
+        F.count("*").alias("weight"),
+        F.percentile_approx(value, F.expr(f"array({shares})"), _QUANTILE_ACCURACY).alias("quantiles"),
+    )
+    stand_ins = lanes.select(*groups, "weight", F.explode("quantiles").alias(value))
+    whole_group = Window.partitionBy(*groups)
+    total, so_far = F.sum("weight").over(whole_group), F.sum("weight").over(whole_group.orderBy(value))
+    return (
+        stand_ins.groupBy(*groups, value)
+        .agg(F.sum("weight").alias("weight"))
+        .select(
+            *groups,
+            value,
+            F.round(total / _QUANTILES_PER_LANE).cast("long").alias("row_count"),
+            ((so_far - F.col("weight")) / total).alias("below"),
+            (so_far / total).alias("up_to"),
+        )
+    )
+
+
 def approximate_quantiles(
     datasets: DataFrame, columns: Sequence[str], percents: Sequence[int] = (25, 50, 75, 95)
 ) -> DataFrame:
-    """Per dataset, column and percent, a value of the column whose rank is off by at most 0.01% of the rows."""
-    estimates = F.percentile_approx("value", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+    """Per dataset, column and percent, a value of the column whose rank is off by at most 0.035% of the rows."""
+    share, below = F.col("percent") / 100, F.col("below")
     return (
-        long_values(datasets, ["dataset"], columns)
-        .groupBy("dataset", "column_no")
-        .agg(F.count("*").alias("row_count"), estimates.alias("estimates"))
-        .select("*", F.posexplode("estimates").alias("place", "estimate"))
-        .select(
-            "dataset",
-            column_name(columns).alias("feature"),
-            F.lit(list(percents))[F.col("place")].alias("percent"),
-            "row_count",
-            "estimate",
-        )
+        approximate_distribution(long_values(datasets, ["dataset"], columns), ["dataset", "column_no"], "value")
+        .withColumn("percent", F.explode(F.lit(list(percents))))
+        .where(((below < share) | (below == 0)) & (share <= F.col("up_to")))
+        .select("dataset", column_name(columns).alias("feature"), "percent", "row_count", "value")
+        .withColumnRenamed("value", "estimate")
     )

@@ -2,7 +2,8 @@
 
 import numpy as np
 
-from lurescan.operators.sketches import approximate_distinct_counts
+from lurescan.operators import sketches
+from lurescan.operators.sketches import approximate_distinct_counts, approximate_distribution
 from lurescan.operators.tokens import frequent_tokens
 from lurescan.plans import model_outputs, model_outputs_sql, profile, profile_sql
 from tests.support import rows_of
@@ -37,6 +38,15 @@ def test_quantiles_have_a_bounded_rank_error(spark, data_dir, duck):
         assert (values < estimate).sum() + 1 - allowed <= percent / 100 * rows <= (values <= estimate).sum() + allowed
 
 
+def test_lanes_of_very_different_sizes_keep_the_rank_error(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_MERGING_LANES", 5)
+    rows = spark.range(0, 300_000, numPartitions=4).union(spark.range(300_000, 300_007, numPartitions=7))
+    found = approximate_distribution(rows.selectExpr("'all' AS part", "id"), ["part"], "id").toPandas()
+    assert len(found) <= 5 * 2_000 and set(found.row_count) == {300_007}
+    assert np.abs(found.below - found.id / 300_007).max() <= 0.00036
+    assert np.abs(found.up_to - (found.id + 1) / 300_007).max() <= 0.00036
+
+
 def assert_frequent(found, exact):
     total = sum(exact.values())
     assert {row.token for row in found} >= {token for token, count in exact.items() if count >= 0.002 * total}
