@@ -18,7 +18,6 @@ from lurescan.models.search import random_search
 from lurescan.models.svm import RbfSvm
 from lurescan.models.trees import BoostedTrees, DecisionTree, RandomForest
 from lurescan.operators.features import with_feature_vector
-from lurescan.operators.neighbours import Effort
 from lurescan.plans import inputs
 from lurescan.plans.inputs import EVALUATION, TRAINING
 from lurescan.session import run_concurrently
@@ -66,10 +65,10 @@ def gaussian_nb_classifier(spark: SparkSession, data_dir: str, **setting: Any) -
     return _fit_and_score(GaussianNaiveBayes, spark, data_dir, setting)
 
 
-def approx_nearest_neighbours(spark: SparkSession, data_dir: str, effort: Effort = Effort()) -> DataFrame:
-    """Five near training rows for each evaluation row, found with a fixed effort; most are the very nearest."""
+def approx_nearest_neighbours(spark: SparkSession, data_dir: str, recall: float = 0.93) -> DataFrame:
+    """Five near training rows for each evaluation row; about the share ``recall`` or more are the very nearest."""
     model = NearestNeighbours.fit(vectors(spark, data_dir, TRAINING))
-    found = model.with_neighbours(vectors(spark, data_dir, EVALUATION), effort)
+    found = model.with_neighbours(vectors(spark, data_dir, EVALUATION), recall)
     by_distance = F.sort_array(F.transform("neighbours", lambda near: F.struct(near.distance, near.row_id, near.label)))
     return found.select("row_id", F.posexplode(by_distance).alias("pos", "near")).select(
         "row_id",

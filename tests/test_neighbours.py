@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from lurescan.operators import neighbours
-from lurescan.operators.cells import nearest_points
+from lurescan.operators.cells import PointSearch
 from lurescan.operators.neighbours import METRICS, NeighbourIndex
 from lurescan.plans import classifiers, preparation_sql
 from lurescan.sources.tables import small_table
@@ -28,7 +28,7 @@ def lattice(size, seed):
 @pytest.mark.parametrize(("size", "count"), [(3, 5), (2_000, 1), (2_000, 49)])
 def test_search_within_a_task(size, count, power):
     points, queries, ids = lattice(size, 0), lattice(200, 1), np.random.default_rng(2).permutation(size)
-    query, point, _ = nearest_points(queries, np.full(len(queries), np.inf), points, ids, count, power)
+    query, point, _ = PointSearch(points, ids, count, power).nearest(queries)
     for number, vector in enumerate(queries):
         assert list(point[query == number]) == list(brute_force(vector, points, ids, count, power)[0])
 
@@ -50,6 +50,19 @@ def test_join_with_cells_cut_into_blocks_and_lanes(spark, monkeypatch, size, met
         assert [neighbour.distance for neighbour in found] == pytest.approx(distances)
 
 
+def test_the_recall_holds_where_neighbours_lie_in_many_cells(spark):
+    points, queries = np.split(np.random.default_rng(0).random((22_500, 12)), [20_000])
+    rows = ((number, 0, point) for number, point in enumerate(points.tolist()))
+    index = NeighbourIndex.build(small_table(spark, rows, "row_id bigint, label int, vector array<double>"), 5)
+    asked = small_table(spark, zip(queries.tolist()), "vector array<double>")
+    are_true = [
+        np.isin([near.row_id for near in found], brute_force(np.array(vector), points, np.arange(20_000), 5, 2)[0])
+        for vector, found in index.with_neighbours(asked, recall=0.93).collect()
+    ]
+    assert np.shape(are_true) == (2_500, 5) and 0.9 <= np.mean(are_true) < 1
+    assert index.with_neighbours(asked.limit(0), recall=0.93).count() == 0
+
+
 @pytest.fixture(scope="module")
 def scaled(duck):
     """Row ids, labels and scaled vectors of the training and of the evaluation set."""
