@@ -38,15 +38,20 @@ class QualityRules:
 
     A document fails the base rules with fewer than ``min_words`` words, or with over ``max_repeat_percent`` of them
     in 3-word windows that it repeats. A line is boilerplate on a host if it is in more than ``max_line_documents``
-    distinct documents there and also in more than ``max_line_share`` of them. A document is depleted if less than
-    ``min_share_left`` of its words are outside such lines.
+    distinct documents there, however large the host; a ``max_line_share`` asks for more than that share of them too.
+    Lines of fewer than ``min_line_words`` words also repeat by chance, so they must besides be in more than
+    ``max_short_line_share`` of the documents or in more than ``max_short_line_documents``. A document is depleted if
+    less than ``min_share_left`` of its words are outside boilerplate lines.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_line_documents: int = 5
-    max_line_share: float = 0.01
+    max_line_share: float = 0.0
     min_share_left: float = 0.3
+    min_line_words: int = 2
+    max_short_line_share: float = 0.01
+    max_short_line_documents: int = 100
 
 
 def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
@@ -98,11 +103,18 @@ def _host(name: str) -> Column:
 def _boilerplate(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """For each distinct text of a host that has boilerplate, those lines and their words."""
     texts = measured.select("host", "digest", "lines").dropDuplicates(["digest", "host"])
-    shown = texts.select("host", F.explode(F.array_distinct("lines.hash")).alias("hash"))
-    repeated = shown.groupBy("host", "hash").count().where(F.col("count") > rules.max_line_documents)
+    # Arrays of plain numbers are made distinct in linear time, arrays of structs in quadratic time.
+    hashes = F.array_distinct("lines.hash")
+    short = F.array_distinct(F.filter("lines", lambda line: line["words"] < rules.min_line_words)["hash"])
+    by_length = F.create_map(F.lit(True), short, F.lit(False), F.array_except(hashes, short))
+    shown = texts.select("host", F.explode(by_length).alias("is_short", "hash")).withColumn("hash", F.explode("hash"))
+    count, documents = F.col("count"), F.col("documents")
+    repeated = shown.groupBy("host", "hash", "is_short").count().where(count > rules.max_line_documents)
     host_sizes = measured.groupBy("host").agg(F.count_distinct("digest").alias("documents"))
     shares = lookup_join(store(repeated, "repeated-lines").rows, host_sizes, ["host"], "inner")
-    frequent = shares.where(F.col("count") > rules.max_line_share * F.col("documents")).select("host", "hash")
+    short_limit = F.least(rules.max_short_line_share * documents, F.lit(rules.max_short_line_documents))
+    by_chance = F.col("is_short") & (count <= short_limit)
+    frequent = shares.where(~by_chance & (count > rules.max_line_share * documents)).select("host", "hash")
     lines = texts.select("host", "digest", F.inline("lines"))
     removed = lookup_join(lines, store(frequent, "frequent-lines").rows, ["hash", "host"], "left_semi")
     return removed.groupBy("host", "digest").agg(

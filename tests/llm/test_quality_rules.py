@@ -56,5 +56,16 @@ def test_lines_go_by_how_many_distinct_documents_of_their_host_show_them(spark):
     assert judge_documents(docs, QualityRules(max_line_share=0.9)).where("n_removed_words > 0").count() == 0
 
 
+def test_a_large_host_loses_its_boilerplate_but_not_words_that_repeat_by_chance(spark):
+    footer, notice, rare = prose(1, 12), prose(2, 2), prose(3, 12)
+    shown_by = {footer: 200, notice: 6, rare: 5, "Advertisement": 101, "Yes.": 100}
+    endings = [line for line, count in shown_by.items() for _ in range(count)]
+    rows = [(n, f"{prose(n + 10, 60)}\n{line}", "large") for n, line in enumerate(endings)]
+    rows += [(n, prose(n + 10, 4), "large") for n in range(len(rows), 50_000)]
+    rows += [(n, f"{prose(n + 10, 60)}\nHome", "small") for n in range(50_000, 50_006)]
+    kept = apply_quality_rules(documents(spark, rows)).collect()
+    assert Counter(row.text.partition("\n")[2] for row in kept) == {"": 200 + 6 + 101 + 6, rare: 5, "Yes.": 100}
+
+
 def test_an_empty_table(spark):
     assert apply_quality_rules(documents(spark, [])).count() == 0
