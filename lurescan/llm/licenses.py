@@ -1,8 +1,9 @@
 """Licence scans in built-in functions: TF-IDF cosine of headers and licence files to templates, then inheritance.
 
 A header may stand anywhere in a file, so every line and every paragraph is a passage, as is the whole text of a licence
-file. Document frequencies are counted over all files. A passage that lacks all the heavier terms of every template
-can't reach the threshold (Bayardo et al., 2007), and only the others are scored, each distinct passage once.
+file, and each sentence of any of these. Document frequencies are counted over all files. A passage that lacks all the
+heavier terms of every template can't reach the threshold (Bayardo et al., 2007), and only the others are scored, each
+distinct passage once.
 """
 
 from collections.abc import Sequence
@@ -18,6 +19,8 @@ from lurescan.operators.partitioning import lookup_join
 UNRECOGNISED = "NOASSERTION"
 _TERM = r"[\p{L}\p{N}]++(?:\.\p{N}++)?"
 _BLANK_LINES = r"\n[^\p{L}\p{N}\n]*+\n"
+# The full stop in "v. 2.0" ends no sentence. One-line banners part theirs by a bar or a dash.
+_SENTENCE_BREAK = r"""(?<=[.!?;])(?<!\b[vV]\.)["')\]]*+\s++|\s[|–—-]++\s"""
 _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][^.]*|\.lesser)?(\.(txt|md|rst))?\z"
 _TEXT = (*KEY, "is_license_file")
 
@@ -104,7 +107,9 @@ def _passages(files: DataFrame, telling: list[str]) -> DataFrame:
     is_telling = F.arrays_overlap(_terms("text"), F.lit(telling).cast("array<string>"))
     whole = F.when(F.col("is_license_file"), F.array("text")).otherwise(F.array())
     cut = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", _BLANK_LINES), whole))
-    passages = files.where(is_telling).select(*_TEXT, F.explode(cut).alias("text")).where(is_telling)
+    blocks = files.where(is_telling).select(*_TEXT, F.explode(cut).alias("text")).where(is_telling)
+    with_sentences = F.array_union(F.array("text"), F.split("text", _SENTENCE_BREAK))
+    passages = blocks.select(*_TEXT, F.explode(with_sentences).alias("text")).where(is_telling)
     return passages.withColumn("vector", F.xxhash64("text"))
 
 
