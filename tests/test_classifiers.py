@@ -10,8 +10,8 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from lurescan.models import newton
-from lurescan.models.classifier import Classifier, Trial
+from lurescan.models import newton, trees
+from lurescan.models.classifier import Classifier, Trial, laid_out
 from lurescan.models.families import FAMILIES, load_classifier
 from lurescan.models.formula import GaussianNaiveBayes, Logistic
 from lurescan.models.knn import NearestNeighbours
@@ -182,3 +182,15 @@ def test_a_search_lists_every_setting_and_marks_the_first_best(spark, medium_dir
     assert all(len(row.fold_f1) == 3 and row.mean_f1 == pytest.approx(np.mean(row.fold_f1)) for row in candidates)
     best = max(candidates, key=lambda row: row.mean_f1)
     assert [row for row in candidates if row.is_best] == [best] and best.mean_f1 >= 0.85
+
+
+def test_trees_cache_the_features_of_a_row_once(spark, monkeypatch):
+    columns = []
+
+    def noting_columns(rows, *layout):
+        columns.extend(rows.columns)
+        return laid_out(rows, *layout)
+
+    monkeypatch.setattr(trees, "laid_out", noting_columns)
+    RandomForest.fit(as_rows(spark, [[0], [1]] * 20, [0, 1] * 20), trees=2)
+    assert sorted(columns) == ["features", "label", "piece", "weight"]
