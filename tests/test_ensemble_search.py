@@ -1,10 +1,13 @@
 """Searches that grow the forests, or boost the trees, of all their settings in the same passes."""
 
+import gc
+import weakref
 from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from lurescan.models import counted_boosting, counted_trees
 from lurescan.models.classifier import Trial
@@ -108,6 +111,69 @@ def test_many_rows_descend_from_a_few_roots_at_a_time(spark):
         np.testing.assert_array_equal(found, tree.rows[tree.paths.follow(bins, starts)])
 
 
+def test_settings_that_split_alike_share_their_histograms_and_skip_settled_features(folded, monkeypatch):
+    split, asked = counted_trees._Grower.split, []
+
+    def recorded(grower, parts, cuts, levels):
+        asked[-1].append(np.unpackbits(levels[0].wanted, axis=1, count=4).sum(axis=0).tolist())
+        return split(grower, parts, cuts, levels)
+
+    monkeypatch.setattr(counted_trees._Grower, "split", recorded)
+    setting = RandomForest.complete({"trees": 1, "max_depth": 3, "features_per_split": "all"})
+    with counted_trees.binned(folded, 64) as held:
+        for settings in [setting], [setting, setting | {"min_leaf_rows": 2}, setting | {"max_depth": 2}]:
+            asked.append([])
+            counted_trees.grow(held, [0], settings)
+    assert asked[0] == asked[1]
+    assert [of_constant_feature for *_, of_constant_feature in asked[0]] == [1, 0, 0]
+
+
+@pytest.mark.parametrize("most_kept", [0, 10**9])
+def test_deep_trees_part_all_labels_with_or_without_kept_regions(spark, monkeypatch, most_kept):
+    collect, random = RDD.collectAsMap, np.random.default_rng(0)
+
+    def after_losing_the_cache(splits):
+        drop_all_blocks(spark)
+        return collect(splits)
+
+    monkeypatch.setattr(RDD, "collectAsMap", after_losing_the_cache)
+    monkeypatch.setattr(counted_trees, "_MOST_ROWS_TIMES_TREES_KEPT", most_kept)
+    points = np.array(list(np.ndindex(150, 3, 2)))
+    labels = (points[:, 0] // 20 + points[:, 1] + (random.random(len(points)) < 0.05)) % 2
+    setting = RandomForest.complete({"trees": 1, "max_depth": 30, "min_leaf_rows": 1, "features_per_split": "all"})
+    with counted_trees.binned(as_rows(spark, points, labels), 150) as held:
+        (tree,) = counted_trees.grow(held, [0], [setting])
+    leaves = tree.rows[tree.paths.left == np.arange(len(tree.rows))]
+    assert tree.paths.depth > counted_trees._LEVELS_PER_CHECKPOINT
+    assert not leaves.min(axis=1).any() and list(leaves.sum(axis=0)) == list(tree.rows[0])
+
+
+def test_a_search_lets_go_of_the_trees_that_have_voted(folded, monkeypatch):
+    grow, grown, held = counted_trees.grow, [], []
+
+    def watched(*arguments, **named):
+        gc.collect()
+        held.append(sum(tree() is not None for tree in grown))
+        trees = grow(*arguments, **named)
+        grown.extend(weakref.ref(tree.paths.left) for tree in trees)
+        return trees
+
+    monkeypatch.setattr(counted_trees, "grow", watched)
+    for limit in ("_TREES_PER_GROVE", "_ROWS_TIMES_TREES_PER_GROVE", "_NODES_PER_GROVE", "_GROVES_AT_ONCE"):
+        monkeypatch.setattr(f"lurescan.models.trees.{limit}", 1, raising=False)
+    RandomForest.held_out_f1(folded, [Trial({"trees": 4, "max_depth": 1}, 0)], 1)
+    assert held == [0, 0, 0, 0]
+
+
+def test_bundled_features_are_boosted_as_separate_ones_are(folded, monkeypatch):
+    setting = BoostedTrees.complete({"trees": 3, "max_depth": 4, "row_share": 0.6})
+    with counted_trees.binned(folded, 64) as held:
+        assert len(counted_boosting._Booster(held.thresholds, [setting]).bundles) == 2
+        bundled = counted_boosting.boost(held, [setting])
+        monkeypatch.setattr(counted_boosting, "_MOST_BINS_PER_BUNDLE", 0)
+        np.testing.assert_equal(bundled, counted_boosting.boost(held, [setting]))
+
+
 def test_a_carried_state_outlives_its_cache_and_leaves_no_checkpoints(spark):
     written = set()
     with carried(spark, spark.sparkContext.parallelize([0, 10], 2), steps_per_checkpoint=2) as step:
