op10_suffix_array_dedup: sort a shared passage once, not per copy

Symptom: Suffix-array dedup shuffled 13.3 times its input.
Evidence: On 0.51 GB, about 5,000 of 6,784 shuffled MB came from the suffix sort. Near copies are cut into unequal pieces, so the passage they share was sorted again for each of them.
Fix: Count equal runs of strings within the pieces and leave later copies out of the sort. Every distinct string still goes through the suffix array, and nothing new is broadcast.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1005 -> 884 s, shuffle 8.21 -> 6.45 GB, spill 0.00 -> 0.00 GB, read 9.40 -> 7.75 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 10809 -> 8205 s, shuffle 111.27 -> 84.93 GB, spill 0.00 -> 0.00 GB, read 100.16 -> 81.00 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 302 -> 369 MB; with hot keys, at 0.6 GB of input CPU 591 -> 578 s, shuffle 3.44 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.34 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 77 -> 102 MB.

@@ -35,14 +35,15 @@ def suffix_ranks(strings: DataFrame, depth: int, shard_size: int = SHARD_SIZE) -
     """``id, digest, start, rank`` for each suffix of ``depth`` or more bytes: the inverse of their suffix array.
 
     ``strings`` has distinct pairs ``id, digest`` and UTF-8 bytes in ``data``, none much longer than ``shard_size``.
+    Stretches of one text may share a pair if they have their ``offset`` in it, from which their places then count.
     Suffixes that differ within ``depth`` bytes have ranks in their order; the order of the others is arbitrary.
     """
     sorter, blocks = _lay_out(strings, depth, shard_size)
 
     def unfold(_: int, inbox: Inbox) -> Iterator[pa.RecordBatch]:
-        ids, digests, lengths = inbox[_LAYOUT]
+        ids, digests, *extents = inbox[_LAYOUT]
         places, shard, ranks = inbox[_REPLIES]
-        string, starts = _locate(lengths, places)
+        string, starts = _locate(*extents, places)
         columns = [ids[string], digests[string], starts, offsets[shard] + ranks]
         yield pa.record_batch(columns, [*KEY, "start", "rank"])
 
@@ -75,8 +76,8 @@ def repeated_spans(strings: DataFrame, length: int, shard_size: int = SHARD_SIZE
 
     def cover(_: int, inbox: Inbox) -> Iterator[pa.RecordBatch]:
         if _REPLIES in inbox:
-            ids, digests, lengths = inbox[_LAYOUT]
-            string, starts = _locate(lengths, np.sort(inbox[_REPLIES][0]))
+            ids, digests, *extents = inbox[_LAYOUT]
+            string, starts = _locate(*extents, np.sort(inbox[_REPLIES][0]))
             rows, starts, ends = merge_intervals(string, starts, starts + length)
             yield pa.record_batch([ids[string[rows]], digests[string[rows]], starts, ends], [*KEY, "start", "end"])
 
@@ -104,12 +105,13 @@ def _lay_out(strings: DataFrame, depth: int, shard_size: int) -> tuple["_Sorter"
         data, bounds = bytes_of(group["data"].combine_chunks())
         needed = np.zeros(len(data), bool)
         needed[ranges(bounds[:-1], np.diff(bounds) - depth + 1)] = True
-        layout = [group["id"].to_numpy(), group["digest"].to_numpy(), np.diff(bounds)]
+        layout = [*(group[name].to_numpy() for name in (*KEY, "offset")), np.diff(bounds)]
         # UTF-8 has no byte 255, so symbols fit a byte and leave 0 for the padding after a block.
         block, symbols = key[0].as_py(), np.minimum(data, 254) + 1
         return pa.Table.from_batches([parcel(block, [symbols, needed], _SYMBOLS), parcel(block, layout, _LAYOUT)])
 
-    numbered = strings.select(F.pmod(F.xxhash64(*KEY), F.lit(homes.shards)).alias("block"), *KEY, "data")
+    offset = "offset" if "offset" in strings.columns else F.lit(0).alias("offset")
+    numbered = strings.select(F.pmod(F.xxhash64(*KEY), F.lit(homes.shards)).alias("block"), *KEY, offset, "data")
     blocks = store(numbered.groupBy("block").applyInArrow(fill, PACKETS), "blocks", packed=True, partition_by=("kind",))
     return _Sorter(homes, size, depth, shard_size), blocks
 
@@ -348,8 +350,8 @@ def _global_ranks(inbox: Inbox, offsets: np.ndarray) -> np.ndarray:
     return placed
 
 
-def _locate(lengths: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The string that each place of a block lies in, and the place within that string."""
+def _locate(offsets: np.ndarray, lengths: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The string that each place of a block lies in, and the place within that string, counted from its offset."""
     bounds = bounds_of(lengths)
     string = np.searchsorted(bounds, places, "right") - 1
-    return string, places - bounds[string]
+    return string, places - (bounds[:-1] - offsets)[string]

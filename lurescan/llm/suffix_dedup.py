@@ -4,7 +4,7 @@ Suffix sorting moves about fifty bytes for each byte of text, so two lossless st
 al., 2003) gives each string of the wanted length an anchor that depends on its bytes alone; a string whose anchor is
 unique in the corpus can't occur twice. The remaining stretches are cut into pieces at places that their content
 decides, and equal pieces become one, with their count. The suffix array then finds the repeats among the pieces that
-still share an anchor.
+still share an anchor. It sorts every distinct string of these, but a passage that several of them hold only once.
 """
 
 from collections.abc import Iterator
@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurescan.functions.text import or_empty
@@ -76,23 +76,73 @@ def _removed_spans(docs: DataFrame, length: int, shard_size: int) -> DataFrame:
 
     copied = distinct.rows.where("copies > 1").select(*KEY, F.lit(0), F.length("data"))
     as_texts = distinct.rows.select(*KEY, F.col("data").alias("text"))
-    related = store(join_results(distinct.rows, _suspect_starts(length, exchange, as_texts), "left_semi"), "related")
-    found = repeated_spans(related.rows, length, shard_size).union(copied)
-    per_piece = found.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end"))).toDF(*_PIECE, "spans")
+    sharing = join_results(distinct.rows, _suspect_starts(length, exchange, as_texts), "left_semi")
+    related = store(join_results(sharing, _first_runs(as_texts, length), "left"), "related")
+    found = _repeats_among(related.rows, length, shard_size).union(copied)
+    per_piece = _merged_spans(exchange, found).toDF(*_PIECE, "spans")
     # Between two stored tables, Spark can split the partition of a piece with very many copies.
     placed = lookup_join(places, store(per_piece, "piece-spans").rows, _PIECE, "inner")
-    placed = placed.select(*KEY, "offset", F.inline("spans"))
+    placed = placed.select(*KEY, "offset", F.inline("spans")).selectExpr(*KEY, "offset + start", "offset + end")
+    removed = store(_merged_spans(exchange, placed.toDF(*found.columns)), "removed-spans").rows
+    distinct.discard()
+    related.discard()
+    return removed
+
+
+def _merged_spans(exchange: Exchange, intervals: DataFrame) -> DataFrame:
+    """The maximal ``spans`` of each key, from rows of ``id, digest, start, end``."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, digests, offsets, starts, ends = (column.to_numpy() for column in batch.columns)
-            yield span_packets(exchange, ids, digests, offsets + starts, offsets + ends)
+            yield span_packets(exchange, *(column.to_numpy() for column in batch.columns))
 
-    packets = placed.sortWithinPartitions(*placed.columns).mapInArrow(send, PACKETS)
-    removed = store(gather_spans(exchange, packets), "removed-spans").rows
-    distinct.discard()
-    related.discard()
-    return removed
+    return gather_spans(exchange, intervals.sortWithinPartitions(*intervals.columns).mapInArrow(send, PACKETS))
+
+
+def _first_runs(pieces: DataFrame, length: int) -> DataFrame:
+    """Per piece, the ``runs`` of strings with one anchor whose bytes occur nowhere earlier, and their ``copies``.
+
+    Anchors depend on the bytes alone, so the inside of a passage falls into the same runs wherever it stands.
+    """
+
+    def hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hash_windows = RollingHash()
+        for batch in text_batches(batches, _HASHED_BYTES):
+            piece, starts, sizes, _ = _anchors(batch["text"], length, hash_windows)
+            _, halves = _excerpts(batch["text"], piece, starts, starts + sizes + length - 1)
+            keys = (batch[name].to_numpy()[piece] for name in KEY)
+            yield pa.record_batch([*keys, starts, starts + sizes, *halves], [*KEY, "start", "end", "high", "low"])
+
+    return (
+        pieces.mapInArrow(hash_runs, "id long, digest long, start long, end long, high long, low long")
+        .groupBy("high", "low")
+        .agg(F.min(F.struct(*KEY, "start", "end")).alias("first"), F.count("*").alias("copies"))
+        .select("first.*", "copies")
+        .groupBy(*KEY)
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "copies"))).alias("runs"))
+    )
+
+
+def _repeats_among(pieces: DataFrame, length: int, shard_size: int) -> DataFrame:
+    """``id, digest, start, end`` of intervals that cover the repeated bytes of pieces with their ``_first_runs``.
+
+    A later copy of a run has no string that the first lacks, so it need not be sorted. All copies are repeats.
+    """
+    runs, starts = F.coalesce("runs", F.array()), F.length("data").cast("long") - length + 1
+    # Each further stretch repeats up to ``length`` bytes, which costs more than sorting a few copies.
+    skipped = F.filter(_uncovered(runs, starts), lambda gap: gap["end"] - gap["start"] >= length // 2)
+    start, end = F.col("start"), F.col("end") + length - 1
+    stretch = F.substring("data", (start + 1).cast("int"), (end - start).cast("int"))
+    stretches = pieces.select(*KEY, "data", F.inline(_uncovered(skipped, starts)))
+    found = repeated_spans(stretches.select(*KEY, start.alias("offset"), stretch.alias("data")), length, shard_size)
+    copied = pieces.select(*KEY, F.inline(_uncovered(F.filter(runs, lambda run: run["copies"] == 1), starts)))
+    return found.union(copied.select(*KEY, start, end))
+
+
+def _uncovered(spans: Column, size: Column) -> Column:
+    """The non-empty intervals below ``size`` that a column of sorted, disjoint spans leaves out."""
+    starts, ends = F.array_prepend(spans["end"], F.lit(0).cast("long")), F.array_append(spans["start"], size)
+    return F.filter(F.arrays_zip(starts.alias("start"), ends.alias("end")), lambda gap: gap["start"] < gap["end"])
 
 
 def _anchor_choices(length: int) -> int:
@@ -169,9 +219,7 @@ def _cut_pieces(suspects: DataFrame, length: int) -> DataFrame:
             stretch, starts, sizes, hashes = _anchors(batch["text"], length, hash_windows)
             firsts = _piece_starts(starts, sizes, mix(hashes), length)
             stretch, starts, ends = stretch[firsts], starts[firsts], starts[firsts] + np.add.reduceat(sizes, firsts)
-            texts = batch["text"].to_pylist()
-            data = [texts[row][start : end + length - 1] for row, start, end in zip(stretch, starts, ends)]
-            halves = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, data)), np.int64).reshape(-1, 2).T
+            data, halves = _excerpts(batch["text"], stretch, starts, ends + length - 1)
             ids, digests, offsets = (batch[name].to_numpy()[stretch] for name in (*KEY, "start"))
             yield pa.record_batch([ids, digests, offsets + starts, *halves, data], [*KEY, "offset", *_PIECE, "data"])
 
@@ -181,6 +229,13 @@ def _cut_pieces(suspects: DataFrame, length: int) -> DataFrame:
     return stretches.mapInArrow(cut, "id long, digest long, offset long, piece_high long, piece_low long, data binary")
 
 
+def _excerpts(texts: pa.Array, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[list, np.ndarray]:
+    """Some ranges of bytes of the texts, and the two halves of their 128-bit hashes."""
+    whole = texts.to_pylist()
+    data = [whole[row][start:end] for row, start, end in zip(rows.tolist(), starts.tolist(), ends.tolist())]
+    return data, np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, data)), np.int64).reshape(-1, 2).T
+
+
 def _piece_starts(starts: np.ndarray, sizes: np.ndarray, anchors: np.ndarray, length: int) -> np.ndarray:
     """The runs with which pieces start, chosen by their anchors so that copies are cut alike.
 

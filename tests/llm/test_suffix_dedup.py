@@ -83,6 +83,25 @@ def test_screening_and_cutting_lose_no_repeat(spark, monkeypatch):
     assert_as_brute_force(spark, list(enumerate(repetitive_texts())), 16, 500)
 
 
+def test_a_passage_in_unequal_pieces_is_sorted_once(spark, monkeypatch):
+    def sort(strings, *arguments):
+        sorted_texts.extend(bytes(row.data) for row in strings.collect())
+        return repeated_spans(strings, *arguments)
+
+    # Made-up near copies: each lacks another word of one passage.
+    words, sorted_texts = prose(3, 120).split(), []
+    copies = [(number, " ".join(words[:number] + words[number + 1 :])) for number in range(0, 120, 3)]
+    odd = [(None, copies[0][1]), (3, copies[5][1][:-9]), copies[7], (500, None), (None, None), (501, "")]
+    monkeypatch.setattr(suffix_dedup, "repeated_spans", sort)
+    monkeypatch.setattr(suffix_dedup, "_ANCHORS_PER_PIECE", 1 << 40)
+    assert_as_brute_force(spark, copies + odd, 24, 4000)
+
+    passage = " ".join(words).encode()
+    suffixes = [data[start : start + 24] for data in sorted_texts for start in range(len(data) - 23)]
+    assert set(suffixes) >= {passage[start : start + 24] for start in range(len(passage) - 23)}
+    assert len(suffixes) < 4 * len(passage)
+
+
 def test_tables_without_repeats(spark):
     assert_as_brute_force(spark, [], 200, 1000)
     assert_as_brute_force(spark, [(1, prose(1, 100))], 200, 1000)
