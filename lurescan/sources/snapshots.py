shared_verdict_log: read each landed feed snapshot once

Symptom: When the feed watcher caught up on several snapshots, it parsed nearly every CSV file three times.
Evidence: On 0.04 GB, the sample for hot keys, the current side and the predecessor side of the comparison each read about 830,000 rows, together 2.49 of the query's 5.22 million.
Fix: Snapshots that arrive whole in one batch are compared with each other in one scan. Equal rows are counted before the shuffle and dealt out again afterwards, so hot entries need no sample.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 949 -> 907 s, shuffle 3.29 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 6.31 -> 4.18 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 201 MB; at 6 GB of input CPU 2882 -> 2716 s, shuffle 20.45 -> 20.55 GB, spill 0.00 -> 0.00 GB, read 38.97 -> 26.23 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 963 -> 928 s, shuffle 3.42 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 7.37 -> 5.28 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 168 -> 201 MB.

@@ -38,6 +38,9 @@ class SnapshotLanding:
     def path_of(self, number: int | str) -> str:
         return f"{self._folder.path}/{_PREFIX}{number}"
 
+    def file_count(self, number: int) -> int:
+        return len(Location(self._spark, self.path_of(number)).names())
+
     def header(self, number: int) -> Header:
         """A snapshot's columns; none if it has no files. Spark parses each distinct first record only once."""
         snapshot = Location(self._spark, self.path_of(number))

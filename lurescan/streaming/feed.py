@@ -103,9 +103,10 @@ def _follow_new_entries(
         headers = {number: landing.header(number) for number in {*arrived, *(number - 1 for number in arrived)}}
         by_headers = defaultdict(dict)
         for number in filter(headers.get, sorted(arrived)):
-            by_headers[headers[number], headers[number - 1]][number] = arrived[number]
+            is_whole = len(arrived[number]) == landing.file_count(number)
+            by_headers[headers[number], headers[number - 1], is_whole][number] = arrived[number]
         if by_headers:
-            found = (_new_entries(landing, paths, *pair) for pair, paths in by_headers.items())
+            found = (_new_entries(landing, paths, *alike) for alike, paths in by_headers.items())
             entries = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found)
             baseline = _baseline(landing, Location(spark, checkpoint) / "baseline")
             handle(entries.where(F.col("snapshot_seq") > baseline), token)
@@ -113,9 +114,22 @@ def _follow_new_entries(
     return batches.start(landing.arrivals(pace.files_per_batch), handle_new, checkpoint, pace)
 
 
-def _new_entries(landing: SnapshotLanding, paths: dict[int, list[str]], header: Header, earlier: Header) -> DataFrame:
-    """The new rows in files of snapshots that have one header and whose predecessors all have another, or none."""
-    rows = landing.read((path for of_snapshot in paths.values() for path in of_snapshot), header)
+def _new_entries(
+    landing: SnapshotLanding, paths: dict[int, list[str]], header: Header, earlier: Header, are_whole: bool
+) -> DataFrame:
+    """The new rows in files of snapshots that have one header and whose predecessors all have another, or none.
+
+    A snapshot that has arrived whole together with its successor is read once, for itself and as the predecessor.
+    """
+    files = [path for of_snapshot in paths.values() for path in of_snapshot]
+    older = [landing.path_of(number - 1) for number in paths if number - 1 not in paths]
+    has_entries = not set(header) <= set(feed.POLL_COLUMNS)
+    if are_whole and has_entries and header == earlier and len(older) < len(paths):
+        has_arrived = F.col("snapshot_seq").isin(list(paths))
+        # A mere predecessor's time is not needed, and so need not be readable.
+        rows = landing.read([*files, *older], header).withColumn("pulled_at", F.when(has_arrived, F.col("pulled_at")))
+        return feed.not_in_previous(rows).where(has_arrived)
+    rows = landing.read(files, header)
     if not earlier:
         return feed.clean_entries(rows)
     shared = [name for name in rows.columns if name in (*earlier, *feed.POLL_COLUMNS)]

@@ -5,8 +5,10 @@ import logging
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from lurescan.models.formula import GaussianNaiveBayes
+from lurescan.operators.feed import not_in_previous
 from lurescan.plans import feed_sql, inputs, replays_sql
 from lurescan.plans.blacklist_sql import UNREADABLE_POSTS
 from lurescan.plans.classifiers import vectors
@@ -19,7 +21,7 @@ from lurescan.sources.tables import read_table, table_path
 from lurescan.sources.verdict_log import VerdictLog
 from lurescan.streaming import feed, lookups, submissions, verdicts
 from lurescan.streaming.batches import CATCH_UP, Pace
-from tests.support import assert_matches_sql, open_duckdb, rows_of, stop_at_call, write_table
+from tests.support import assert_matches_sql, open_duckdb, physical_plan, rows_of, stop_at_call, write_table
 
 FILE_BY_FILE = Pace(None, files_per_batch=1)
 
@@ -93,6 +95,44 @@ def test_the_watcher_sees_empty_snapshots_returns_and_repeats(spark, tmp_path, a
     assert rows_of(read_text_csv(spark, at("archive"))) == archived
 
 
+def test_snapshots_that_arrive_together_are_scanned_once(spark, tmp_path, at, blacklist, monkeypatch):
+    def compare(*snapshots):
+        new = not_in_previous(*snapshots)
+        scans.append(physical_plan(new).count("FileScan csv"))
+        return new
+
+    scans, header = [], "url,pulled_at,a.b"
+    monkeypatch.setattr("lurescan.operators.feed.not_in_previous", compare)
+    land(tmp_path, 1, header, "a,unreadable,", ",,x")
+    land(tmp_path, 2, header, " a ,2025-01-02,", "b,2025-01-02,", "b,2025-01-02,", "b,,", ",,")
+    land(tmp_path, 3, header, "b,2025-01-03,", ",,x", ",,")
+    land(tmp_path, 5, header, "b,2025-01-05,")
+    land(tmp_path, 6, header, "a,2025-01-06,", "b,2025-01-06,")
+    feed.watch_feed(spark, at("landing"), blacklist, at("archive"), at("log"), at("state"), CATCH_UP).awaitTermination()
+    assert rows_of(read_text_csv(spark, at("archive"))) == [("", ""), ("", "x"), ("a", ""), *[("b", "")] * 4]
+    assert scans == [1]
+
+
+def test_a_snapshot_may_be_split_between_batches(spark, tmp_path, at, blacklist):
+    for number in range(5):
+        land(tmp_path, number, "url", "always", f"first of {number}", f"second of {number - 1}")
+        (tmp_path / f"landing/snapshot_seq={number}/more.csv").write_text(f"url\nsecond of {number}\n")
+    pace = Pace(None, files_per_batch=7)
+    feed.watch_feed(spark, at("landing"), blacklist, at("archive"), at("log"), at("state"), pace).awaitTermination()
+    expected = [(f"{file} of {number}",) for file in ("first", "second") for number in range(1, 5)]
+    assert rows_of(read_text_csv(spark, at("archive"))) == expected
+
+
+def test_one_scan_finds_the_rows_of_the_join_and_spreads_a_hot_entry(spark, odd_dir):
+    odd = read_table(spark, odd_dir, "feed_snapshots")
+    hot = spark.range(40_002).select((F.col("id") % 2 + 2).alias("snapshot_seq"), F.lit("hot").alias("url"))
+    history = odd.unionByName(hot, allowMissingColumns=True)
+    new = not_in_previous(history)
+    assert rows_of(new) == rows_of(not_in_previous(history, history))
+    per_task = new.withColumn("task", F.spark_partition_id()).where("url = 'hot'").groupBy("task").count()
+    assert max(count for _, count in per_task.collect()) < 10_000
+
+
 def test_a_feed_without_discovery_times_is_only_archived(spark, tmp_path, at, blacklist, caplog):
     land(tmp_path, 0, "url")
     land(tmp_path, 1, "url", "a")
