saved_model_crawl_scoring: shuffle the crawl's pages once

Symptom: Scoring a crawl shuffled about three times its input.
Evidence: On 0.05 GB, pages were shuffled to be counted per crawl (67 MB) and again to be gathered per page (69 MB). The first shuffle removed only 2% of the rows.
Fix: Shuffle by page once and do both groupings there. Only hot pages, found by a sample, are counted beforehand, so no task gets all their copies. Nothing is broadcast.
Effect: at 1 GB of input CPU 745 -> 607 s, shuffle 1.45 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.65 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 2946 -> 2776 s, shuffle 8.68 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 3.92 GB, longest task 62 -> 59 s, peak JVM execution memory of a task 604 -> 436 MB; with hot keys, at 1 GB of input CPU 641 -> 624 s, shuffle 1.45 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.65 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -81,6 +81,19 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return salted.join(copied, [*keys, "_lane"], how).drop("_lane")
 
 
+def count_hot_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a ``count`` to rows ahead of a shuffle by ``keys``, so that no key fills a task with its copies.
+
+    Equal rows of a hot key become one. All other rows count 1 each and are not shuffled here.
+    """
+    key_hash, single = sort_hash(keys), rows.withColumn("count", F.lit(1).cast("long"))
+    hot = _hot_hashes(rows.select(key_hash)) if estimated_bytes(rows) >= SKEW_MATTERS_FROM_BYTES else []
+    if not hot:
+        return single
+    counted = rows.where(key_hash.isin(hot)).groupBy(*map(quoted, rows.columns)).count()
+    return single.where(~key_hash.isin(hot)).union(counted)
+
+
 def _hot_hashes(hashes: DataFrame) -> list[int]:
     counts = hashes.toDF("hash").sample(_HOT_KEY_SAMPLE, seed=0).groupBy("hash").count()
     hot = counts.where(F.col("count") >= _HOT_KEY_ROWS * _HOT_KEY_SAMPLE).orderBy(F.desc("count"))
