op10_suffix_array_dedup: end the suffix sort's recursion a level earlier

Symptom: Suffix-array dedup still shuffled 10.3 times its input.
Evidence: On 0.51 GB, the deepest level of the difference-cover sort took three sorts and 691 shuffled MB, to order suffixes that eight symbols of the level above already decide.
Fix: Stop the recursion once at most nine symbols span the wanted length, and sort by these directly. Shards hold fewer of the wider records, so tasks do not grow.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1005 -> 884 s, shuffle 8.21 -> 6.45 GB, spill 0.00 -> 0.00 GB, read 9.40 -> 7.75 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 10809 -> 8205 s, shuffle 111.27 -> 84.93 GB, spill 0.00 -> 0.00 GB, read 100.16 -> 81.00 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 302 -> 369 MB; with hot keys, at 0.6 GB of input CPU 591 -> 578 s, shuffle 3.44 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.34 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 77 -> 102 MB.

@@ -3,7 +3,7 @@
 Strings are laid end to end in blocks of bounded size. At each level, the triples at the places 1 and 2 modulo 3 of all
 blocks are sorted together and named by their rank; each block's names are its string on the next level. The ranks that
 come back from there let any two suffixes be compared in constant time, so one more sort merges in those at the places
-0 modulo 3. The recursion ends once three symbols span the depth to which suffixes must be ordered. Only
+0 modulo 3. The recursion ends once a few symbols span the depth to which suffixes must be ordered. Only
 suffixes of that depth are ranked, and on deeper levels only those that their ranks rest on.
 """
 
@@ -28,6 +28,8 @@ SHARD_SIZE = 1 << 20
 _SHARDS_PER_BLOCK = 2
 # One wave of a sort holds records for this share of the bytes, unless that would leave cores idle.
 _WAVE_SHARE = 0.5
+# One sort by so many symbols moves less than another level, which takes three sorts by about three numbers each.
+_MOST_SORTED_SYMBOLS = 9
 _SYMBOLS, _LAYOUT, _REPLIES = range(3)
 
 
@@ -147,7 +149,7 @@ class _Sorter:
 
     def _rank(self, symbols: Stored, level: int) -> Sorted:
         """Rank all suffixes of a level, whose table is used up."""
-        if 3 ** (level + 1) >= self.depth:
+        if self._symbols_to_depth(level) <= _MOST_SORTED_SYMBOLS:
             ranked = self._sort_triples(symbols.rows, level, is_last=True)
             symbols.discard()
             return ranked
@@ -155,6 +157,9 @@ class _Sorter:
         symbols.discard()
         return self._merge(state, level, _suffixes, self.reply_with_ranks)
 
+    def _symbols_to_depth(self, level: int) -> int:
+        return math.ceil(self.depth / 3**level)
+
     def _names(self, symbols: DataFrame, level: int) -> Stored:
         """The next level: the ranks of the sampled triples among all distinct ones."""
         named = self._sort_triples(symbols, level, is_last=False)
@@ -171,24 +176,25 @@ class _Sorter:
         return self._next_table(named, assemble, None)
 
     def _sort_triples(self, symbols: DataFrame, level: int, is_last: bool) -> Sorted:
-        """Sort sampled triples for names, or on the last level all needed triples for distinct ranks.
+        """Sort sampled triples for names, or on the last level all needed suffixes to their depth for distinct ranks.
 
         Block and place are part of the key, so that a frequent triple is spread over as many shards as it needs.
         """
+        width = max(self._symbols_to_depth(level), 3) if is_last else 3
 
         def keys(block: int, columns: Columns) -> Columns:
             symbols, needed = columns
             places = np.flatnonzero(needed) if is_last else _sampled(len(symbols))
             numbers = places if is_last else np.arange(len(places))
-            return [*_triples(symbols, places), np.full(len(places), block), numbers]
+            return [*_triples(symbols, places, width), np.full(len(places), block), numbers]
 
         def records(block: int, columns: Columns) -> Iterator[Records]:
             key = keys(block, columns)
-            sent = [*key[3:], *key[:3], *([] if is_last else [_needed_samples(columns[1])])]
+            sent = [*key[width:], *key[:width], *([] if is_last else [_needed_samples(columns[1])])]
             yield Records(0, key, slice(None), lambda rows: [column[rows] for column in sent])
 
         def finish(shard: int, inbox: Inbox) -> tuple[list[pa.RecordBatch], list[int]]:
-            triples = inbox[0][2:5]
+            triples = inbox[0][2 : 2 + width]
             if is_last:
                 firsts = stable_order(*triples)
                 ranks = np.empty_like(firsts)
@@ -196,9 +202,9 @@ class _Sorter:
             else:
                 ranks, firsts = dense_ranks(*triples)
             edges = [column[row] for row in firsts[[0, -1]] for column in triples]
-            return [self._reply(shard, inbox[0], ranks, *inbox[0][5:])], [len(firsts), *edges]
+            return [self._reply(shard, inbox[0], ranks, *inbox[0][2 + width :])], [len(firsts), *edges]
 
-        return self._sort(symbols, SortPlan(keys, records, finish), level if is_last else level + 1)
+        return self._sort(symbols, SortPlan(keys, records, finish), level if is_last else level + 1, width / 3)
 
     def _with_sample_ranks(self, symbols: DataFrame, ranked: Sorted) -> Stored:
         """A level with one more column: the ranks of the sampled suffixes, ``_by_residue``."""
@@ -224,9 +230,9 @@ class _Sorter:
         state.discard()
         return merged
 
-    def _sort(self, blocks: DataFrame, plan: SortPlan, level: int) -> Sorted:
-        """Sort at most one record per symbol of a level."""
-        records = self.size * (2 / 3) ** level
+    def _sort(self, blocks: DataFrame, plan: SortPlan, level: int, weight: float = 1) -> Sorted:
+        """Sort at most one record per symbol of a level. A wide one counts as ``weight`` records in a shard."""
+        records = self.size * (2 / 3) ** level * weight
         shards = math.ceil(records / self.shard_size)
         waves = min(math.ceil(records / (self.size * _WAVE_SHARE)), shards // (2 * task_slots(blocks.sparkSession)))
         return sample_sort(blocks, self.homes.shards, plan, shards, max(waves, 1))
@@ -255,9 +261,10 @@ def _needed_samples(needed: np.ndarray) -> np.ndarray:
     return (padded[2:] | padded[1:-1] | padded[:-2])[_sampled(len(needed))]
 
 
-def _triples(symbols: np.ndarray, places: np.ndarray) -> Columns:
-    padded = np.append(symbols, [0, 0, 0])
-    return [padded[shift:][places] for shift in range(3)]
+def _triples(symbols: np.ndarray, places: np.ndarray, width: int = 3) -> Columns:
+    """The three symbols from each place on, or ``width`` of them."""
+    padded = np.append(symbols, [0] * width)
+    return [padded[shift:][places] for shift in range(width)]
 
 
 def _by_residue(values: np.ndarray) -> np.ndarray:

@@ -7,8 +7,9 @@ from itertools import pairwise
 
 import numpy as np
 
-from lurescan.llm import exchange, suffix_dedup
+from lurescan.llm import exchange, suffix_array, suffix_dedup
 from lurescan.llm.queries import repeated_byte_strings
+from lurescan.llm.sample_sort import sample_sort
 from lurescan.llm.suffix_array import repeated_spans, suffix_ranks
 from lurescan.llm.suffix_dedup import find_repeated_bytes
 from lurescan.sources.tables import small_table
@@ -53,6 +54,22 @@ def test_ranks_order_all_suffixes_over_many_blocks_shards_and_waves(spark):
     assert all(one[0] == other[0] or one[1] < other[1] for one, other in pairwise(in_order))
 
 
+def test_a_depth_of_200_bytes_takes_six_sorts(spark, monkeypatch):
+    def sort(blocks, block_count, plan, shards, waves):
+        shards_per_sort.append(shards)
+        return sample_sort(blocks, block_count, plan, shards, waves)
+
+    shards_per_sort = []
+    monkeypatch.setattr(suffix_array, "sample_sort", sort)
+    # Made-up strings that first differ on either side of the depth.
+    texts = ["", "a" * 199, "ab" * 300, *("a" * size + end + "a" * 200 for size in (198, 199, 230) for end in "\x00b")]
+    ranked = suffix_ranks(strings(spark, texts), depth=200, shard_size=700).collect()
+    assert len(shards_per_sort) == 6
+    assert len(ranked) == sum(max(len(text) - 199, 0) for text in texts)
+    in_order = sorted((texts[row.id][row.start : row.start + 200], row.rank) for row in ranked)
+    assert all(one[0] == other[0] or one[1] < other[1] for one, other in pairwise(in_order))
+
+
 def test_the_suffix_array_alone_finds_the_repeats_also_across_shards(spark, monkeypatch):
     monkeypatch.setattr(exchange, "FAN_OUT", 32)
     texts = repetitive_texts()
